@@ -32,7 +32,9 @@ def about_shared_means() -> dict[str, str]:
 def about_means(mean_a: str, mean_b: str) -> dict[str, str]:
     """Sums of products with each row centred on a given mean, such as its overall one (Sarwar et al. 2001)."""
     shift = {x: _difference(f"try_divide(sum_{x}, n_shared)", mean) for x, mean in zip("ab", (mean_a, mean_b))}
-    return {f"centred_{x}{y}": f"{_about_shared_means(x, y)} + n_shared * {shift[x]} * {shift[y]}" for x, y in _PRODUCTS}
+    return {
+        f"centred_{x}{y}": f"{_about_shared_means(x, y)} + n_shared * {shift[x]} * {shift[y]}" for x, y in _PRODUCTS
+    }
 
 
 def weight_of(kind: Weight) -> str:

@@ -39,21 +39,29 @@ class MinHash:
 
     def signature(self, member: str) -> str:
         """Aggregate a group's members to its signature. Only the running minima cross the shuffle."""
-        return f"array({', '.join(f'min({self._hash(member, position)})' for position in range(self.num_hashes))})"
+        return f"array({', '.join(self._minima(member))})"
 
     def buckets(self, signature: str) -> str:
-        """An array with each band's values. Under ``"first_match"`` a band that repeats an earlier one is null."""
-        width = self.num_hashes // self.bands
-        bands = f"array({', '.join(f'slice({signature}, {band * width + 1}, {width})' for band in range(self.bands))})"
+        """An array with the values of each band of a signature."""
+        return self._per_band("array", [f"{signature}[{position}]" for position in range(self.num_hashes)])
+
+    def hashed_buckets(self, member: str) -> str:
+        """Aggregate a group's members straight to its buckets, each hashed to one number that is cheap to join on."""
+        return self._per_band("xxhash64", self._minima(member))
+
+    def share_a_bucket(self, buckets_a: str, buckets_b: str) -> str:
+        """Whether two arrays of buckets have a band that is equal in number and values."""
         if self.band_index == "position":
-            return bands
-        firsts = "transform(bands, (bucket, band) -> if(array_position(bands, bucket) = band + 1, bucket, null))"
-        return f"transform(array({bands}), bands -> {firsts})[0]"
-
-    def share_a_bucket(self, signature_a: str, signature_b: str) -> str:
-        """Whether two signatures have a band that is equal in number and values."""
-        equal = f"zip_with({self.buckets(signature_a)}, {self.buckets(signature_b)}, (x, y) -> x = y)"
-        return f"(array_contains({equal}, true) IS TRUE)"
+            return f"({' OR '.join(f'{buckets_a}[{band}] = {buckets_b}[{band}]' for band in range(self.bands))})"
+        return f"exists({buckets_a}, x -> array_position({buckets_a}, x) = array_position({buckets_b}, x))"
+
+    def _per_band(self, function: str, values: list[str]) -> str:
+        width = self.num_hashes // self.bands
+        bands = (", ".join(values[start : start + width]) for start in range(0, self.num_hashes, width))
+        return f"array({', '.join(f'{function}({band})' for band in bands)})"
+
+    def _minima(self, member: str) -> list[str]:
+        return [f"min({self._hash(member, position)})" for position in range(self.num_hashes)]
 
     def _hash(self, member: str, position: int) -> str:
         if self.family == "seeded":

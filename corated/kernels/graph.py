@@ -1,7 +1,9 @@
-"""Label the connected pieces of one block of edges."""
+"""Walk one block of a graph's edges."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,3 +20,21 @@ def smallest_connected(edges: pa.Table) -> pa.Table:
         apart = label[a] != label[b]
         a, b = label[a[apart]], label[b[apart]]
     return pa.table({"node": nodes, "label": nodes[label]})
+
+
+def peel(cells: pa.Table, min_cells: int) -> pa.Table:
+    """The (``side``, ``id``) whose count, ``n_user`` or ``n_item``, falls below ``min_cells`` as the weak leave."""
+    counts, partners = {}, defaultdict(list)
+    for cell in cells.to_pylist():
+        user, item = ("user", cell["user_id"]), ("item", cell["item_id"])
+        counts[user], counts[item] = cell["n_user"], cell["n_item"]
+        partners[user].append(item)
+        partners[item].append(user)
+    removed = [node for node, n in counts.items() if n < min_cells]
+    for node in removed:
+        for partner in partners[node]:
+            counts[partner] -= 1
+            if counts[partner] == min_cells - 1:
+                removed.append(partner)
+    columns = [[side for side, _ in removed], [key for _, key in removed]]
+    return pa.table(columns, schema=pa.schema({"side": pa.string(), "id": pa.int64()}))

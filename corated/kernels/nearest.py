@@ -13,12 +13,12 @@ from corated.kernels.arrays import UNITS, in_units, ranges, steps
 def nearest_in_block(own: pa.Table, histories: pa.Table, k: int) -> pa.Table:
     """For each ``id`` of ``own``, the ``k`` items of highest cosine among those in the same histories.
 
-    ``histories`` has a user's ``member`` id and, in one row or several, its ``items`` as (id, n, heavy).
-    ``heavy`` has a bit for each of the item's users whose history is not given.
+    ``histories`` has a user's ``id`` and, in one row or several, parallel arrays of its items: their ids
+    ``member``, their sizes ``n``, and ``heavy``, with a bit for each of their users whose history is not given.
     """
-    histories = histories.sort_by("member")
-    ids, sizes, heavy = (np.asarray(field) for field in pc.list_flatten(histories["items"]).flatten())
-    user = np.repeat(pd.factorize(histories["member"].to_numpy())[0], pc.list_value_length(histories["items"]))
+    histories = histories.sort_by("id")
+    ids, sizes, heavy = (pc.list_flatten(histories[name]).to_numpy() for name in ("member", "n", "heavy"))
+    user = np.repeat(pd.factorize(histories["id"].to_numpy())[0], pc.list_value_length(histories["member"]))
     lengths = np.bincount(user)
     starts = np.cumsum(lengths) - lengths
     item, item_ids = pd.factorize(ids, sort=True)

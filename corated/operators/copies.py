@@ -21,14 +21,15 @@ COPIES_PER_TASK = 200
 
 @dataclass(frozen=True)
 class CopyGroups:
-    """The groups of equal rows of a matrix. ``leaders`` has each group's smallest ``id`` and its ``copies``.
+    """The groups of equal rows of a matrix.
 
-    Rows are recognised by their size and a 128-bit hash. That is an exclusive-or over their cells, so it is
-    aggregated before the shuffle and works for rows of any length.
+    ``members`` has each row's ``id``, ``n`` and ``mass``, the smallest id of its group, which is the ``leader``,
+    and the group's number of ``copies``. Rows are recognised by their size and a 128-bit hash. That is an
+    exclusive-or over their cells, so it is aggregated before the shuffle and works for rows of any length.
     """
 
     matrix: SparseMatrix
-    leaders: DataFrame
+    members: DataFrame
     n_groups: int
     most_copies: int
 
@@ -39,26 +40,30 @@ class CopyGroups:
         hashes = {f"hash_{half}": f"bit_xor(xxhash64({2 * seed + half}, {content}))" for half in (0, 1)}
         matrix = SparseMatrix.of(cells, **hashes, **aggregates)
         rows = matrix.rows.where(f"n >= {min_size}")
-        leaders = aggregate(rows, FINGERPRINT, id="min(id)", copies="count(*)", mass="min_by(mass, id)")
-        leaders, sizes = materialize_observing(leaders, "leaders", n_groups="count(*)", most_copies="max(copies)")
-        return cls(matrix, leaders, **sizes)
+        groups = aggregate(rows, FINGERPRINT, leader="min(id)", copies="count(*)")
+        members, sizes = materialize_observing(
+            lookup(rows, groups, FINGERPRINT, at_most=matrix.n_rows).selectExpr("id", "n", "mass", "leader", "copies"),
+            "members",
+            n_groups="count_if(id = leader)",
+            most_copies="max(copies)",
+        )
+        return cls(matrix, members, **sizes)
 
-    def members(self) -> DataFrame:
-        """Every row's ``id`` and ``n``, the ``leader`` of its group and the group's number of ``copies``."""
-        leaders = self.leaders.selectExpr(*FINGERPRINT, "id AS leader", "copies")
-        return lookup(self.matrix.rows, leaders, FINGERPRINT).selectExpr("id", "n", "leader", "copies")
+    @property
+    def leaders(self) -> DataFrame:
+        return self.members.where("id = leader")
 
     def first_members(self, k: int) -> DataFrame:
         """Like ``members``, but only the ``k`` smallest ids of a group, which win any tie with the others."""
-        return self.members() if self.most_copies <= k else top_k(self.members(), ["leader"], ["id"], k)
+        return self.members if self.most_copies <= k else top_k(self.members, ["leader"], ["id"], k)
 
     def with_copies(self, rows: DataFrame, end: str) -> DataFrame:
         """Add ``copies_<end>`` for the leaders in column ``end``."""
-        return lookup(rows, self.leaders.selectExpr(f"id AS {end}", f"copies AS copies_{end}"), end)
+        return lookup(rows, self.members.selectExpr(f"id AS {end}", f"copies AS copies_{end}"), end)
 
     def expand(self, rows: DataFrame, end: str, members: DataFrame | None = None) -> DataFrame:
         """Replace the leader in column ``end`` by each member of its group, or by those in ``members``."""
-        members = self.members() if members is None else members
+        members = self.members if members is None else members
         members = members.selectExpr(f"leader AS {end}", "id AS member_id", f"copies AS copies_{end}")
         if self.most_copies <= COPIES_PER_TASK:
             expanded = lookup(rows, members, end)
@@ -82,7 +87,8 @@ class Links:
     @classmethod
     def between(cls, groups: CopyGroups, leader_pairs: DataFrame) -> Links:
         """Complete the similar pairs of different leaders with the links inside groups."""
-        inside = groups.leaders.where("copies > 1").selectExpr("id AS a", "id AS b", "1d AS similarity", "n AS n_shared")
+        inside = groups.leaders.where("copies > 1")
+        inside = inside.selectExpr("id AS a", "id AS b", "1d AS similarity", "n AS n_shared")
         return cls(groups, leader_pairs.selectExpr(*inside.columns).union(inside))
 
     def stored(self) -> Links:
@@ -95,7 +101,7 @@ class Links:
 
     def edges(self, sources: DataFrame | None = None) -> DataFrame:
         """Every similar pair in both directions, or only the edges whose ``a`` is an ``id`` of ``sources``."""
-        starts = None if sources is None else lookup(self.groups.members(), sources, "id", "left_semi")
+        starts = None if sources is None else lookup(self.groups.members, sources, "id", "left_semi")
         return self.groups.expand(self.groups.expand(both_ways(self.table), "a", starts), "b").where("a != b")
 
     def counted(self) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate
 from corated.functions.hyperplanes import Hyperplanes
+from corated.functions.linalg import array_dot
 from corated.functions.measures import COSINE, DEFAULT_THRESHOLD, cosine
+from corated.functions.numeric import round_to
 from corated.operators.beam import BeamSearch, beam_ranks, dense_beam_pairs, leader_signatures, sparse_beam_links
 from corated.operators.copies import CopyGroups, Links
 from corated.operators.evaluation import mark_best, precision_recall
@@ -26,9 +28,15 @@ DEFAULT_MIN_RECALL = 0.7
 
 
 def cosine_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact cosine ``similarity`` of each candidate pair; null if either vector is missing or all zero."""
-    overlaps = pair_overlaps(SparseMatrix.of(vector_cells(vectors)), proper_pairs(pairs).toDF("a", "b"))
-    return name_ends(overlaps).selectExpr(*PAIR, f"{cosine('sum_ab', 'mass_a', 'mass_b')} AS similarity")
+    """The cosine ``similarity``, to 9 decimals, of each candidate pair; null if a vector is missing or all zero."""
+    scored = proper_pairs(pairs).toDF("a", "b")
+    if is_dense(vectors):
+        for end in "ab":
+            scored = lookup(scored, vectors.selectExpr(f"id AS {end}", f"features AS vector_{end}"), end, "left")
+        products = (array_dot(f"vector_{x}", f"vector_{y}") for x, y in ("ab", "aa", "bb"))
+    else:
+        scored, products = pair_overlaps(SparseMatrix.of(vector_cells(vectors)), scored), ("sum_ab", "mass_a", "mass_b")
+    return name_ends(scored).selectExpr(*PAIR, f"{round_to(cosine(*products))} AS similarity")
 
 
 def cosine_similarity_join(

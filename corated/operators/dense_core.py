@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from corated.functions.columns import aggregate
-from corated.operators.ratings import KEY, OTHER_SIDE, SIDES, by_side
-from corated.plans.skew import lookup
-from corated.plans.storage import materialize_observing
+from corated.functions.columns import aggregate, assign
+from corated.kernels.graph import peel
+from corated.operators.components import connected_components
+from corated.operators.ratings import KEY, OTHER_SIDE, Side, by_side
+from corated.plans import limits
+from corated.plans.skew import lookup, split_groups
+from corated.plans.storage import materialize, materialize_observing
+
+# Rating data settles in a handful of passes. After each this many, chains of removals are followed in bulk.
+PASSES_PER_SHORTCUT = 7
+
+# A chain is looked for among those with less than this multiple of the required cells.
+FRAGILE_MULTIPLE = 3
 
 
 def dense_core(cells: DataFrame, min_cells: int = 5) -> DataFrame:
     """The largest subset of stored, distinct cells in which every user and item has at least ``min_cells``.
 
-    Those with too few are removed, which costs their partners a cell each, until nobody has too few. The
-    cells are never rewritten: a pass reads the cells of those just removed and updates a table of counts.
+    Those with too few are removed, which costs their partners a cell each, until nobody has too few. The cells
+    are never rewritten: a pass reads the cells of those just removed and updates a table of counts.
     """
     counts = aggregate(by_side(cells), ["side", "id"], n="count(*)")
-    while True:
+    for number in count(1):
         counts, seen = materialize_observing(counts, "counts", weak=f"count_if(n < {min_cells})")
         if not seen["weak"]:
-            break
+            return _cells_of(_cells_of(cells, counts, "user"), counts, "item").select(*KEY)
+        if number % PASSES_PER_SHORTCUT == 0:
+            counts = _follow_chains(cells, counts, min_cells)
         weak, changes = counts.where(f"n < {min_cells}"), counts.where(f"n >= {min_cells}")
         for side, other in OTHER_SIDE.items():
-            changes = changes.union(_cells_of(cells, weak, side).selectExpr(f"'{other}'", f"{other}_id", "-1L"))
+            lost = _cells_of(cells, weak, side, at_most=seen["weak"])
+            changes = changes.union(lost.selectExpr(f"'{other}'", f"{other}_id", "-1L"))
         counts = aggregate(changes, ["side", "id"], n="sum(n)", remains="max(n) > 0").where("remains").drop("remains")
-    for side in SIDES:
-        cells = _cells_of(cells, counts, side)
-    return cells.select(*KEY)
 
 
 def core_items(core: DataFrame, cells: DataFrame) -> DataFrame:
@@ -36,5 +49,26 @@ def core_items(core: DataFrame, cells: DataFrame) -> DataFrame:
     return inside.join(aggregate(cells, ["item_id"], n_users="count(*)"), "item_id")
 
 
-def _cells_of(cells: DataFrame, ids: DataFrame, side: str) -> DataFrame:
-    return lookup(cells, ids.where(f"side = '{side}'").selectExpr(f"id AS {side}_id"), f"{side}_id", "left_semi")
+def _follow_chains(cells: DataFrame, counts: DataFrame, min_cells: int) -> DataFrame:
+    """Set the count to 0 for all who are sure to be removed, so that a chain does not take a pass per link.
+
+    Each connected piece of fragile users and items is peeled inside one task, as if all other cells stayed.
+    That can only remove too few, so an oversized piece may be cut anywhere.
+    """
+    fragile = counts.where(f"n < {FRAGILE_MULTIPLE * min_cells}")
+    links = _cells_of(_cells_of(cells, fragile, "user"), fragile, "item")
+    links = materialize(assign(links, a="xxhash64('user', user_id)", b="xxhash64('item', item_id)"), "fragile")
+    pieces = lookup(links, connected_components(links).withColumnRenamed("node", "a"), "a")
+
+    def doomed_in(piece: pa.Table) -> pa.Table:
+        return peel(piece, min_cells)
+
+    parts = split_groups(materialize(pieces, "pieces"), "label", "a", limits.SORTED_ROWS).groupBy("label", "part")
+    doomed = parts.applyInArrow(doomed_in, "side string, id long").selectExpr("*", "0L")
+    return materialize(aggregate(counts.union(doomed), ["side", "id"], n="min(n)"), "counts")
+
+
+def _cells_of(cells: DataFrame, counts: DataFrame, side: Side, at_most: float = math.inf) -> DataFrame:
+    """The cells whose user, or item, is in ``counts``, with its count as ``n_user`` or ``n_item``."""
+    ids = counts.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"n AS n_{side}")
+    return lookup(cells, ids, f"{side}_id", at_most=at_most)

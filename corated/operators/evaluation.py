@@ -63,7 +63,7 @@ def link_precision_recall(found: Links, truth: DataFrame) -> DataFrame:
     found, truth = found.stored(), pair_set(truth)
     led = truth.where("item_a != item_b")
     for end in "ab":
-        led = lookup(led, found.groups.members().selectExpr(f"id AS item_{end}", f"leader AS {end}"), f"item_{end}")
+        led = lookup(led, found.groups.members.selectExpr(f"id AS item_{end}", f"leader AS {end}"), f"item_{end}")
     hits = lookup(canonical_pairs(led, "a", "b"), found.table, ["a", "b"], "left_semi")
     tallies = (
         hits.selectExpr("1L AS tp", "0L AS n_found", "0L AS n_truth")

@@ -19,12 +19,12 @@ from corated.operators.pairs import PAIR, name_ends, proper_pairs
 from corated.operators.ratings import HAS_IDS, Side, distinct_keys
 from corated.plans import limits
 from corated.plans.skew import lookup, salted_join
-from corated.plans.storage import materialize
+from corated.plans.storage import materialize, materialize_observing
 
 BUCKET = ("band", "bucket")
 
-# Buckets are joined directly while verifying their pairs takes at most this many lookups per cell.
-BUCKET_LOOKUPS_PER_CELL = 8
+# Buckets are crowded if verifying their pairs, once per band, would take more than this many lookups per cell.
+BUCKET_LOOKUPS_PER_CELL = 20
 
 
 def minhash_signatures(interactions: DataFrame, minhash: MinHash = MinHash(), with_sizes: bool = False) -> DataFrame:
@@ -37,17 +37,13 @@ def minhash_signatures(interactions: DataFrame, minhash: MinHash = MinHash(), wi
 
 def lsh_bands(signatures: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Replace ``signature`` by one row for each of its distinct (``band``, ``bucket``)."""
-    bands = signatures.selectExpr("*", f"posexplode({minhash.buckets('signature')}) AS (band, bucket)")
-    return bands.where("bucket IS NOT NULL").drop("signature")
+    return _one_row_per_band(assign(signatures, buckets=minhash.buckets("signature")).drop("signature"), minhash)
 
 
 def lsh_candidates(bands: DataFrame) -> DataFrame:
     """Each pair of items that share a bucket, once. ``bucket_load`` tells beforehand how many that can be."""
-    sizes = aggregate(bands, BUCKET, size="count(*)").where("size > 1")
-    shared = materialize(lookup(bands.selectExpr("item_id", *BUCKET), sizes, BUCKET), "buckets")
-    first, second = (shared.withColumnRenamed("item_id", end) for end in PAIR)
-    matches = salted_join(first, second, BUCKET, f"ceil(size / {limits.TILE_ROWS})", by=["item_a"])
-    return matches.where("item_a < item_b").selectExpr(*PAIR).distinct()
+    shared = materialize(_shared_buckets(bands.selectExpr("item_id AS id", *BUCKET)), "buckets")
+    return name_ends(_bucket_pairs(shared))
 
 
 def bucket_load(bands: DataFrame) -> DataFrame:
@@ -78,27 +74,32 @@ def jaccard_scores(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Estimate the similarity of pairs from signatures alone. Sound only for independent (seeded) hashes."""
-    signatures = materialize(signatures.selectExpr("item_id AS id", "signature"), "signatures")
-    signed = name_ends(_with_signatures(proper_pairs(pairs).toDF("a", "b"), signatures))
+    signatures, signed = materialize(signatures, "signatures"), proper_pairs(pairs)
+    for end in "ab":
+        one_end = signatures.selectExpr(f"item_id AS item_{end}", f"signature AS signature_{end}")
+        signed = lookup(signed, one_end, f"item_{end}")
     return signed.selectExpr(*PAIR, f"{agreement('signature_a', 'signature_b')} AS estimate")
 
 
 def banded_links(cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, minhash: MinHash = MinHash()) -> Links:
     """Link the sets that share a bucket and whose exact similarity reaches the threshold.
 
-    Buckets get crowded when one member is in very many sets, and the classic family, whose hash values are few,
-    crowds them on any large input. Pairing their contents would then be quadratic. In that case the two tests
-    swap: pairs come from the exact join and are kept if they share a bucket, which gives the same links.
+    Pairing the contents of crowded buckets would be quadratic. Buckets are crowded when one member is in very
+    many sets, which is measured, and on any sizeable input under the classic family, whose hash values are few.
+    The two tests then swap: pairs come from the prefix-filtered join and stay if they share a bucket. Both
+    orders give the same links.
     """
-    groups = CopyGroups.of(cells, signature=minhash.signature("member"))
-    signatures = groups.matrix.rows.selectExpr("id", "n", "signature")
-    bands = lsh_bands(lookup(signatures, groups.leaders, "id", "left_semi"), minhash)
-    buckets = aggregate(bands, BUCKET, lookups="(count(*) - 1) / 2 * sum(n)")
-    if buckets.selectExpr("zeroifnull(sum(lookups))").first()[0] <= BUCKET_LOOKUPS_PER_CELL * groups.matrix.n_cells:
-        candidates = lsh_candidates(bands.withColumnRenamed("id", "item_id")).toDF("a", "b")
-        return verified_links(groups, candidates, JACCARD, threshold)
+    groups = CopyGroups.of(cells, buckets=minhash.hashed_buckets("member"))
+    matrix = groups.matrix
+    if minhash.family != "classic":
+        leaders = lookup(matrix.rows.selectExpr("id", "n", "buckets"), groups.leaders, "id", "left_semi")
+        shared, load = materialize_observing(
+            _shared_buckets(_one_row_per_band(leaders, minhash)), "buckets", lookups="sum((size - 1) / 2 * n)"
+        )
+        if load["lookups"] <= BUCKET_LOOKUPS_PER_CELL * matrix.n_cells:
+            return verified_links(groups, _bucket_pairs(shared), JACCARD, threshold)
     exact = exact_links(groups, JACCARD, threshold).table
-    found = _with_signatures(exact, signatures).where(minhash.share_a_bucket("signature_a", "signature_b"))
+    found = matrix.describe(exact, "buckets").where(minhash.share_a_bucket("buckets_a", "buckets_b"))
     return Links(groups, found.selectExpr(*exact.columns))
 
 
@@ -131,10 +132,11 @@ def banding_recall(
     minhash: MinHash = MinHash(),
 ) -> DataFrame:
     """For each number of bands and each tenth of similarity, the share of the true pairs that banding finds."""
-    groups = CopyGroups.of(set_cells(interactions), signature=minhash.signature("member"))
-    links = groups.matrix.describe(exact_links(groups, JACCARD, threshold).counted())
-    outcomes = (f"{n}, {replace(minhash, bands=n).share_a_bucket('signature_a', 'signature_b')}" for n in layouts)
-    trials = _with_signatures(links, groups.matrix.rows).selectExpr(
+    banding = {n: replace(minhash, bands=n) for n in layouts}
+    buckets = {f"buckets_{n}": layout.hashed_buckets("member") for n, layout in banding.items()}
+    groups = CopyGroups.of(set_cells(interactions), **buckets)
+    outcomes = (f"{n}, {layout.share_a_bucket(f'buckets_{n}_a', f'buckets_{n}_b')}" for n, layout in banding.items())
+    trials = groups.matrix.describe(exact_links(groups, JACCARD, threshold).counted(), "n", *buckets).selectExpr(
         f"stack({len(layouts)}, {', '.join(outcomes)}) AS (n_bands, found)",
         "int(10 * n_shared div (n_a + n_b - n_shared)) AS tenth",
         "n_pairs",
@@ -151,13 +153,24 @@ def identical_audiences(interactions: DataFrame) -> DataFrame:
     """
     cells = set_cells(interactions)
     for seed in count():
-        grouped = materialize(CopyGroups.of(cells, seed=seed).members().where("copies > 1"), "copies")
+        grouped = materialize(CopyGroups.of(cells, seed=seed).members.where("copies > 1"), "copies")
         occurrences = aggregate(lookup(cells, grouped, "id"), ["leader", "copies", "member"], items="count(*)")
         if occurrences.where("items != copies").isEmpty():
             return grouped.selectExpr("id AS item_id", "leader AS group_id", "copies AS group_size", "n AS n_users")
 
 
-def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    for end in "ab":
-        pairs = lookup(pairs, signatures.selectExpr(f"id AS {end}", f"signature AS signature_{end}"), end)
-    return pairs
+def _one_row_per_band(rows: DataFrame, minhash: MinHash) -> DataFrame:
+    bands = rows.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
+    if minhash.band_index == "first_match":
+        bands = bands.where("array_position(buckets, bucket) = band + 1")
+    return bands.drop("buckets")
+
+
+def _shared_buckets(bands: DataFrame) -> DataFrame:
+    return lookup(bands, aggregate(bands, BUCKET, size="count(*)").where("size > 1"), BUCKET)
+
+
+def _bucket_pairs(shared: DataFrame) -> DataFrame:
+    first, second = (shared.selectExpr(*BUCKET, "size", f"id AS {end}") for end in "ab")
+    matches = salted_join(first, second, BUCKET, f"ceil(size / {limits.TILE_ROWS})", by=["a"])
+    return matches.where("a < b").selectExpr("a", "b").distinct()

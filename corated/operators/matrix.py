@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,7 @@ def set_cells(interactions: DataFrame, of: Side = "item") -> DataFrame:
     return materialize(cells, "sets")
 
 
-@dataclass
+@dataclass(frozen=True)
 class SparseMatrix:
     """``cells`` has ``id``, ``member`` and, unless the rows are plain sets, ``value``.
 
@@ -34,13 +33,16 @@ class SparseMatrix:
     n_cells: int
     n_rows: int
     longest: int
+    stored_arrays: DataFrame | None = None
 
     @classmethod
     def of(cls, cells: DataFrame, **aggregates: str) -> SparseMatrix:
         """Summarise unique cells that are cheap to read again. ``aggregates`` become columns of ``rows``."""
         value = "value" if "value" in cells.columns else "1"
-        rows = aggregate(cells, ["id"], n="count(*)", total=f"sum({value})", mass=f"sum({value} * {value})", **aggregates)
-        rows, shape = materialize_observing(rows, "rows", n_cells="sum(n)", n_rows="count(*)", longest="max(n)")
+        summaries = {"n": "count(*)", "total": f"sum({value})", "mass": f"sum({value} * {value})"} | aggregates
+        rows, shape = materialize_observing(
+            aggregate(cells, ["id"], **summaries), "rows", n_cells="sum(n)", n_rows="count(*)", longest="max(n)"
+        )
         return cls(cells, rows, **shape)
 
     @property
@@ -55,38 +57,45 @@ class SparseMatrix:
     def has_long_rows(self) -> bool:
         return self.longest > limits.ARRAY_CELLS
 
-    @cached_property
-    def long_rows(self) -> DataFrame:
-        """The ``id`` of each long row and the number of ``slices`` to cut it into."""
-        long_rows = self.rows.where(f"n > {limits.ARRAY_CELLS}")
-        return materialize(long_rows.selectExpr("id", f"ceil(n / {limits.ARRAY_CELLS}) AS slices"), "long-rows")
+    def describe(self, pairs: DataFrame, *summaries: str, how: str = "inner") -> DataFrame:
+        """Add ``<summary>_a`` and ``<summary>_b`` for the ids in ``a`` and ``b``."""
+        for end in "ab":
+            rows = self.rows.selectExpr(f"id AS {end}", *(f"{name} AS {name}_{end}" for name in summaries))
+            pairs = lookup(pairs, rows, end, how)
+        return pairs
+
+    def cells_of(self, requests: DataFrame, on: str) -> DataFrame:
+        """Repeat each request for every cell of the row it names. A long row is shared among many tasks."""
+        if not self.has_long_rows:
+            return lookup(requests, self.cells.withColumnRenamed("id", on), on)
+        requests = assign(self.join_long_rows(requests, on, "left"), slice=each_bucket("coalesce(slices, 1)"))
+        cells = self.with_slices(self.cells).withColumnRenamed("id", on)
+        return lookup(requests.drop("slices"), cells, [on, "slice"]).drop("slice")
+
+    def with_slices(self, cells: DataFrame) -> DataFrame:
+        """Add ``slice`` to cells of this matrix. It cuts each long row into pieces that fit an array."""
+        if not self.has_long_rows:
+            return assign(cells, slice="0L")
+        sliced = assign(self.join_long_rows(cells, "id", "left"), slice=bucket_of(["member"], "coalesce(slices, 1)"))
+        return sliced.drop("slices")
+
+    def join_long_rows(self, rows: DataFrame, on: str, how: str) -> DataFrame:
+        """Join the ids in column ``on`` to the long rows and their number of ``slices``."""
+        slices = self.rows.where(f"n > {limits.ARRAY_CELLS}").selectExpr("id", f"ceil(n / {limits.ARRAY_CELLS})")
+        return lookup(rows, slices.toDF(on, "slices"), on, how, at_most=self.n_cells / limits.ARRAY_CELLS)
 
-    @cached_property
     def arrays(self) -> DataFrame:
         """Every row but the long ones as parallel arrays ``members`` and ``values``."""
-        cells = lookup(self.cells, self.long_rows, "id", "left_anti") if self.has_long_rows else self.cells
+        if self.stored_arrays is not None:
+            return self.stored_arrays
+        cells = self.join_long_rows(self.cells, "id", "left_anti") if self.has_long_rows else self.cells
         fields = [column for column in cells.columns if column != "id"]
         gathered = aggregate(cells.repartition("id"), ["id"], cells=f"array_agg(struct({', '.join(fields)}))")
         return gathered.selectExpr("id", *(f"cells.{field} AS `{field}s`" for field in fields))
 
-    def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n_a``, ``total_a`` and ``mass_a`` for the ids in ``a``, and the same for ``b``; 0 if unknown."""
-        added = []
-        for end in "ab":
-            names = [f"{summary}_{end}" for summary in ("n", "total", "mass")]
-            pairs = lookup(pairs, self.rows.selectExpr("id", "n", "total", "mass").toDF(end, *names), end, "left")
-            added += names
-        return pairs.fillna(0, added)
-
-    def cells_of(self, requests: DataFrame, on: str) -> DataFrame:
-        """Repeat each request for every cell of the row it names. A long row is shared among many tasks."""
-        cells = self.cells.withColumnRenamed("id", on)
-        if not self.has_long_rows:
-            return lookup(requests, cells, on)
-        long_rows, slices = self.long_rows.withColumnRenamed("id", on), "coalesce(slices, 1)"
-        requests = assign(lookup(requests, long_rows, on, "left"), slice=each_bucket(slices)).drop("slices")
-        cells = assign(lookup(cells, long_rows, on, "left"), slice=bucket_of(["member"], slices)).drop("slices")
-        return lookup(requests, cells, [on, "slice"]).drop("slice")
+    def with_stored_arrays(self) -> SparseMatrix:
+        """Build the arrays once, for a matrix that answers many batches of pairs."""
+        return replace(self, stored_arrays=materialize(self.arrays(), "arrays"))
 
 
 @dataclass(frozen=True)
@@ -111,14 +120,6 @@ class RatingMatrix:
         )
         return cls(ratings, by_user, by_item)
 
-    def store_for_item_queries(self) -> None:
-        """Store now what item-based prediction derives on first use, so that it serves every batch of a stream."""
-        self.by_item.arrays, _ = run_together(
-            self.ratings.sparkSession,
-            lambda: materialize(self.by_item.arrays, "arrays"),
-            lambda: self.by_user.has_long_rows and self.by_user.long_rows,
-        )
-
     def by(self, side: Side) -> SparseMatrix:
         return self.by_user if side == "user" else self.by_item
 

@@ -1,26 +1,25 @@
 """Each item's exact nearest items by audience, with no threshold to prune by.
 
-Counting shared users walks every user's history once for each of its items, which is quadratic for a user
-who rated much of the catalogue. The heaviest users are therefore taken out of the count and kept as one bit
-each on their items. Pairs that also share an ordinary user get those bits added. Among the pairs that share
-only heavy users, few can be nearest: of items with the same heavy users, smaller audiences always win.
+Counting shared users walks every user's history once for each of its items, which is quadratic for a user who
+rated much of the catalogue. The heaviest users are therefore taken out of the count and kept as one bit each on
+their items. Pairs that also share an ordinary user get those bits added. Among the pairs that share only heavy
+users, few can be nearest: of items with the same heavy users, the smaller audience always wins.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from corated.functions.columns import aggregate, assign
 from corated.functions.numeric import round_to
 from corated.kernels.nearest import nearest_in_block
 from corated.operators.matrix import SparseMatrix, set_cells
 from corated.plans import limits
 from corated.plans.blocks import apply_to_blocks, block_count
+from corated.plans.concurrency import run_together
 from corated.plans.ranking import top_k
 from corated.plans.skew import bucket_of, lookup, salted_join, task_count
-from corated.plans.storage import materialize_observing
+from corated.plans.storage import materialize
 
 # As many users as there are bits in a positive long can be heavy, if they rated more than this many items.
 HEAVY_USERS = 63
@@ -30,82 +29,72 @@ HEAVY_USER_ITEMS = 2_000
 def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` items of highest cosine among all that share a user with it; ties go to smaller ids."""
     users = SparseMatrix.of(set_cells(interactions, of="user"))
-    cells = users.cells.selectExpr("member AS id", "id AS member")
     heavy = _heavy_users(users)
-    bit = f"array_position(cast(array({', '.join(f'{user}L' for user in heavy)}) AS array<long>), member) - 1"
-    items = SparseMatrix.of(cells, heavy=f"bit_or(if({bit} < 0, 0L, shiftleft(1L, int({bit}))))")
-    described = lookup(cells, items.rows.select("id", "n", "heavy"), "id").selectExpr("*", f"int({bit}) AS bit")
-    ordinary = described.where("bit < 0").drop("bit")
 
-    found = [_through_blocks(ordinary, users, k)]
+    def bit_of(user: str) -> str:
+        return f"int(array_position(array({', '.join(f'{id}L' for id in heavy)}), {user})) - 1" if heavy else "-1"
+
+    audiences = users.cells.selectExpr("member AS id", "id AS member", f"{bit_of('id')} AS bit")
+    items, (walked,) = run_together(
+        users.spark,
+        lambda: SparseMatrix.of(audiences, heavy="bit_or(if(bit < 0, 0L, 1L << bit))"),
+        users.rows.where(f"{bit_of('id')} < 0").selectExpr("zeroifnull(sum(double(n) * n))").first,
+    )
+    cells = lookup(assign(users.cells, bit=bit_of("id")), items.rows.selectExpr("id AS member", "n", "heavy"), "member")
+
+    found = _through_blocks(cells.where("bit < 0"), users, items, block_count(users.spark, walked), k)
     if items.has_long_rows:
-        found.append(_for_long_items(ordinary, users, items))
+        found = found.unionByName(_for_long_items(audiences.where("bit < 0"), users, items))
     if heavy:
-        found.append(_through_heavy_users(described.where("bit >= 0"), users, k))
-    candidates = reduce(DataFrame.unionByName, found)
-    if heavy:
-        candidates = candidates.groupBy("a", "b", "sizes").agg(F.expr("max(n_shared) AS n_shared"))
-    scored = candidates.selectExpr(
-        "a AS item_id", "b AS neighbour_id", f"{round_to('n_shared / sqrt(sizes)')} AS similarity", "n_shared"
-    )
-    nearest = top_k(scored, ["item_id"], ["similarity DESC", "neighbour_id"], k)
-    return nearest.select("item_id", "place", "neighbour_id", "similarity", "n_shared")
+        found = found.unionByName(_through_heavy_users(materialize(cells.where("bit >= 0"), "heavy-users"), k))
+        found = aggregate(found, ["a", "b", "sizes"], n_shared="max(n_shared)")
+    scored = assign(found, similarity=round_to("n_shared / sqrt(sizes)"))
+    nearest = top_k(scored, ["a"], ["similarity DESC", "b"], k)
+    return nearest.selectExpr("a AS item_id", "place", "b AS neighbour_id", "similarity", "n_shared")
 
 
 def _heavy_users(users: SparseMatrix) -> list[int]:
     """The heavy users' ids, heaviest first."""
     if users.longest <= HEAVY_USER_ITEMS:
         return []
-    heaviest = users.rows.where(f"n > {HEAVY_USER_ITEMS}").orderBy(F.desc("n"), "id").limit(HEAVY_USERS)
-    return [row.id for row in heaviest.select("id").collect()]
+    heaviest = users.rows.where(f"n > {HEAVY_USER_ITEMS}").orderBy("n", "id", ascending=False).limit(HEAVY_USERS)
+    return [row.id for row in heaviest.collect()]
 
 
-def _through_blocks(cells: DataFrame, users: SparseMatrix, k: int) -> DataFrame:
+def _through_blocks(cells: DataFrame, users: SparseMatrix, items: SparseMatrix, blocks: int, k: int) -> DataFrame:
     """Send each history to the blocks of its items, and count and select there."""
-    pieces = lookup(cells, users.rows.selectExpr("id AS member", "n AS n_items"), "member").selectExpr(
-        "*", f"{bucket_of(['id'], f'ceil(n_items / {limits.ARRAY_CELLS})')} AS piece"
-    )
-    histories = pieces.repartition("member", "piece").groupBy("member", "piece", "n_items")
-    histories, work = materialize_observing(
-        histories.agg(F.expr("array_agg(struct(id, n, heavy)) AS items")), "histories", cells="sum(size(items) * n_items)"
-    )
-    blocks = block_count(cells.sparkSession, work["cells"])
-    block_of_item = f"int({bucket_of(['item.id'], blocks)})"
-    targets = f"array_distinct(transform(filter(items, item -> item.n <= {limits.ARRAY_CELLS}), item -> {block_of_item}))"
-    own = cells.where(f"n <= {limits.ARRAY_CELLS}").select("id").distinct()
+    is_short = f"n <= {limits.ARRAY_CELLS}"
+    sliced = users.with_slices(cells).repartition("id", "slice")
+    histories = aggregate(sliced, ["id", "slice"], items="array_agg(struct(member, n, heavy))")
+    routes = cells.where(is_short).selectExpr("id", f"int({bucket_of(['member'], blocks)}) AS block").distinct()
     return apply_to_blocks(
-        own.selectExpr("id", f"int({bucket_of(['id'], blocks)}) AS block"),
-        histories.selectExpr("member", "items", f"explode({targets}) AS block"),
+        items.rows.where(is_short).selectExpr("id", f"int({bucket_of(['id'], blocks)}) AS block"),
+        routes.join(histories.selectExpr("id", "items.member", "items.n", "items.heavy").hint("merge"), "id"),
         blocks,
-        lambda own_items, given: nearest_in_block(own_items, given, k),
+        lambda own, given: nearest_in_block(own, given, k),
         "a long, b long, n_shared long, sizes double",
     )
 
 
-def _for_long_items(cells: DataFrame, users: SparseMatrix, items: SparseMatrix) -> DataFrame:
+def _for_long_items(audiences: DataFrame, users: SparseMatrix, items: SparseMatrix) -> DataFrame:
     """The histories of a very popular item's users do not fit one block, so they are counted by a join."""
-    starts = cells.where(f"n > {limits.ARRAY_CELLS}").selectExpr("id AS a", "member AS user_id")
-    counts = users.cells_of(starts, "user_id").where("member != a").groupBy("a", F.expr("member AS b")).count()
-    for end in "ab":
-        counts = lookup(counts, items.rows.selectExpr(f"id AS {end}", f"n AS n_{end}", f"heavy AS heavy_{end}"), end)
-    return _overlap(counts, "count")
+    starts = items.join_long_rows(audiences, "id", "left_semi").selectExpr("id AS a", "member AS user_id")
+    reached = users.cells_of(starts, "user_id").selectExpr("a", "member AS b").where("a != b")
+    return _overlap(items.describe(aggregate(reached, ["a", "b"], ordinary="count(*)"), "n", "heavy"), "ordinary")
 
 
-def _through_heavy_users(cells: DataFrame, users: SparseMatrix, k: int) -> DataFrame:
+def _through_heavy_users(cells: DataFrame, k: int) -> DataFrame:
     """Pair each of a heavy user's items with those that could be nearest if no lighter user is shared.
 
     The overlap of such a pair depends only on the still heavier users of each item, so for every combination
     of those the ``k + 1`` smallest items suffice. The overlaps are lower bounds, and exact for such pairs.
     """
-    cells = lookup(cells, users.rows.selectExpr("id AS member", "n AS n_items"), "member")
-    classes = cells.selectExpr("*", "heavy & (shiftleft(1L, bit) - 1) AS heavier")
-    smallest = top_k(classes, ["member", "heavier"], ["n", "id"], k + 1)
+    smallest = top_k(assign(cells, heavier="heavy & ((1L << bit) - 1)"), ["id", "heavier"], ["n", "member"], k + 1)
 
     def side(rows: DataFrame, end: str) -> DataFrame:
-        return rows.selectExpr("member", "n_items", f"id AS {end}", f"n AS n_{end}", f"heavy AS heavy_{end}")
+        return rows.selectExpr("id", f"member AS {end}", f"n AS n_{end}", f"heavy AS heavy_{end}")
 
-    salts = str(task_count(cells.sparkSession))
-    pairs = salted_join(side(cells, "a"), side(smallest, "b"), ["member"], salts, by=["a"])
+    pairs = salted_join(side(cells, "a"), side(smallest, "b"), ["id"], str(task_count(cells.sparkSession)), by=["a"])
     return _overlap(pairs.where("a != b"), "0L")
 
 

@@ -11,6 +11,7 @@ An overlap consists of ``n_shared`` and, if the matrix has values, the sums ``su
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,11 +21,12 @@ from corated.kernels.sparse import VALUE_SUMS, listed_overlaps, tile_overlaps
 from corated.operators.matrix import SparseMatrix
 from corated.plans import limits
 from corated.plans.blocks import apply_to_blocks, block_count
-from corated.plans.skew import bucket_of, lookup, split_groups, task_count, tile_sides
-from corated.plans.storage import materialize, materialize_observing
+from corated.plans.skew import bucket_of, lookup, split_groups, tile_sides
+from corated.plans.storage import materialize_counting, materialize_observing
 
-# Up to this many lookups per matrix cell, joining is cheaper than packing the matrix into arrays.
-JOINED_LOOKUPS_PER_CELL = 3
+# Starting Python workers, and packing each cell into an array, cost as much as joining this many lookups.
+JOINED_LOOKUPS = 3_000_000
+JOINED_LOOKUPS_PER_CELL = 2
 
 # A pair's sums take as much memory in a block as this many cells do.
 CELLS_PER_PAIR = 4
@@ -34,31 +36,37 @@ _AS_RIGHT_END = {"id": "b", "n": "n_b", "total": "total_b"}
 
 
 def pair_overlaps(matrix: SparseMatrix, pairs: DataFrame) -> DataFrame:
-    """Add their overlap to distinct pairs ``a``, ``b``, after ``matrix.describe`` unless they have the sizes."""
+    """Add their overlap to distinct pairs ``a``, ``b``. Every pair stays, also one with an unknown id.
+
+    Unless the pairs bring ``n_a`` and ``n_b`` along, they also get ``n``, ``total`` and ``mass`` of both ends.
+    """
+    if "n_a" not in pairs.columns:
+        pairs = matrix.describe(pairs, "n", "total", "mass", how="left").fillna(0)
     packable = f"(least(n_a, n_b) > 0 AND greatest(n_a, n_b) <= {limits.ARRAY_CELLS})"
     pairs, work = materialize_observing(
-        pairs if "n_a" in pairs.columns else matrix.describe(pairs),
+        pairs,
         "pairs",
         lookups=f"sum(if({packable}, least(n_a, n_b), 0))",
         packable=f"count_if({packable})",
         unpackable=f"count_if(NOT {packable})",
         both_long=f"count_if(least(n_a, n_b) > {limits.ARRAY_CELLS})",
     )
-    if work["lookups"] <= JOINED_LOOKUPS_PER_CELL * matrix.n_cells:
-        return _joined_overlaps(matrix, pairs, work["both_long"] > 0)
+    if work["lookups"] <= JOINED_LOOKUPS + JOINED_LOOKUPS_PER_CELL * matrix.n_cells:
+        return _joined_overlaps(matrix, pairs, work["both_long"] > 0, work["packable"] + work["unpackable"])
 
     blocks = block_count(matrix.spark, work["lookups"] + CELLS_PER_PAIR * work["packable"])
-    oriented, cost = assign(pairs.where(packable), **_BY_LENGTH), f"least(n_a, n_b) + {CELLS_PER_PAIR}"
-    parts = split_groups(oriented, "longer", "shorter", limits.BLOCK_CELLS // 4, cost)
-    placed = parts.selectExpr(*pairs.columns, f"int({bucket_of(['longer', 'part'], blocks)}) AS block")
+    placed = _place_pairs(matrix, pairs.where(packable), blocks)
     needed = placed.selectExpr("explode(array(a, b)) AS id", "block")
     overlaps = _in_blocks(matrix, placed, needed, blocks, listed_overlaps)
-    if work["unpackable"]:
-        return overlaps.unionByName(_joined_overlaps(matrix, pairs.where(f"NOT {packable}"), work["both_long"] > 0))
-    return overlaps
+    if not work["unpackable"]:
+        return overlaps
+    others = _joined_overlaps(matrix, pairs.where(f"NOT {packable}"), work["both_long"] > 0, work["unpackable"])
+    return overlaps.unionByName(others)
 
 
-def group_overlaps(matrix: SparseMatrix, sides: DataFrame, group: Sequence[str], min_shared: int) -> DataFrame:
+def group_overlaps(
+    matrix: SparseMatrix, sides: DataFrame, group: Sequence[str], min_shared: int, max_groups: float = math.inf
+) -> DataFrame:
     """Compare each group's left ids with its right ids, tile by tile and without shuffling the pairs.
 
     ``sides`` has the ``group`` columns, ``id`` and ``is_left``. The result has a row for each pair with at least
@@ -67,7 +75,7 @@ def group_overlaps(matrix: SparseMatrix, sides: DataFrame, group: Sequence[str],
     """
     is_short, tile = f"n <= {limits.ARRAY_CELLS}", [*group, "tile"]
     tiled, work = materialize_observing(
-        lookup(tile_sides(sides, group), matrix.rows.selectExpr("id", "n", "total"), "id"),
+        lookup(tile_sides(sides, group, max_groups), matrix.rows.selectExpr("id", "n", "total"), "id"),
         "tiles",
         cells=f"sum(if({is_short}, n, 0))",
         pairs="sum(if(is_left, partners, 0))",
@@ -90,8 +98,18 @@ def group_overlaps(matrix: SparseMatrix, sides: DataFrame, group: Sequence[str],
     right = tiled.where("NOT is_left").withColumnsRenamed(_AS_RIGHT_END)
     long_left = left.where(f"n_a > {limits.ARRAY_CELLS}").join(right, tile)
     long_right = left.where(f"n_a <= {limits.ARRAY_CELLS}").join(right.where(f"n_b > {limits.ARRAY_CELLS}"), tile)
-    joined = _joined_overlaps(matrix, materialize(long_left.unionByName(long_right), "long-pairs"), both_long=True)
-    return overlaps.unionByName(joined.where(f"n_shared >= {min_shared}").select(*overlaps.columns))
+    long_pairs, n_pairs = materialize_counting(long_left.unionByName(long_right), "long-pairs")
+    others = _joined_overlaps(matrix, long_pairs, True, n_pairs).where(f"n_shared >= {min_shared}")
+    return overlaps.unionByName(others.selectExpr(*overlaps.columns))
+
+
+def _place_pairs(matrix: SparseMatrix, pairs: DataFrame, blocks: int) -> DataFrame:
+    """Put the pairs of a longer row into one ``block``, or into several if its partners would overfill one."""
+    oriented, home = assign(pairs, **_BY_LENGTH), ["longer"]
+    if matrix.n_cells + CELLS_PER_PAIR * matrix.n_rows > limits.BLOCK_CELLS:
+        cost = f"least(n_a, n_b) + {CELLS_PER_PAIR}"
+        oriented, home = split_groups(oriented, "longer", "shorter", limits.BLOCK_CELLS // 4, cost), [*home, "part"]
+    return oriented.selectExpr(*pairs.columns, f"int({bucket_of(home, blocks)}) AS block")
 
 
 def _in_blocks(
@@ -100,17 +118,17 @@ def _in_blocks(
     """Run a kernel on each block of ``work`` together with the matrix rows that the block needs."""
     columns = [f"{name} {data_type}" for name, data_type in work.dtypes]
     sums = ["n_shared long", *(f"{name} double" for name in VALUE_SUMS if matrix.has_values)]
-    rows = needed.distinct().join(matrix.arrays.hint("merge"), "id")
+    rows = needed.distinct().join(matrix.arrays().hint("merge"), "id")
     return apply_to_blocks(work, rows, blocks, kernel, ", ".join([*columns, *added_columns, *sums])).drop("block")
 
 
-def _joined_overlaps(matrix: SparseMatrix, pairs: DataFrame, both_long: bool) -> DataFrame:
+def _joined_overlaps(matrix: SparseMatrix, pairs: DataFrame, both_long: bool, n_pairs: int) -> DataFrame:
     pairs, columns = assign(pairs, **_BY_LENGTH), pairs.columns
-    wanted = pairs.selectExpr(*_BY_LENGTH).repartition(task_count(matrix.spark), *_BY_LENGTH).distinct()
+    wanted = pairs.selectExpr(*_BY_LENGTH).distinct()
     if both_long:
         probes = matrix.cells_of(wanted, "shorter")
     else:
-        probes = lookup(wanted, matrix.cells.withColumnRenamed("id", "shorter"), "shorter")
+        probes = lookup(matrix.cells.withColumnRenamed("id", "shorter"), wanted, "shorter", at_most=n_pairs)
     shared = lookup(probes, matrix.cells.withColumnsRenamed({"id": "longer", "value": "other"}), ["longer", "member"])
     sums, results = {"n_shared": "count(*)"}, {"n_shared": "n_shared"}
     if matrix.has_values:
@@ -120,4 +138,4 @@ def _joined_overlaps(matrix: SparseMatrix, pairs: DataFrame, both_long: bool) ->
         results |= {"sum_aa": "if(a = shorter, xx, yy)", "sum_bb": "if(a = shorter, yy, xx)", "sum_ab": "xy"}
     totals = aggregate(shared, list(_BY_LENGTH), **sums)
     overlaps = (f"zeroifnull({sql}) AS {name}" for name, sql in results.items())
-    return lookup(pairs, totals, _BY_LENGTH, "left").selectExpr(*columns, *overlaps)
+    return lookup(pairs, totals, _BY_LENGTH, "left", at_most=n_pairs).selectExpr(*columns, *overlaps)

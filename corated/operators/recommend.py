@@ -32,7 +32,7 @@ def recommend_from_similar_items(train: DataFrame, k: int = 10, threshold: float
     ratings = materialize(train.selectExpr(*ROW), "train")
     links = exact_jaccard_links(ratings.selectExpr("item_id AS id", "user_id AS member"), threshold).stored()
     edges, groups = both_ways(links.table.where("a != b")), links.groups
-    led = lookup(ratings, groups.members().selectExpr("id AS item_id", "leader AS a"), "item_id")
+    led = lookup(ratings, groups.members.selectExpr("id AS item_id", "leader AS a"), "item_id")
     reached = lookup(led, edges, "a").selectExpr("user_id", "b AS item_id", "similarity", "rating")
     scores = aggregate(lookup(reached, ratings, KEY, "left_anti"), KEY, score=SCORE)
     return _best(groups.expand(scores, "item_id", groups.first_members(k)), k)

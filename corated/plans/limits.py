@@ -4,6 +4,9 @@ A bound only decides how work is cut up. Whatever exceeds it takes another exact
 a row. Operators read the bounds when they are called; assign to them to suit unusual executors.
 """
 
+# The most rows of a narrow table that is broadcast before Spark has measured it.
+BROADCAST_ROWS = 1_000_000
+
 # The longest matrix row that is packed into one array.
 ARRAY_CELLS = 10_000
 

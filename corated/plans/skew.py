@@ -8,6 +8,7 @@ so a task that is run again sends its rows to the same places.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +48,20 @@ def each_bucket(buckets: str | int) -> str:
     return f"explode(sequence(0L, {buckets} - 1))"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", at_most: float = math.inf
+) -> DataFrame:
     """Join ``rows`` to a table that has few rows per key, however many of ``rows`` share a key.
 
-    Spark broadcasts the table while it is measured to be small. Beyond that it splits a hot key over tasks,
-    but only if both sides come straight from a shuffle, and a table that was just grouped by the key does
-    not. The ``coalesce`` merges nothing; it hides that partitioning from the planner.
+    The table is broadcast if ``at_most``, a proven bound on its number of rows, is small, or if Spark measures
+    it to be small. Beyond that Spark splits a hot key over tasks, but only if both sides come straight from a
+    shuffle, and a table that was just grouped by the key does not. The ``coalesce`` merges nothing; it hides
+    that partitioning from the planner.
     """
-    enable_adaptive_joins(rows.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
+    if at_most <= limits.BROADCAST_ROWS:
+        return rows.join(table.hint("broadcast"), keys, how)
+    enable_adaptive_joins(rows.sparkSession)
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
 
 
@@ -78,7 +84,7 @@ def split_groups(rows: DataFrame, key: str, by: str, size: int, weight: str = "1
     return assign(lookup(rows, parts, key, "left"), part=bucket_of([by], "coalesce(parts, 1)")).drop("parts")
 
 
-def tile_sides(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tile_sides(rows: DataFrame, keys: Sequence[str], max_groups: float = math.inf) -> DataFrame:
     """Add ``tile`` to rows with ``id`` and ``is_left``, repeating those of large groups.
 
     Each left row meets each right row of its group in exactly one tile of bounded size, and ``partners``
@@ -86,7 +92,7 @@ def tile_sides(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     sizes = aggregate(rows, keys, lefts="count_if(is_left)", rights="count_if(NOT is_left)")
     left_cuts, right_cuts = (f"ceil({side} / {limits.TILE_ROWS})" for side in ("lefts", "rights"))
-    placed = lookup(rows, sizes.where("lefts > 0 AND rights > 0"), keys).selectExpr(
+    placed = lookup(rows, sizes.where("lefts > 0 AND rights > 0"), keys, at_most=max_groups).selectExpr(
         "*",
         f"{bucket_of(['id'], f'if(is_left, {left_cuts}, {right_cuts})')} AS own",
         f"{each_bucket(f'if(is_left, {right_cuts}, {left_cuts})')} AS other",
@@ -98,14 +104,14 @@ def tile_sides(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def tile_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tile_within(rows: DataFrame, keys: Sequence[str], max_groups: float = math.inf) -> DataFrame:
     """Like ``tile_sides``, for groups whose rows meet each other; it also assigns ``is_left``.
 
     ``is_left`` is null in the tiles on the diagonal, where every row meets every other. Groups of one row have
     no tiles.
     """
     sizes = aggregate(rows, keys, size="count(*)", cuts=f"ceil(count(*) / {limits.TILE_ROWS})").where("size > 1")
-    placed = lookup(rows, sizes, keys).selectExpr(
+    placed = lookup(rows, sizes, keys, at_most=max_groups).selectExpr(
         "*", f"{bucket_of(['id'], 'cuts')} AS own", f"{each_bucket('cuts')} AS other"
     )
     return placed.selectExpr(

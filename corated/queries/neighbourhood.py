@@ -59,6 +59,13 @@ def similar_item_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_based.similar_item_graph(exclude_holdout_keys(*history_and_holdout(spark, data_dir)))
 
 
+def item_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated items that each held-out key can draw on once the graph of similar items has narrowed them."""
+    train, holdout = train_and_holdout(spark, data_dir)
+    matrix = RatingMatrix.of(train)
+    return item_based.item_neighbours(matrix, holdout, item_based.similar_item_graph(matrix, sources=holdout))
+
+
 def item_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson and scaled weights of the item pairs that the held-out keys draw on."""
     train, holdout = train_and_holdout(spark, data_dir)

@@ -107,9 +107,9 @@ SELECT * FROM predictions
 """
 ITEM_BASED_ERROR_REPORT = _error_report(ITEM_BASED_PREDICTION_JOB)
 
-PREDICT_ITEM_PEARSON = f"""
-WITH {TRAIN}, {_graph(first_match=False)}, {item_based_steps("pearson", "FROM graph")} SELECT * FROM predictions
-"""
+_NARROWED = f"{TRAIN}, {_graph(first_match=False)}, {item_based_steps('pearson', 'FROM graph')}"
+ITEM_NEIGHBOUR_LISTS = f"WITH {_NARROWED} SELECT * FROM neighbours"
+PREDICT_ITEM_PEARSON = f"WITH {_NARROWED} SELECT * FROM predictions"
 PREDICT_ITEM_UNRESTRICTED = f"WITH {TRAIN}, {item_based_steps('pearson')} SELECT * FROM predictions"
 EXPLAIN_ITEM_PREDICTIONS = f"WITH {TRAIN}, {item_based_steps('pearson')} SELECT * FROM best"
 ITEM_PAIR_WEIGHTS = f"WITH {TRAIN}, {item_based_steps('pearson')} SELECT * FROM weights"

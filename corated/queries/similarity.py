@@ -40,9 +40,14 @@ def minhash_signatures(spark: SparkSession, data_dir: str, output: str | None =
     return saved(jaccard.minhash_signatures(history(spark, data_dir), with_sizes=True), output)
 
 
+def minhash_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's bucket in every band: the index in which another system looks up an item's candidates."""
+    return jaccard.lsh_bands(jaccard.minhash_signatures(history(spark, data_dir)))
+
+
 def band_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how crowded each band's buckets are, and how many candidate pairs they imply."""
-    return jaccard.bucket_load(jaccard.lsh_bands(jaccard.minhash_signatures(history(spark, data_dir))))
+    return jaccard.bucket_load(minhash_bands(spark, data_dir))
 
 
 def jaccard_exact_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -138,6 +143,11 @@ def vector_cosine_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.vector_cosine_join(_content(spark, data_dir))
 
 
+def score_listed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cosine of the content vectors of each listed pair, which also covers items that nobody has rated."""
+    return cosine.cosine_scores(read_table(spark, data_dir, "listed_pairs"), _content(spark, data_dir))
+
+
 def cold_item_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each item that nobody rated to the rated item with the most similar content."""
     return vector_search.cold_item_lookalikes(_content(spark, data_dir), history(spark, data_dir))

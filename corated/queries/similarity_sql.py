@@ -24,6 +24,8 @@ _SIZES = "sizes AS (SELECT item_id, count(*) AS n_users FROM cells GROUP BY ALL)
 
 MINHASH_SIGNATURES = f"WITH {CELLS}, {MINHASHES}, {_SIZES} SELECT * FROM sizes JOIN signatures USING (item_id)"
 
+MINHASH_BANDS = f"WITH {CELLS}, {MINHASHES} SELECT item_id, band::INTEGER AS band, bucket FROM bands"
+
 BAND_BUCKET_LOAD = f"""
 WITH {CELLS}, {MINHASHES}
 SELECT band::INTEGER AS band, count(*) AS n_buckets, count(*) FILTER (n > 1) AS n_shared_buckets,
@@ -130,6 +132,13 @@ usable AS MATERIALIZED (
       AND len([x FOR x IN features IF x != 0]) > 0
 )"""
 
+SCORE_LISTED_VECTORS = f"""
+WITH {USABLE_VECTORS}
+SELECT item_a, item_b, round(list_cosine_similarity(x.features, y.features), 9) AS similarity
+FROM ({LOAD_LISTED_PAIRS}) LEFT JOIN usable x ON x.item_id = item_a LEFT JOIN usable y ON y.item_id = item_b
+WHERE item_a < item_b
+"""
+
 _SIGN_BITS = f"""{USABLE_VECTORS},
 planes AS (
     SELECT d, list(2 * (('0x' || md5('1:' || k)[:15])::BIGINT >> d & 1) - 1 ORDER BY k)::DOUBLE[] AS normal

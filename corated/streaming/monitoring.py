@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate, assign
@@ -24,7 +26,7 @@ UTC_DAY = f"date_from_unix_date(int(floor(cast(unix_micros(changed_at) AS decima
 def predict_arrivals(train: Training, changes: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
     """Append an item-based prediction for each arriving rating, once per ``change_id``. ``train`` stays fixed."""
     matrix = RatingMatrix.of(train)
-    matrix.store_for_item_queries()
+    matrix = replace(matrix, by_item=matrix.by_item.with_stored_arrays())
     schema = "change_id long, user_id long, item_id long, prediction double"
     table = KeyedTable(changes.sparkSession, f"{folder}/predictions", schema)
 
