@@ -19,8 +19,10 @@ def aggregate(rows: DataFrame, by: Sequence[str] = (), /, **aggregates: str) ->
 
 def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """``withColumns`` with the columns given as ``name="sql"``."""
-    columns = {name: f"`{name}`" for name in rows.columns} | expressions
-    return rows.selectExpr(*(f"{sql} AS `{name}`" for name, sql in columns.items()))
+    assigned = {name: f"{sql} AS `{name}`" for name, sql in expressions.items()}
+    if assigned.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *assigned.values())
+    return rows.selectExpr(*({name: f"`{name}`" for name in rows.columns} | assigned).values())
 
 
 def strict_casts(rows: DataFrame, /, **columns: tuple[str, str]) -> DataFrame:

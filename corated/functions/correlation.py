@@ -31,7 +31,7 @@ def about_shared_means() -> dict[str, str]:
 
 def about_means(mean_a: str, mean_b: str) -> dict[str, str]:
     """Sums of products with each row centred on a given mean, such as its overall one (Sarwar et al. 2001)."""
-    shift = {x: _difference(f"try_divide(sum_{x}, n_shared)", mean) for x, mean in zip("ab", (mean_a, mean_b))}
+    shift = {x: difference(f"try_divide(sum_{x}, n_shared)", mean) for x, mean in zip("ab", (mean_a, mean_b))}
     return {
         f"centred_{x}{y}": f"{_about_shared_means(x, y)} + n_shared * {shift[x]} * {shift[y]}" for x, y in _PRODUCTS
     }
@@ -48,10 +48,11 @@ def weight_of(kind: Weight) -> str:
     return round_to(f"zeroifnull({WEIGHT_FORMULAS[kind]})")
 
 
-def _about_shared_means(x: str, y: str) -> str:
-    spread = _difference(f"n_shared * sum_{x}{y}", f"sum_{x} * sum_{y}")
-    return f"try_divide({f'greatest({spread}, 0d)' if x == y else spread}, n_shared)"
+def difference(left: str, right: str) -> str:
+    """``left - right``, or exactly 0 if that is no more than residue."""
+    return f"if(abs({left} - {right}) > abs({left}) * {RESIDUE}d, {left} - {right}, 0d)"
 
 
-def _difference(left: str, right: str) -> str:
-    return f"if(abs({left} - {right}) > abs({left}) * {RESIDUE}d, {left} - {right}, 0d)"
+def _about_shared_means(x: str, y: str) -> str:
+    spread = difference(f"n_shared * sum_{x}{y}", f"sum_{x} * sum_{y}")
+    return f"try_divide({f'greatest({spread}, 0d)' if x == y else spread}, n_shared)"

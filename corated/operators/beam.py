@@ -63,12 +63,10 @@ def hyperplane_signatures(vectors: DataFrame, planes: Hyperplanes = Hyperplanes(
     if not is_dense(vectors):
         signed = assign(vectors, signs=planes.sign_bits("dim"))
         return aggregate(signed, ["id"], signature=planes.signature("signs", "value"))
-    sample = vectors.select(F.size("features")).first()
-    normals = planes.normals(sample[0] if sample else 1)
 
     @F.arrow_udf("long")
     def signature(features: pa.Array) -> pa.Array:
-        return sign_signatures(features, normals)
+        return sign_signatures(features, planes.normals(len(features[0])))
 
     return vectors.select("id", signature("features").alias("signature"))
 

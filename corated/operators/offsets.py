@@ -24,13 +24,13 @@ def predict_from_offsets(train: Training, queries: DataFrame, iterations: int =
     offsets = {side: matrix.by(side).rows.selectExpr(f"id AS {side}_id", f"0d AS {side}_offset") for side in SIDES}
 
     def refit(side: Side, other: Side) -> DataFrame:
-        residuals = lookup(matrix.ratings, offsets[other], f"{other}_id")
+        residuals = lookup(matrix.ratings, offsets[other], f"{other}_id", at_most=matrix.by(other).n_rows)
         offset = f"sum(rating - {overall} - {other}_offset) / ({1 + penalty}d * count(*))"
-        return materialize(aggregate(residuals, [f"{side}_id"], **{f"{side}_offset": offset}), "offsets")
+        return aggregate(residuals, [f"{side}_id"], **{f"{side}_offset": offset})
 
     for _ in range(iterations):
         offsets["item"] = refit("item", "user")
-        offsets["user"] = refit("user", "item")
+        offsets["user"] = materialize(refit("user", "item"), "offsets")
     answered = distinct_keys(queries)
     for side in SIDES:
         answered = lookup(answered, offsets[side], f"{side}_id", "left")

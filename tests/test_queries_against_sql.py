@@ -13,6 +13,7 @@ SIZE_DEPENDENT = [
     "beam_cosine_pairs",
     "cosine_exact_pairs",
     "dense_rating_core",
+    "explain_item_predictions",
     "item_based_prediction_job",
     "item_pair_weights",
     "jaccard_similar_items_job",
@@ -23,6 +24,7 @@ SIZE_DEPENDENT = [
     "recommend_from_similar_users",
     "score_listed_pairs",
     "similar_item_groups",
+    "stream_rating_predictions",
     "top_similar_items",
     "user_neighbour_support",
     "user_pair_weights",
