@@ -49,8 +49,7 @@ class Hyperplanes:
 
     def permuted(self, signature: str, bit_order: str) -> str:
         """The number that a signature's bits spell when read in ``bit_order``, first bit highest."""
-        steps = range(self.bits)
-        return _bitwise_or([f"(({signature} >> {bit_order}[{step}] & 1) << {self.bits - 1 - step})" for step in steps])
+        return f"aggregate({bit_order}, 0L, (so_far, bit) -> 2 * so_far + getbit({signature}, bit))"
 
 
 def _md5(*parts: int) -> str:

@@ -5,6 +5,9 @@ from __future__ import annotations
 # Weights and scores are compared at this precision, so that summation order cannot decide a tie.
 SCORE_DECIMALS = 9
 
+# This share of the last decimal tips a tie away from zero, also where rounding residue has left it just short.
+TIE_NUDGE = 1e-4
+
 
 def is_finite(value: str) -> str:
     """False for both infinities and for NaN, which Spark orders above them."""
@@ -12,13 +15,12 @@ def is_finite(value: str) -> str:
 
 
 def round_to(value: str, decimals: int = SCORE_DECIMALS) -> str:
-    """Round to nearest, without the conversion to decimal text that makes Spark's ``round`` slow.
+    """Round half away from zero, without the decimal conversion that makes Spark's ``round`` slow.
 
-    ``rint`` sends a tie to the even side, so the scale is one unit in the last place too large, which tips
-    ties away from zero. Adding 0 turns a negative zero into a plain one.
+    Adding 0 turns a negative zero into a plain one.
     """
     scale = 10.0**decimals
-    return f"(rint(({value}) * {scale * (1 + 2**-52)!r}d) / {scale!r}d + 0d)"
+    return f"(rint(({value}) * {scale}d + sign({value}) * {TIE_NUDGE}d) / {scale}d + 0d)"
 
 
 def stretch(value: str, least: str, greatest: str, low: float, high: float) -> str:

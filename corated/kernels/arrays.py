@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from corated.functions.numeric import SCORE_DECIMALS
+from corated.functions.numeric import SCORE_DECIMALS, TIE_NUDGE
 
 UNITS = 10**SCORE_DECIMALS
 
@@ -28,4 +28,4 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def in_units(values: np.ndarray) -> np.ndarray:
     """Scores as whole multiples of 1 / ``UNITS``, rounded exactly as the SQL function ``round_to`` does it."""
-    return np.rint(values * (UNITS * (1 + 2**-52))).astype(np.int64)
+    return np.rint(values * UNITS + np.sign(values) * TIE_NUDGE).astype(np.int64)

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 from corated.kernels.arrays import UNITS, in_units
 
+SIMILAR_PAIRS = "a long, b long, similarity double"
+
 # Single-precision products only shortlist pairs; this margin covers their error many times over.
 MARGIN = 1e-3
 

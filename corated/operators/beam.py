@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from corated.functions.columns import aggregate, assign
 from corated.functions.hyperplanes import Hyperplanes
 from corated.functions.measures import COSINE
-from corated.kernels.dense import sign_signatures, window_pairs
+from corated.kernels.dense import SIMILAR_PAIRS, sign_signatures, window_pairs
 from corated.operators.copies import CopyGroups, Links
 from corated.operators.exact_join import scored_links
 from corated.operators.pairs import canonical_pairs
 from corated.operators.vectors import is_dense
 from corated.plans import limits
 from corated.plans.ranking import number_rows
-from corated.plans.skew import lookup, task_count
-from corated.plans.storage import materialize
+from corated.plans.skew import lookup, spread
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ def hyperplane_signatures(vectors: DataFrame, planes: Hyperplanes = Hyperplanes(
 
 def beam_ranks(signatures: DataFrame, search: BeamSearch) -> DataFrame:
     """Each vector's ``rank`` in each ``ordering``, by permuted signature and then by id."""
-    planes, signatures = search.planes, materialize(signatures, "signatures")
+    planes, signatures = search.planes, spread(signatures, "id")
     orders = signatures.selectExpr("*", f"posexplode({planes.bit_orders(search.orderings)}) AS (ordering, bits)")
     keyed = orders.selectExpr("ordering", f"{planes.permuted('signature', 'bits')} AS key", "id")
     return number_rows(keyed, ["ordering"], ["key", "id"], "rank").drop("key")
@@ -102,11 +101,7 @@ def dense_beam_pairs(vectors: DataFrame, threshold: float, search: BeamSearch =
     def compare(block: pa.Table) -> pa.Table:
         return window_pairs(block, window, threshold)
 
-    found = (
-        blocks.repartition(task_count(vectors.sparkSession), "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInArrow(compare, "a long, b long, similarity double")
-    )
+    found = spread(blocks, "ordering", "block").groupBy("ordering", "block").applyInArrow(compare, SIMILAR_PAIRS)
     return aggregate(found, ["a", "b"], similarity="max(similarity)", n_orderings="int(count(*))")
 
 

@@ -77,6 +77,8 @@ def _with_remaining_mass(groups: CopyGroups) -> DataFrame:
     matrix, backwards = groups.matrix, ["place DESC", "member DESC"]
     own_mass = "value * value" if matrix.has_values else "1"
     frequencies = aggregate(matrix.cells, ["member"], frequency="count(*)")
+    if matrix.longest > limits.SORTED_ROWS:
+        frequencies = materialize(frequencies, "frequencies")
     cells = lookup(matrix.cells, frequencies, "member", at_most=matrix.n_cells)
     cells = assign(lookup(cells, groups.leaders.selectExpr("id", "n", "mass"), "id"), place=PLACE)
     if matrix.longest <= limits.SORTED_ROWS:

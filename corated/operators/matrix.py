@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,13 +65,16 @@ class SparseMatrix:
             pairs = lookup(pairs, rows, end, how)
         return pairs
 
-    def cells_of(self, requests: DataFrame, on: str) -> DataFrame:
-        """Repeat each request for every cell of the row it names. A long row is shared among many tasks."""
-        if not self.has_long_rows:
-            return lookup(requests, self.cells.withColumnRenamed("id", on), on)
+    def cells_of(self, requests: DataFrame, on: str, at_most: float = math.inf) -> DataFrame:
+        """Repeat each request for every cell of the row it names. A long row is shared among many tasks.
+
+        A small ``at_most``, which bounds the number of requests, sends them to the cells where those lie.
+        """
+        if at_most <= limits.BROADCAST_ROWS or not self.has_long_rows:
+            return lookup(self.cells.withColumnRenamed("id", on), requests, on, at_most=at_most)
         requests = assign(self.join_long_rows(requests, on, "left"), slice=each_bucket("coalesce(slices, 1)"))
         cells = self.with_slices(self.cells).withColumnRenamed("id", on)
-        return lookup(requests.drop("slices"), cells, [on, "slice"]).drop("slice")
+        return lookup(cells, requests.drop("slices"), [on, "slice"]).drop("slice")
 
     def with_slices(self, cells: DataFrame) -> DataFrame:
         """Add ``slice`` to cells of this matrix. It cuts each long row into pieces that fit an array."""

@@ -49,10 +49,9 @@ def pair_overlaps(matrix: SparseMatrix, pairs: DataFrame) -> DataFrame:
         lookups=f"sum(if({packable}, least(n_a, n_b), 0))",
         packable=f"count_if({packable})",
         unpackable=f"count_if(NOT {packable})",
-        both_long=f"count_if(least(n_a, n_b) > {limits.ARRAY_CELLS})",
     )
     if work["lookups"] <= JOINED_LOOKUPS + JOINED_LOOKUPS_PER_CELL * matrix.n_cells:
-        return _joined_overlaps(matrix, pairs, work["both_long"] > 0, work["packable"] + work["unpackable"])
+        return _joined_overlaps(matrix, pairs, work["packable"] + work["unpackable"])
 
     blocks = block_count(matrix.spark, work["lookups"] + CELLS_PER_PAIR * work["packable"])
     placed = _place_pairs(matrix, pairs.where(packable), blocks)
@@ -60,7 +59,7 @@ def pair_overlaps(matrix: SparseMatrix, pairs: DataFrame) -> DataFrame:
     overlaps = _in_blocks(matrix, placed, needed, blocks, listed_overlaps)
     if not work["unpackable"]:
         return overlaps
-    others = _joined_overlaps(matrix, pairs.where(f"NOT {packable}"), work["both_long"] > 0, work["unpackable"])
+    others = _joined_overlaps(matrix, pairs.where(f"NOT {packable}"), work["unpackable"])
     return overlaps.unionByName(others)
 
 
@@ -99,7 +98,7 @@ def group_overlaps(
     long_left = left.where(f"n_a > {limits.ARRAY_CELLS}").join(right, tile)
     long_right = left.where(f"n_a <= {limits.ARRAY_CELLS}").join(right.where(f"n_b > {limits.ARRAY_CELLS}"), tile)
     long_pairs, n_pairs = materialize_counting(long_left.unionByName(long_right), "long-pairs")
-    others = _joined_overlaps(matrix, long_pairs, True, n_pairs).where(f"n_shared >= {min_shared}")
+    others = _joined_overlaps(matrix, long_pairs, n_pairs).where(f"n_shared >= {min_shared}")
     return overlaps.unionByName(others.selectExpr(*overlaps.columns))
 
 
@@ -122,14 +121,13 @@ def _in_blocks(
     return apply_to_blocks(work, rows, blocks, kernel, ", ".join([*columns, *added_columns, *sums])).drop("block")
 
 
-def _joined_overlaps(matrix: SparseMatrix, pairs: DataFrame, both_long: bool, n_pairs: int) -> DataFrame:
+def _joined_overlaps(matrix: SparseMatrix, pairs: DataFrame, n_pairs: int) -> DataFrame:
     pairs, columns = assign(pairs, **_BY_LENGTH), pairs.columns
     wanted = pairs.selectExpr(*_BY_LENGTH).distinct()
-    if both_long:
-        probes = matrix.cells_of(wanted, "shorter")
-    else:
-        probes = lookup(matrix.cells.withColumnRenamed("id", "shorter"), wanted, "shorter", at_most=n_pairs)
-    shared = lookup(probes, matrix.cells.withColumnsRenamed({"id": "longer", "value": "other"}), ["longer", "member"])
+    others = matrix.cells.withColumnsRenamed({"id": "longer", "value": "other"})
+    if n_pairs <= limits.BROADCAST_ROWS:
+        others = lookup(others, pairs, "longer", "left_semi", at_most=n_pairs)
+    shared = lookup(matrix.cells_of(wanted, "shorter", at_most=n_pairs), others, ["longer", "member"])
     sums, results = {"n_shared": "count(*)"}, {"n_shared": "n_shared"}
     if matrix.has_values:
         sums |= {"x": "sum(value)", "y": "sum(other)", "xy": "sum(value * other)"}

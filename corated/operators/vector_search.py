@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from corated.functions.columns import aggregate
 from corated.functions.measures import DEFAULT_THRESHOLD
-from corated.kernels.dense import DirectionHash, tile_matches, tile_pairs
+from corated.kernels.dense import SIMILAR_PAIRS, DirectionHash, tile_matches, tile_pairs
 from corated.operators.pairs import name_ends
 from corated.operators.ratings import HAS_IDS
 from corated.plans import limits
-from corated.plans.skew import lookup, task_count, tile_sides, tile_within
+from corated.plans.skew import lookup, spread, tile_sides, tile_within
 from corated.plans.storage import materialize, materialize_observing
 
 DEFAULT_RECALL = 0.9
@@ -35,8 +35,7 @@ def vector_cosine_join(
 
     A pair at the threshold is found with probability ``recall``, a closer one more often, equal vectors always.
     """
-    vectors, shape = materialize_observing(vectors, "vectors", n="count(*)", dimensions="max(size(features))")
-    buckets = _buckets(vectors, shape["n"], shape["dimensions"], threshold, recall, seed)
+    vectors, buckets = _hash_vectors(vectors, "count(*)", threshold, recall, seed)
     found = _compare_tiles(tile_within(buckets, BUCKET), vectors, tile_pairs, threshold)
     return name_ends(aggregate(found, ["a", "b"], similarity="max(similarity)"))
 
@@ -45,10 +44,8 @@ def best_matches(
     vectors: DataFrame, threshold: float = DEFAULT_THRESHOLD, recall: float = DEFAULT_RECALL, seed: int = 1
 ) -> DataFrame:
     """For each vector ``a`` with ``is_left``, the most similar other vector ``b`` found at the threshold or above."""
-    vectors, shape = materialize_observing(
-        vectors, "vectors", n="least(count_if(is_left), count_if(NOT is_left))", dimensions="max(size(features))"
-    )
-    buckets = _buckets(vectors, shape["n"], shape["dimensions"], threshold, recall, seed)
+    smaller_side = "least(count_if(is_left), count_if(NOT is_left))"
+    vectors, buckets = _hash_vectors(vectors, smaller_side, threshold, recall, seed)
     found = _compare_tiles(tile_sides(buckets, BUCKET), vectors, tile_matches, threshold)
     best = aggregate(found, ["a"], best="min(struct(-similarity AS negated, b))")
     return best.selectExpr("a", "best.b", "-best.negated AS similarity")
@@ -63,17 +60,21 @@ def cold_item_lookalikes(
     return best_matches(sides, threshold, recall).toDF("item_id", "lookalike_id", "similarity")
 
 
-def _buckets(vectors: DataFrame, n: int, dimensions: int, threshold: float, recall: float, seed: int) -> DataFrame:
+def _hash_vectors(
+    vectors: DataFrame, count: str, threshold: float, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Store the vectors, and their places in enough buckets to spread ``count`` of them over single tiles."""
     if not 0 < recall < 1:
         raise ValueError(f"recall must lie between 0 and 1, not at {recall}")
-    hashing = DirectionHash.plan(n / (TILE_FILL * limits.TILE_ROWS), dimensions, threshold, recall, seed)
+    vectors, shape = materialize_observing(spread(vectors, "id"), "vectors", n=count, length="max(size(features))")
+    hashing = DirectionHash.plan(shape["n"] / (TILE_FILL * limits.TILE_ROWS), shape["length"], threshold, recall, seed)
 
     @F.arrow_udf("array<long>")
     def buckets(features: pa.Array) -> pa.Array:
         return hashing.buckets(features)
 
     hashed = vectors.select("*", F.posexplode(buckets("features")).alias(*BUCKET))
-    return materialize(hashed.drop("features"), "buckets")
+    return vectors, materialize(hashed.drop("features"), "buckets")
 
 
 def _compare_tiles(tiles: DataFrame, vectors: DataFrame, kernel: Callable, threshold: float) -> DataFrame:
@@ -82,5 +83,4 @@ def _compare_tiles(tiles: DataFrame, vectors: DataFrame, kernel: Callable, thres
 
     tile = [*BUCKET, "tile"]
     filled = lookup(tiles.select(*tile, "id", "is_left"), vectors.select("id", "features"), "id")
-    spread = filled.repartition(task_count(vectors.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(compare, "a long, b long, similarity double")
+    return spread(filled, *tile).groupBy(*tile).applyInArrow(compare, SIMILAR_PAIRS)

@@ -38,6 +38,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks ahead of heavy work. Adaptive execution would merge them by their small size."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def bucket_of(columns: Sequence[str], buckets: str | int) -> str:
     """A number below ``buckets`` that depends on the columns' values alone."""
     return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
@@ -65,17 +70,16 @@ def lookup(
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
 
 
-def salted_join(spread: DataFrame, copied: DataFrame, on: Sequence[str], salts: str, by: Sequence[str]) -> DataFrame:
+def salted_join(dealt: DataFrame, copied: DataFrame, on: Sequence[str], salts: str, by: Sequence[str]) -> DataFrame:
     """Inner many-to-many join in which each key is shared among ``salts`` tasks.
 
-    ``salts`` must give the same number for a key on both sides. The rows of ``spread`` are dealt out by a hash
-    of ``by``, and those of ``copied`` go to each of the key's tasks.
+    ``salts`` must give the same number for a key on both sides. The rows of ``dealt`` are dealt out by a hash of
+    ``by``, and those of ``copied`` go to each of the key's tasks.
     """
-    tasks = task_count(spread.sparkSession)
-    salts, keys = f"least({salts}, {tasks})", [*on, "salt"]
-    spread = spread.selectExpr("*", f"{bucket_of(by, salts)} AS salt").repartition(tasks, *keys)
-    copied = copied.selectExpr("*", f"{each_bucket(salts)} AS salt").repartition(tasks, *keys)
-    return spread.join(copied.hint("merge"), keys).drop("salt")
+    salts, keys = f"least({salts}, {task_count(dealt.sparkSession)})", [*on, "salt"]
+    dealt = spread(dealt.selectExpr("*", f"{bucket_of(by, salts)} AS salt"), *keys)
+    copied = spread(copied.selectExpr("*", f"{each_bucket(salts)} AS salt"), *keys)
+    return dealt.join(copied.hint("merge"), keys).drop("salt")
 
 
 def split_groups(rows: DataFrame, key: str, by: str, size: int, weight: str = "1") -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 PARQUET_MAGIC = b"PAR1"
 
+# What a result folder can hold: part files, partition folders, and markers and notes.
+RESULT_ENTRY = re.compile(r"\.?(part-.*|name=.*|_.*)")
+
 
 def resolve(spark: SparkSession, path: str):
     """Return Hadoop's file system and path objects for ``path``."""
@@ -32,6 +36,16 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString().replace(":///", ":/")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier result, since writing replaces all of it."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    for status in file_system.listStatus(location):
+        if not RESULT_ENTRY.fullmatch(name := status.getPath().getName()):
+            raise FileExistsError(f"{path} holds {name}, which is no part of an earlier result")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a few lines, such as a report or a marker, as a single file."""
     file_system, location = resolve(spark, path)

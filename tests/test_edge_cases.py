@@ -1,6 +1,7 @@
 """Single rules of the operators, each on the few rows that show it."""
 
 import math
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,8 @@ from corated.functions.numeric import round_to
 from corated.operators import copies, jaccard
 from corated.operators.components import connected_components
 from corated.operators.dense_core import dense_core
+from corated.operators.item_based import explain_item_based
+from corated.plans import limits
 from tests.made_tables import LONG_MAX, LONG_MIN
 from tests.support import KEYS, PAIRS, RATINGS, by_key, cluster_routes, rows_of
 
@@ -74,6 +77,17 @@ def test_ratings_that_do_not_vary_have_no_weight_even_if_their_sums_are_inexact(
     assert rows_of(corated.item_weights(transposed, pair.toDF("item_id", "neighbour_id"))) == [(1, 2, 7, 0.0, 0.0)]
 
 
+def test_a_very_heavy_user_gets_the_same_neighbours_from_far_fewer_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    keys = {(0, item) for item in range(0, 300, 2)} | {(rng.randint(1, 200), rng.randrange(300)) for _ in range(600)}
+    train = corated.RatingMatrix.of(spark.createDataFrame([(*key, rng.randint(2, 8) / 2) for key in keys], RATINGS))
+    queries = spark.createDataFrame([(user, item) for user in (0, 1) for item in range(310)], KEYS)
+    expected = rows_of(explain_item_based(train, queries))
+    monkeypatch.setattr(limits, "TILE_ROWS", 100)
+    assert rows_of(explain_item_based(train, queries)) == expected
+    assert corated.item_neighbours(train, queries, k=3).count() < corated.item_neighbours(train, queries).count() / 5
+
+
 def test_top_neighbours_rank_by_signed_weight_and_then_by_id(spark):
     rows = [(1, 1, neighbour, 0.5) for neighbour in (10, 9, 8, 100)] + [(2, 1, n, n - 3.0) for n in range(5)]
     best = corated.top_k_neighbours(spark.createDataFrame(rows, f"{KEYS}, neighbour_id long, weight double"))

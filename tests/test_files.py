@@ -64,6 +64,15 @@ def test_pair_files_are_sorted_unrounded_and_replaced(spark, tmp_path, single_fi
     assert (len(list(output.glob("part-*"))) == 1) == single_file
 
 
+def test_only_an_earlier_result_is_replaced(spark, tmp_path):
+    pairs = spark.createDataFrame([(1, 2, 0.5)], f"{PAIRS}, similarity double")
+    precious = write_lines(tmp_path / "ratings.csv", [HEADER])
+    for output in (precious, str(tmp_path)):
+        with pytest.raises(FileExistsError, match="ratings.csv"):
+            corated.write_similar_pairs(pairs, output)
+    assert (tmp_path / "ratings.csv").read_text() == f"{HEADER}\n"
+
+
 def test_prediction_files_can_put_the_smaller_id_first(spark, tmp_path):
     predictions = spark.createDataFrame([(60, 40, 3.5), (50, 70, None)], f"{KEYS}, prediction double")
     corated.write_predictions(predictions, str(tmp_path / "plain"))
