@@ -106,7 +106,8 @@ class SimilarPairStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD):
-        self.ratings, self.pairs = RatingStore(spark, f"{folder}/ratings"), pair_table(spark, f"{folder}/pairs")
+        self.ratings = RatingStore(spark, f"{folder}/ratings")
+        self.pairs = pair_table(spark, f"{folder}/pairs")
         self.threshold = threshold
 
     def initialize(self, history: DataFrame) -> None:

@@ -57,7 +57,8 @@ class UnitVectors:
 def window_pairs(block: pa.Table, window: int, threshold: float) -> pa.Table:
     """The similar pairs of each ``is_own`` row with the ``window - 1`` rows that follow it by ``rank``."""
     block = block.sort_by("rank")
-    vectors, rows = UnitVectors(block), np.arange(len(block))
+    vectors = UnitVectors(block)
+    rows = np.arange(len(block))
     own = rows[block["is_own"].to_numpy()]
     found = [(rows[:0], rows[:0])]
     for start in range(0, len(own), window):
@@ -69,7 +70,8 @@ def window_pairs(block: pa.Table, window: int, threshold: float) -> pa.Table:
 
 def tile_pairs(tile: pa.Table, threshold: float) -> pa.Table:
     """The similar pairs between a tile's two sides, or among all its rows if ``is_left`` is null."""
-    vectors, rows = UnitVectors(tile), np.arange(len(tile))
+    vectors = UnitVectors(tile)
+    rows = np.arange(len(tile))
     if tile["is_left"].null_count:
         a, b = vectors.shortlist(rows, rows, threshold)
         return vectors.verified_pairs(a[a < b], b[a < b], threshold)
@@ -80,8 +82,10 @@ def tile_pairs(tile: pa.Table, threshold: float) -> pa.Table:
 def tile_matches(tile: pa.Table, threshold: float) -> pa.Table:
     """For each left row ``a`` of a tile, its most similar right row ``b`` if that reaches the threshold."""
     tile = tile.sort_by("id")
-    vectors, is_left = UnitVectors(tile), tile["is_left"].to_numpy()
-    a, b = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    vectors = UnitVectors(tile)
+    is_left = tile["is_left"].to_numpy()
+    a = np.flatnonzero(is_left)
+    b = np.flatnonzero(~is_left)
     a, b = (a, b[np.argmax(vectors.exact[a] @ vectors.exact[b].T, axis=1)]) if len(b) else (b, b)
     similarity = vectors.cosines(a, b)
     kept = similarity >= threshold

@@ -12,7 +12,8 @@ def smallest_connected(edges: pa.Table) -> pa.Table:
     """Give each ``node`` of the edges ``a``, ``b`` the smallest node that it is connected to, as ``label``."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     nodes, numbers = np.unique(ends, return_inverse=True)
-    (a, b), label = numbers.reshape(2, -1), np.arange(len(nodes))
+    (a, b) = numbers.reshape(2, -1)
+    label = np.arange(len(nodes))
     while len(a):
         np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(label, further := label[label]):
@@ -26,8 +27,10 @@ def peel(cells: pa.Table, min_cells: int) -> pa.Table:
     """The (``side``, ``id``) whose count, ``n_user`` or ``n_item``, falls below ``min_cells`` as the weak leave."""
     counts, partners = {}, defaultdict(list)
     for cell in cells.to_pylist():
-        user, item = ("user", cell["user_id"]), ("item", cell["item_id"])
-        counts[user], counts[item] = cell["n_user"], cell["n_item"]
+        user = ("user", cell["user_id"])
+        item = ("item", cell["item_id"])
+        counts[user] = cell["n_user"]
+        counts[item] = cell["n_item"]
         partners[user].append(item)
         partners[item].append(user)
     removed = [node for node, n in counts.items() if n < min_cells]

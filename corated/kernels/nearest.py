@@ -23,7 +23,8 @@ def nearest_in_block(own: pa.Table, histories: pa.Table, k: int) -> pa.Table:
     starts = np.cumsum(lengths) - lengths
     item, item_ids = pd.factorize(ids, sort=True)
     width = len(item_ids)
-    size_of, heavy_of = np.zeros(width), np.zeros(width, np.int64)
+    size_of = np.zeros(width)
+    heavy_of = np.zeros(width, np.int64)
     size_of[item], heavy_of[item] = sizes, heavy
 
     own_cells = np.flatnonzero(np.isin(item_ids, own["id"].to_numpy())[item])

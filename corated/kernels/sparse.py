@@ -29,7 +29,8 @@ class PackedRows:
         if self.values is not None:
             sums |= {name: np.zeros(len(a)) for name in VALUE_SUMS}
         a_is_shorter = self.lengths[a] <= self.lengths[b]
-        shorter, longer = np.where(a_is_shorter, a, b), np.where(a_is_shorter, b, a)
+        shorter = np.where(a_is_shorter, a, b)
+        longer = np.where(a_is_shorter, b, a)
         order = np.argsort(longer)
         for step in steps(self.lengths[shorter[order]]):
             pairs = order[step]
@@ -65,11 +66,14 @@ def tile_overlaps(sides: pa.Table, packed: pa.Table, tile: list[str], min_shared
 
     Returns the right rows with ``a``, the id of a left row that they overlap enough, and the overlap sums.
     """
-    rows, frame = PackedRows(packed), sides.select([*tile, "id", "is_left"]).to_pandas()
-    tiles, row_of = frame.groupby(tile).ngroup().to_numpy(), rows.ids.get_indexer(frame["id"])
+    rows = PackedRows(packed)
+    frame = sides.select([*tile, "id", "is_left"]).to_pandas()
+    tiles = frame.groupby(tile).ngroup().to_numpy()
+    row_of = rows.ids.get_indexer(frame["id"])
     by_tile = np.argsort(tiles)
     is_left = frame["is_left"].to_numpy()[by_tile]
-    left, right = by_tile[is_left], by_tile[~is_left]
+    left = by_tile[is_left]
+    right = by_tile[~is_left]
     first, last = (np.searchsorted(tiles[right], tiles[left], side) for side in ("left", "right"))
     at_left, at_right = ranges(first, last - first)
     a, b = left[at_left], right[at_right]

@@ -72,7 +72,8 @@ def hyperplane_signatures(vectors: DataFrame, planes: Hyperplanes = Hyperplanes(
 
 def beam_ranks(signatures: DataFrame, search: BeamSearch) -> DataFrame:
     """Each vector's ``rank`` in each ``ordering``, by permuted signature and then by id."""
-    planes, signatures = search.planes, spread(signatures, "id")
+    planes = search.planes
+    signatures = spread(signatures, "id")
     orders = signatures.selectExpr("*", f"posexplode({planes.bit_orders(search.orderings)}) AS (ordering, bits)")
     keyed = orders.selectExpr("ordering", f"{planes.permuted('signature', 'bits')} AS key", "id")
     return number_rows(keyed, ["ordering"], ["key", "id"], "rank").drop("key")
@@ -128,7 +129,8 @@ def sparse_beam_links(groups: CopyGroups, threshold: float, search: BeamSearch =
 
 def _window_join(ranked: DataFrame, search: BeamSearch, *keys: str) -> DataFrame:
     """Join rows to those in the next ``neighbours - 1`` ranks, which lie in the same block or the next."""
-    shared, window = ["ordering", *keys], search.neighbours
+    shared = ["ordering", *keys]
+    window = search.neighbours
 
     def side(end: str, block: str) -> DataFrame:
         own = [f"{column} AS {column}_{end}" for column in ranked.columns if column not in (*shared, "id")]

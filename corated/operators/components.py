@@ -49,7 +49,7 @@ def similar_item_groups(interactions: DataFrame, threshold: float = DEFAULT_THRE
     labelled = _relabel(assign(degrees, component="a"), "component", connected_components(links.table))
     labelled = materialize(labelled.withColumnRenamed("a", "leader"), "components")
     components = aggregate(labelled, ["component"], group_id="min(leader)", group_size="sum(copies)")
-    items = lookup(links.groups.members, lookup(labelled.drop("copies"), components, "component"), "leader")
+    items = lookup(links.groups.rows, lookup(labelled.drop("copies"), components, "component"), "leader")
     return items.selectExpr("id AS item_id", "group_id", "group_size", "n_links")
 
 

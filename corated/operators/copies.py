@@ -15,6 +15,9 @@ from corated.plans.storage import materialize, materialize_observing
 
 FINGERPRINT = ("n", "hash_0", "hash_1")
 
+# A sketch has 128 bits, and each member flips one. Two rows differ in at least as many members as sketch bits.
+SKETCH = {f"sketch_{word}": f"bit_xor(if(getbit(hash(member), 6) = {word}, 1L << hash(member), 0))" for word in (0, 1)}
+
 # When links are expanded to pairs, one task takes this many of a group's copies.
 COPIES_PER_TASK = 200
 
@@ -23,13 +26,13 @@ COPIES_PER_TASK = 200
 class CopyGroups:
     """The groups of equal rows of a matrix.
 
-    ``members`` has each row's ``id``, ``n`` and ``mass``, the smallest id of its group, which is the ``leader``,
-    and the group's number of ``copies``. Rows are recognised by their size and a 128-bit hash. That is an
-    exclusive-or over their cells, so it is aggregated before the shuffle and works for rows of any length.
+    ``rows`` has each row's ``id``, ``n``, ``mass`` and sketch, the smallest id of its group, which is the
+    ``leader``, and the group's number of ``copies``. Rows are recognised by their size and a 128-bit hash. That is
+    an exclusive-or over their cells, so it is aggregated before the shuffle and works for rows of any length.
     """
 
     matrix: SparseMatrix
-    members: DataFrame
+    rows: DataFrame
     n_groups: int
     most_copies: int
 
@@ -38,39 +41,40 @@ class CopyGroups:
         """Group the rows of at least ``min_size`` cells. ``cells`` and ``aggregates`` go to ``SparseMatrix.of``."""
         content = ", ".join(column for column in cells.columns if column != "id")
         hashes = {f"hash_{half}": f"bit_xor(xxhash64({2 * seed + half}, {content}))" for half in (0, 1)}
-        matrix = SparseMatrix.of(cells, **hashes, **aggregates)
-        rows = matrix.rows.where(f"n >= {min_size}")
-        groups = aggregate(rows, FINGERPRINT, leader="min(id)", copies="count(*)")
-        members, sizes = materialize_observing(
-            lookup(rows, groups, FINGERPRINT, at_most=matrix.n_rows).selectExpr("id", "n", "mass", "leader", "copies"),
-            "members",
+        matrix = SparseMatrix.of(cells, **hashes, **SKETCH, **aggregates)
+        eligible = matrix.rows.where(f"n >= {min_size}")
+        groups = aggregate(eligible, FINGERPRINT, leader="min(id)", copies="count(*)")
+        grouped = lookup(eligible, groups, FINGERPRINT, at_most=matrix.n_rows)
+        rows, sizes = materialize_observing(
+            grouped.selectExpr("id", "n", "mass", *SKETCH, "leader", "copies"),
+            "groups",
             n_groups="count_if(id = leader)",
             most_copies="max(copies)",
         )
-        return cls(matrix, members, **sizes)
+        return cls(matrix, rows, **sizes)
 
     @property
     def leaders(self) -> DataFrame:
-        return self.members.where("id = leader")
+        return self.rows.where("id = leader")
 
-    def first_members(self, k: int) -> DataFrame:
-        """Like ``members``, but only the ``k`` smallest ids of a group, which win any tie with the others."""
-        return self.members if self.most_copies <= k else top_k(self.members, ["leader"], ["id"], k)
+    def first_copies(self, k: int) -> DataFrame:
+        """Like ``rows``, but only the ``k`` smallest ids of a group, which win any tie with the others."""
+        return self.rows if self.most_copies <= k else top_k(self.rows, ["leader"], ["id"], k)
 
-    def with_copies(self, rows: DataFrame, end: str) -> DataFrame:
+    def with_copies(self, links: DataFrame, end: str) -> DataFrame:
         """Add ``copies_<end>`` for the leaders in column ``end``."""
-        return lookup(rows, self.members.selectExpr(f"id AS {end}", f"copies AS copies_{end}"), end)
+        return lookup(links, self.rows.selectExpr(f"id AS {end}", f"copies AS copies_{end}"), end)
 
-    def expand(self, rows: DataFrame, end: str, members: DataFrame | None = None) -> DataFrame:
-        """Replace the leader in column ``end`` by each member of its group, or by those in ``members``."""
-        members = self.members if members is None else members
-        members = members.selectExpr(f"leader AS {end}", "id AS member_id", f"copies AS copies_{end}")
+    def expand(self, links: DataFrame, end: str, rows: DataFrame | None = None) -> DataFrame:
+        """Replace the leader in column ``end`` by each id of its group, or by those in a part of ``rows``."""
+        rows = self.rows if rows is None else rows
+        copies = rows.selectExpr(f"leader AS {end}", "id AS copy_id", f"copies AS copies_{end}")
         if self.most_copies <= COPIES_PER_TASK:
-            expanded = lookup(rows, members, end)
+            expanded = lookup(links, copies, end)
         else:
             salts = f"ceil(copies_{end} / {COPIES_PER_TASK})"
-            expanded = salted_join(members, self.with_copies(rows, end), [end], salts, by=["member_id"])
-        return expanded.selectExpr(*(f"member_id AS {end}" if name == end else name for name in rows.columns))
+            expanded = salted_join(copies, self.with_copies(links, end), [end], salts, by=["copy_id"])
+        return expanded.selectExpr(*(f"copy_id AS {end}" if name == end else name for name in links.columns))
 
 
 @dataclass(frozen=True)
@@ -101,12 +105,11 @@ class Links:
 
     def edges(self, sources: DataFrame | None = None) -> DataFrame:
         """Every similar pair in both directions, or only the edges whose ``a`` is an ``id`` of ``sources``."""
-        starts = None if sources is None else lookup(self.groups.members, sources, "id", "left_semi")
+        starts = None if sources is None else lookup(self.groups.rows, sources, "id", "left_semi")
         return self.groups.expand(self.groups.expand(both_ways(self.table), "a", starts), "b").where("a != b")
 
     def counted(self) -> DataFrame:
         """The links with ``n_pairs``, the number of pairs that each stands for."""
         n_pairs = "if(a = b, copies_a * (copies_a - 1) div 2, copies_a * copies_b) AS n_pairs"
-        return self.groups.with_copies(self.groups.with_copies(self.table, "a"), "b").selectExpr(
-            *self.table.columns, n_pairs
-        )
+        sized = self.groups.with_copies(self.groups.with_copies(self.table, "a"), "b")
+        return sized.selectExpr(*self.table.columns, n_pairs)

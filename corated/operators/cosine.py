@@ -35,7 +35,8 @@ def cosine_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
             scored = lookup(scored, vectors.selectExpr(f"id AS {end}", f"features AS vector_{end}"), end, "left")
         products = (array_dot(f"vector_{x}", f"vector_{y}") for x, y in ("ab", "aa", "bb"))
     else:
-        scored, products = pair_overlaps(SparseMatrix.of(vector_cells(vectors)), scored), ("sum_ab", "mass_a", "mass_b")
+        scored = pair_overlaps(SparseMatrix.of(vector_cells(vectors)), scored)
+        products = ("sum_ab", "mass_a", "mass_b")
     return name_ends(scored).selectExpr(*PAIR, f"{round_to(cosine(*products))} AS similarity")
 
 
@@ -72,7 +73,11 @@ def similar_items_cosine(
     promise ``min_recall``. Beyond that the exact join takes over, which on audiences costs less than the
     additional orderings would. Pass ``min_recall=0`` to keep the settings at any size.
     """
-    links = _searched_links(CopyGroups.of(set_cells(interactions)), threshold, search, min_recall)
+    groups = CopyGroups.of(set_cells(interactions))
+    if search.expected_recall(groups.n_groups, threshold) < min_recall:
+        links = exact_links(groups, COSINE, threshold)
+    else:
+        links = sparse_beam_links(groups, threshold, search)
     return name_ends(links.pairs()).drop("n_shared")
 
 
@@ -82,17 +87,17 @@ def cosine_search_quality(
     search: BeamSearch = BeamSearch(),
     min_recall: float = DEFAULT_MIN_RECALL,
 ) -> DataFrame:
-    """The precision and recall of ``similar_items_cosine`` against the exact join."""
+    """The precision and recall of ``similar_items_cosine`` against the exact join; both 1 where it uses that."""
     groups = CopyGroups.of(set_cells(interactions))
-
-    def stored(find) -> DataFrame:
-        return materialize(find().counted().select("a", "b", "n_pairs"), "links")
-
-    steps = [partial(exact_links, groups, COSINE, threshold)]
-    if search.expected_recall(groups.n_groups, threshold) >= min_recall:
-        steps.append(partial(sparse_beam_links, groups, threshold, search))
-    results = run_together(interactions.sparkSession, *(partial(stored, step) for step in steps))
-    return precision_recall(found=results[-1], truth=results[0], keys=["a", "b"])
+    if search.expected_recall(groups.n_groups, threshold) < min_recall:
+        found = truth = _counted(exact_links(groups, COSINE, threshold))
+    else:
+        found, truth = run_together(
+            interactions.sparkSession,
+            lambda: _counted(sparse_beam_links(groups, threshold, search)),
+            lambda: _counted(exact_links(groups, COSINE, threshold)),
+        )
+    return precision_recall(found, truth, ["a", "b"])
 
 
 def tune_cosine_search(
@@ -110,10 +115,11 @@ def tune_cosine_search(
     the true pairs are looked at. ``comparisons`` is the cost per item. ``is_best`` marks the cheapest setting
     that reaches the target or, if none does, the one that comes closest.
     """
-    spark, groups = interactions.sparkSession, CopyGroups.of(set_cells(interactions))
+    spark = interactions.sparkSession
+    groups = CopyGroups.of(set_cells(interactions))
     truth, signatures = run_together(
         spark,
-        lambda: materialize(exact_links(groups, COSINE, threshold).counted().select("a", "b", "n_pairs"), "links"),
+        lambda: _counted(exact_links(groups, COSINE, threshold)),
         lambda: materialize(leader_signatures(groups, Hyperplanes(max(bits), seed)), "signatures"),
     )
     settings = [(count, window) for count in orderings for window in neighbours]
@@ -141,7 +147,5 @@ def tune_cosine_search(
     return mark_best(grid, ["if(reaches_target, 0, n_true - n_found)", "comparisons", "n_bits", "n_orderings"])
 
 
-def _searched_links(groups: CopyGroups, threshold: float, search: BeamSearch, min_recall: float) -> Links:
-    if search.expected_recall(groups.n_groups, threshold) >= min_recall:
-        return sparse_beam_links(groups, threshold, search)
-    return exact_links(groups, COSINE, threshold)
+def _counted(links: Links) -> DataFrame:
+    return materialize(links.counted().select("a", "b", "n_pairs"), "links")

@@ -36,7 +36,8 @@ def dense_core(cells: DataFrame, min_cells: int = 5) -> DataFrame:
             return _cells_of(_cells_of(cells, counts, "user"), counts, "item").select(*KEY)
         if number % PASSES_PER_SHORTCUT == 0:
             counts = _follow_chains(cells, counts, min_cells)
-        weak, changes = counts.where(f"n < {min_cells}"), counts.where(f"n >= {min_cells}")
+        weak = counts.where(f"n < {min_cells}")
+        changes = counts.where(f"n >= {min_cells}")
         for side, other in OTHER_SIDE.items():
             lost = _cells_of(cells, weak, side, at_most=seen["weak"])
             changes = changes.union(lost.selectExpr(f"'{other}'", f"{other}_id", "-1L"))

@@ -53,17 +53,19 @@ def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
 
 def precision_recall(found: DataFrame, truth: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare two tables of distinct keys, each of which stands for ``n_pairs`` pairs."""
-    found, truth = found.selectExpr(*keys, "n_pairs AS found"), truth.selectExpr(*keys, "n_pairs AS truth")
+    found = found.selectExpr(*keys, "n_pairs AS found")
+    truth = truth.selectExpr(*keys, "n_pairs AS truth")
     both = found.join(truth, list(keys), "full")
     return _ratios(aggregate(both, tp="sum(if(truth > 0, found, 0))", n_found="sum(found)", n_truth="sum(truth)"))
 
 
 def link_precision_recall(found: Links, truth: DataFrame) -> DataFrame:
     """``pair_precision_recall`` for links, without expanding groups of copies to pairs."""
-    found, truth = found.stored(), pair_set(truth)
+    found = found.stored()
+    truth = pair_set(truth)
     led = truth.where("item_a != item_b")
     for end in "ab":
-        led = lookup(led, found.groups.members.selectExpr(f"id AS item_{end}", f"leader AS {end}"), f"item_{end}")
+        led = lookup(led, found.groups.rows.selectExpr(f"id AS item_{end}", f"leader AS {end}"), f"item_{end}")
     hits = lookup(canonical_pairs(led, "a", "b"), found.table, ["a", "b"], "left_semi")
     tallies = (
         hits.selectExpr("1L AS tp", "0L AS n_found", "0L AS n_truth")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from corated.functions.columns import aggregate, assign
 from corated.functions.measures import Measure
 from corated.functions.numeric import round_to
-from corated.operators.copies import CopyGroups, Links
+from corated.operators.copies import SKETCH, CopyGroups, Links
+from corated.operators.matrix import SparseMatrix
 from corated.operators.overlap import pair_overlaps
 from corated.operators.pairs import filter_similar
 from corated.plans import limits
@@ -53,41 +54,56 @@ def prefix_candidates(groups: CopyGroups, measure: Measure, threshold: float) ->
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
     aim = threshold - SLACK
-    cells = _with_remaining_mass(groups).where(f"rest >= {measure.share_of_both(aim)}d * mass")
-    fronts = materialize(cells.selectExpr("member", "frequency", "id", "n", "mass", "rest"), "prefixes")
-    x, y = (fronts.toDF("member", "frequency", end, f"n_{end}", f"mass_{end}", f"rest_{end}") for end in "xy")
-    early = x.where(f"rest_x >= {measure.share_of_one(aim)}d * mass_x")
-    matches = salted_join(y, early, ["member"], f"ceil(frequency / {limits.TILE_ROWS})", by=["y"])
-
-    x_is_earlier = "rest_x / mass_x > rest_y / mass_y OR rest_x / mass_x = rest_y / mass_y AND x < y"
-    best_dot = "sqrt(rest_x * rest_y)" if groups.matrix.has_values else "least(rest_x, rest_y)"
-    promising = matches.where(f"({x_is_earlier}) AND {measure.score(best_dot, 'mass_x', 'mass_y')} >= {aim}d")
-    return promising.selectExpr(
-        *(f"if(x < y, {field}x, {field}y) AS {field}a" for field in ("", "n_", "mass_")),
-        *(f"if(x < y, {field}y, {field}x) AS {field}b" for field in ("", "n_", "mass_")),
+    fields = ["id", "n", "mass", "rest", *([] if groups.matrix.has_values else SKETCH)]
+    cells = lookup(_with_remaining_mass(groups.matrix), groups.leaders, "id")
+    fronts = cells.where(f"rest >= {measure.share_of_both(aim)}d * mass")
+    fronts = materialize(fronts.selectExpr("member", "frequency", *fields), "prefixes")
+
+    # Of two rows, x is the one with the greater share still to come, which must meet the stricter bound.
+    x, y = (fronts.toDF("member", "frequency", *(f"{field}_{end}" for field in fields)) for end in "xy")
+    x = x.where(f"rest_x >= {measure.share_of_one(aim)}d * mass_x")
+    matches = (
+        salted_join(y, x, ["member"], f"ceil(frequency / {limits.TILE_ROWS})", by=["id_y"])
+        .where("rest_x / mass_x > rest_y / mass_y OR rest_x / mass_x = rest_y / mass_y AND id_x < id_y")
+        .where(f"{measure.score(_greatest_dot(groups), 'mass_x', 'mass_y')} >= {aim}d")
+    )
+    return matches.selectExpr(
+        "least(id_x, id_y) AS a",
+        "greatest(id_x, id_y) AS b",
+        *(f"if(id_x = {end}, {field}_x, {field}_y) AS {field}_{end}" for end in "ab" for field in ("n", "mass")),
     ).distinct()
 
 
-def _with_remaining_mass(groups: CopyGroups) -> DataFrame:
-    """The leaders' cells with ``rest``, the mass of this member and of all that follow it in its row.
+def _greatest_dot(groups: CopyGroups) -> str:
+    """A bound on the dot product of rows x and y, if this is the first member they share."""
+    if groups.matrix.has_values:
+        return "sqrt(rest_x * rest_y)"
+    differing = " + ".join(f"bit_count({word}_x ^ {word}_y)" for word in SKETCH)
+    return f"least(rest_x, rest_y, (n_x + n_y - ({differing})) div 2)"
+
+
+def _with_remaining_mass(matrix: SparseMatrix) -> DataFrame:
+    """The cells with ``rest``, the mass of this member and of all that follow it in its row.
 
     A row too long for one task is cut into stretches of the order. Each stretch is summed by itself and then
     shifted by the mass of the stretches behind it.
     """
-    matrix, backwards = groups.matrix, ["place DESC", "member DESC"]
     own_mass = "value * value" if matrix.has_values else "1"
+
+    def summed_backwards(cells: DataFrame, *group: str) -> DataFrame:
+        placed = assign(cells.repartition(*group), place=PLACE)
+        return assign(placed, rest=f"sum({own_mass}) {over(group, ['place DESC', 'member DESC'])}")
+
     frequencies = aggregate(matrix.cells, ["member"], frequency="count(*)")
-    if matrix.longest > limits.SORTED_ROWS:
-        frequencies = materialize(frequencies, "frequencies")
-    cells = lookup(matrix.cells, frequencies, "member", at_most=matrix.n_cells)
-    cells = assign(lookup(cells, groups.leaders.selectExpr("id", "n", "mass"), "id"), place=PLACE)
     if matrix.longest <= limits.SORTED_ROWS:
-        return assign(cells, rest=f"sum({own_mass}) {over(['id'], backwards)}")
+        return summed_backwards(lookup(matrix.cells, frequencies, "member", at_most=matrix.n_cells), "id")
 
-    is_cut = f"n > {limits.SORTED_ROWS}"
-    dropped_bits = f"{HASH_BITS} - int(ceil(log2(n / {limits.SORTED_ROWS})))"
-    cells = assign(cells, stretch=f"if({is_cut}, place >> ({dropped_bits}), 0)")
-    stretches = aggregate(cells.where(is_cut), ["id", "stretch"], own=f"sum({own_mass})")
+    stretch_bits = f"{HASH_BITS} - int(ceil(log2(n / {limits.SORTED_ROWS})))"
+    too_long = matrix.rows.where(f"n > {limits.SORTED_ROWS}").selectExpr("id", f"{stretch_bits} AS bits")
+    cells = lookup(matrix.cells, too_long, "id", "left", at_most=matrix.n_cells / limits.SORTED_ROWS)
+    cells = assign(lookup(cells, materialize(frequencies, "frequencies"), "member"), stretch=f"({PLACE}) >> bits")
+    stretches = aggregate(cells.where("bits IS NOT NULL"), ["id", "stretch"], own=f"sum({own_mass})")
     behind = stretches.selectExpr("id", "stretch", f"sum(own) {over(['id'], ['stretch DESC'])} - own AS behind")
-    shifted = lookup(cells, materialize(behind, "stretches"), ["id", "stretch"], "left")
-    return assign(shifted, rest=f"sum({own_mass}) {over(['id', 'stretch'], backwards)} + zeroifnull(behind)")
+    summed = summed_backwards(cells, "id", "stretch")
+    shifted = lookup(summed, materialize(behind, "stretches"), ["id", "stretch"], "left")
+    return assign(shifted, rest="rest + zeroifnull(behind)")

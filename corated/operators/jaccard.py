@@ -74,7 +74,8 @@ def jaccard_scores(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Estimate the similarity of pairs from signatures alone. Sound only for independent (seeded) hashes."""
-    signatures, signed = materialize(signatures, "signatures"), proper_pairs(pairs)
+    signatures = materialize(signatures, "signatures")
+    signed = proper_pairs(pairs)
     for end in "ab":
         one_end = signatures.selectExpr(f"item_id AS item_{end}", f"signature AS signature_{end}")
         signed = lookup(signed, one_end, f"item_{end}")
@@ -153,7 +154,7 @@ def identical_audiences(interactions: DataFrame) -> DataFrame:
     """
     cells = set_cells(interactions)
     for seed in count():
-        grouped = materialize(CopyGroups.of(cells, seed=seed).members.where("copies > 1"), "copies")
+        grouped = materialize(CopyGroups.of(cells, seed=seed).rows.where("copies > 1"), "copies")
         occurrences = aggregate(lookup(cells, grouped, "id"), ["leader", "copies", "member"], items="count(*)")
         if occurrences.where("items != copies").isEmpty():
             return grouped.selectExpr("id AS item_id", "leader AS group_id", "copies AS group_size", "n AS n_users")

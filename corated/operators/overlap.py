@@ -72,7 +72,8 @@ def group_overlaps(
     ``min_shared`` (1 or more) shared members: the left id ``a``, the right id ``b``, the right row's other
     columns, ``n_b``, ``total_b`` and the overlap.
     """
-    is_short, tile = f"n <= {limits.ARRAY_CELLS}", [*group, "tile"]
+    is_short = f"n <= {limits.ARRAY_CELLS}"
+    tile = [*group, "tile"]
     tiled, work = materialize_observing(
         lookup(tile_sides(sides, group, max_groups), matrix.rows.selectExpr("id", "n", "total"), "id"),
         "tiles",
@@ -104,10 +105,12 @@ def group_overlaps(
 
 def _place_pairs(matrix: SparseMatrix, pairs: DataFrame, blocks: int) -> DataFrame:
     """Put the pairs of a longer row into one ``block``, or into several if its partners would overfill one."""
-    oriented, home = assign(pairs, **_BY_LENGTH), ["longer"]
+    oriented = assign(pairs, **_BY_LENGTH)
+    home = ["longer"]
     if matrix.n_cells + CELLS_PER_PAIR * matrix.n_rows > limits.BLOCK_CELLS:
         cost = f"least(n_a, n_b) + {CELLS_PER_PAIR}"
-        oriented, home = split_groups(oriented, "longer", "shorter", limits.BLOCK_CELLS // 4, cost), [*home, "part"]
+        oriented = split_groups(oriented, "longer", "shorter", limits.BLOCK_CELLS // 4, cost)
+        home = [*home, "part"]
     return oriented.selectExpr(*pairs.columns, f"int({bucket_of(home, blocks)}) AS block")
 
 
@@ -122,13 +125,16 @@ def _in_blocks(
 
 
 def _joined_overlaps(matrix: SparseMatrix, pairs: DataFrame, n_pairs: int) -> DataFrame:
-    pairs, columns = assign(pairs, **_BY_LENGTH), pairs.columns
+    """Join the cells of each shorter row to the longer row on (id, member), a key that no id can make hot."""
+    columns = pairs.columns
+    pairs = assign(pairs, **_BY_LENGTH)
     wanted = pairs.selectExpr(*_BY_LENGTH).distinct()
     others = matrix.cells.withColumnsRenamed({"id": "longer", "value": "other"})
     if n_pairs <= limits.BROADCAST_ROWS:
         others = lookup(others, pairs, "longer", "left_semi", at_most=n_pairs)
     shared = lookup(matrix.cells_of(wanted, "shorter", at_most=n_pairs), others, ["longer", "member"])
-    sums, results = {"n_shared": "count(*)"}, {"n_shared": "n_shared"}
+    sums = {"n_shared": "count(*)"}
+    results = {"n_shared": "n_shared"}
     if matrix.has_values:
         sums |= {"x": "sum(value)", "y": "sum(other)", "xy": "sum(value * other)"}
         sums |= {"xx": "sum(value * value)", "yy": "sum(other * other)"}

@@ -31,11 +31,12 @@ def recommend_from_similar_items(train: DataFrame, k: int = 10, threshold: float
     """
     ratings = materialize(train.selectExpr(*ROW), "train")
     links = exact_jaccard_links(ratings.selectExpr("item_id AS id", "user_id AS member"), threshold).stored()
-    edges, groups = both_ways(links.table.where("a != b")), links.groups
-    led = lookup(ratings, groups.members.selectExpr("id AS item_id", "leader AS a"), "item_id")
+    edges = both_ways(links.table.where("a != b"))
+    groups = links.groups
+    led = lookup(ratings, groups.rows.selectExpr("id AS item_id", "leader AS a"), "item_id")
     reached = lookup(led, edges, "a").selectExpr("user_id", "b AS item_id", "similarity", "rating")
     scores = aggregate(lookup(reached, ratings, KEY, "left_anti"), KEY, score=SCORE)
-    return _best(groups.expand(scores, "item_id", groups.first_members(k)), k)
+    return _best(groups.expand(scores, "item_id", groups.first_copies(k)), k)
 
 
 def recommend_from_similar_users(
@@ -47,8 +48,9 @@ def recommend_from_similar_users(
     """
     ratings = materialize(train.selectExpr(*ROW), "train")
     links = exact_jaccard_links(ratings.selectExpr("user_id AS id", "item_id AS member"), threshold, min_items)
-    groups, closest_first = links.groups, ["similarity DESC", "b"]
-    offered = groups.expand(both_ways(links.table), "b", groups.first_members(peers + 1))
+    groups = links.groups
+    closest_first = ["similarity DESC", "b"]
+    offered = groups.expand(both_ways(links.table), "b", groups.first_copies(peers + 1))
     shared = groups.expand(top_k(offered, ["a"], closest_first, peers + 1), "a")
     chosen = top_k(shared.where("a != b"), ["a"], closest_first, peers).selectExpr("a", "b AS user_id", "similarity")
     reached = lookup(materialize(chosen, "peers"), ratings, "user_id")

@@ -56,7 +56,7 @@ def each_bucket(buckets: str | int) -> str:
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", at_most: float = math.inf
 ) -> DataFrame:
-    """Join ``rows`` to a table that has few rows per key, however many of ``rows`` share a key.
+    """Join ``rows`` to a smaller ``table``, however many of ``rows`` share a key.
 
     The table is broadcast if ``at_most``, a proven bound on its number of rows, is small, or if Spark measures
     it to be small. Beyond that Spark splits a hot key over tasks, but only if both sides come straight from a
@@ -76,7 +76,8 @@ def salted_join(dealt: DataFrame, copied: DataFrame, on: Sequence[str], salts: s
     ``salts`` must give the same number for a key on both sides. The rows of ``dealt`` are dealt out by a hash of
     ``by``, and those of ``copied`` go to each of the key's tasks.
     """
-    salts, keys = f"least({salts}, {task_count(dealt.sparkSession)})", [*on, "salt"]
+    salts = f"least({salts}, {task_count(dealt.sparkSession)})"
+    keys = [*on, "salt"]
     dealt = spread(dealt.selectExpr("*", f"{bucket_of(by, salts)} AS salt"), *keys)
     copied = spread(copied.selectExpr("*", f"{each_bucket(salts)} AS salt"), *keys)
     return dealt.join(copied.hint("merge"), keys).drop("salt")

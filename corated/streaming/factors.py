@@ -27,7 +27,8 @@ def maintain_factor_model(
 
     The model, saved under ``<folder>/model``, always covers exactly the users and items that have ratings.
     """
-    ratings, saved = open_ratings(history, folder), ModelStore(history.sparkSession, f"{folder}/model")
+    ratings = open_ratings(history, folder)
+    saved = ModelStore(history.sparkSession, f"{folder}/model")
     if saved.table.version() < 0:
         saved.save(train_als(ratings.ratings(0), settings))
 

@@ -27,7 +27,8 @@ def load_arriving_files(lines: DataFrame, folder: str, interval: str | None = No
     ``lines`` is a ``text_feed`` or a ``line_table_feed``.
     """
     spark = lines.sparkSession
-    good, bad = loaded_ratings(spark, folder), quarantine(spark, folder)
+    good = loaded_ratings(spark, folder)
+    bad = quarantine(spark, folder)
 
     def load(batch: DataFrame, version: int) -> None:
         classified = classify_lines(batch)

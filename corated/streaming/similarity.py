@@ -58,7 +58,8 @@ def maintain_similar_items(
     def update(batch: DataFrame, version: int) -> None:
         known = lookup(cells.read(version - 1), batch, KEY, "left_semi")
         cells.apply(lookup(batch, known, KEY, "left_anti").distinct(), version)
-        stored, grown = pairs.read(version - 1), cells.changes(version)
+        stored = pairs.read(version - 1)
+        grown = cells.changes(version)
         pairs.apply(as_pair_changes(pair_differences(stored, cells.read(version), grown, threshold, minhash)), version)
 
     return RunningJob(start_batches(new_interactions(changes).select(*KEY), folder, update, interval), pairs.read)

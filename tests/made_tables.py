@@ -12,7 +12,8 @@ LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 START = datetime(2023, 12, 30, tzinfo=UTC)
 HOT_ITEM, HOT_USER = 512, 7
 
-_ID, _TIME = pa.int64(), pa.timestamp("us", "UTC")
+_ID = pa.int64()
+_TIME = pa.timestamp("us", "UTC")
 _RATINGS = {"user_id": _ID, "item_id": _ID, "rating": pa.float64(), "rated_at": _TIME}
 COLUMNS = {
     "ratings": _RATINGS,
@@ -99,13 +100,15 @@ def _time(rng):
     return START + timedelta(hours=12 * rng.randrange(6), microseconds=-rng.randrange(2))
 
 
-def _stars(rng):
-    return rng.randrange(11) / 2
+def _stars(rng, user=None, item=None):
+    """Half stars that follow the item's quality and the user's generosity, so that a model has something to learn."""
+    expected = 0.5 + (item or 0) % 7 / 2 + (user or 0) % 3 / 2
+    return min(10, max(0, round(2 * rng.gauss(expected, 0.5)))) / 2
 
 
 def _with_dirt(rng, keys):
-    rows = [(*key, _stars(rng), _time(rng)) for key in keys + rng.choices(keys, k=len(keys) // 5)]
-    rows += [(*key, _stars(rng), None) for key in rng.choices(keys, k=10)]
+    rows = [(*key, _stars(rng, *key), _time(rng)) for key in keys + rng.choices(keys, k=len(keys) // 5)]
+    rows += [(*key, _stars(rng, *key), None) for key in rng.choices(keys, k=10)]
     rows += [(*rng.choice(keys), rating, START + timedelta(days=9)) for rating in BAD_RATINGS]
     rows += [(35_000, 9, math.nan, START), (None, 9, 3.0, START), (0, None, 3.0, START), (None, None, None, None)]
     rows += rng.choices(rows, k=20)
@@ -118,7 +121,7 @@ def _changes(rng, keys, users, items):
     touched += [(41_000, 9), (41_000, 10), (41_002, 88_001)]
     changes = []
     for key in touched + rng.choices(touched, k=150) + [(None, 9), (0, None)]:
-        rating = rng.choice(BAD_RATINGS) if rng.random() < 0.1 else _stars(rng)
+        rating = rng.choice(BAD_RATINGS) if rng.random() < 0.1 else _stars(rng, *key)
         changes.append((*key, rating, rng.random() < 0.25, _time(rng)))
     changes.append((HOT_USER, 400, None, True, START + timedelta(days=5)))
     rng.shuffle(changes)

@@ -100,7 +100,8 @@ def test_error_quantiles_are_within_half_a_percent_of_rank(results, data_dir):
     quantiles = rows_of(results["error_quantiles"].result())
     assert [row[:3] for row in quantiles] == [(s, pct, len(errors[s])) for s in errors.index for pct in (50, 90, 99)]
     for scorer, pct, n, value in quantiles:
-        low, high = max(1, math.floor(n * (pct - 0.5) / 100)), min(n, math.ceil(n * (pct + 0.5) / 100))
+        low = max(1, math.floor(n * (pct - 0.5) / 100))
+        high = min(n, math.ceil(n * (pct + 0.5) / 100))
         assert errors[scorer][low - 1] <= value <= errors[scorer][high - 1]
 
 
@@ -122,7 +123,8 @@ def test_recall_holds_for_pairs_right_at_the_threshold_among_many_buckets(spark,
 
 
 def test_crowded_buckets_give_the_same_pairs_by_the_other_route(spark, odd_dir, monkeypatch):
-    ratings, routes = read_table(spark, odd_dir, "ratings"), []
+    ratings = read_table(spark, odd_dir, "ratings")
+    routes = []
     for budget in (math.inf, 0):
         monkeypatch.setattr(jaccard, "BUCKET_LOOKUPS_PER_CELL", budget)
         routes.append(by_key(corated.similar_items_jaccard(ratings, minhash=MinHash(8, 4, "seeded"))))
@@ -148,7 +150,8 @@ def test_tuning_predicts_what_the_search_finds(spark, small_dir):
 
 
 def test_dense_and_sparse_joins_equal_the_composed_steps(spark):
-    rng, search = np.random.default_rng(1), BeamSearch(bits=20, orderings=3, neighbours=4)
+    rng = np.random.default_rng(1)
+    search = BeamSearch(bits=20, orderings=3, neighbours=4)
     matrix = rng.standard_normal((40, 6)) * (rng.random((40, 6)) < 0.8)
     dense = spark.createDataFrame(pa.table({"id": range(40), "features": list(matrix)}))
     sparse = dense.selectExpr("id", "posexplode(features) AS (dim, value)").where("value != 0")

@@ -34,7 +34,8 @@ def test_classic_signatures_are_exact_for_any_id(spark):
 def test_first_match_counts_a_repeated_band_once(spark):
     rows = [(1, [7, 7, 7]), (2, [8, 7, 7]), (3, [9, 7, 6])]
     signatures = spark.createDataFrame(rows, "item_id long, signature array<long>")
-    by_position, first_match = MinHash(3, 3), MinHash(3, 3, band_index="first_match")
+    by_position = MinHash(3, 3)
+    first_match = MinHash(3, 3, band_index="first_match")
     assert rows_of(corated.lsh_candidates(corated.lsh_bands(signatures, by_position))) == [(1, 2), (1, 3), (2, 3)]
     assert rows_of(corated.lsh_candidates(corated.lsh_bands(signatures, first_match))) == [(2, 3)]
     tests = [first_match.share_a_bucket(f"array{tuple(rows[1][1])}", f"array{tuple(row[1])}") for row in rows]
@@ -71,7 +72,8 @@ def test_predictions_are_unclamped_and_fall_back_for_cold_keys(spark):
 
 def test_ratings_that_do_not_vary_have_no_weight_even_if_their_sums_are_inexact(spark):
     rows = [(1, item, 3.3) for item in range(7)] + [(2, item, item * 0.7) for item in range(7)]
-    ratings, pair = spark.createDataFrame(rows, RATINGS), spark.createDataFrame([(1, 2)], PAIRS)
+    ratings = spark.createDataFrame(rows, RATINGS)
+    pair = spark.createDataFrame([(1, 2)], PAIRS)
     assert rows_of(corated.user_weights(ratings, pair.toDF("user_id", "neighbour_id"))) == [(1, 2, 7, 0.0, 0.0)]
     transposed = ratings.toDF("item_id", "user_id", "rating")
     assert rows_of(corated.item_weights(transposed, pair.toDF("item_id", "neighbour_id"))) == [(1, 2, 7, 0.0, 0.0)]
@@ -146,7 +148,8 @@ def test_the_core_follows_a_long_chain_of_removals(spark):
 
 
 def test_contraction_labels_a_chain_and_a_star(spark):
-    chain, star = [(node, node + 1) for node in range(150)], [(1000, 1001 + leaf) for leaf in range(150)]
+    chain = [(node, node + 1) for node in range(150)]
+    star = [(1000, 1001 + leaf) for leaf in range(150)]
     with cluster_routes(spark):
         labels = by_key(connected_components(spark.createDataFrame(chain + star, "a long, b long")), 1)
     assert len(labels) == 302

@@ -56,7 +56,8 @@ def test_a_pair_list_has_no_header_and_no_order(spark, tmp_path):
 @pytest.mark.parametrize("single_file", [False, True])
 def test_pair_files_are_sorted_unrounded_and_replaced(spark, tmp_path, single_file):
     rows = [(200 - number, number, 1 / (number + 1)) for number in range(60)]
-    pairs, output = spark.createDataFrame(rows[::-1], f"{PAIRS}, similarity double"), tmp_path / "pairs"
+    pairs = spark.createDataFrame(rows[::-1], f"{PAIRS}, similarity double")
+    output = tmp_path / "pairs"
     with session_settings(spark, MANY_FILES):
         corated.write_similar_pairs(pairs.limit(3), str(output))
         corated.write_similar_pairs(pairs, str(output), single_file)
@@ -83,7 +84,8 @@ def test_prediction_files_can_put_the_smaller_id_first(spark, tmp_path):
 
 def test_an_export_has_one_sorted_folder_per_scorer_and_no_stale_one(spark, tmp_path):
     rows = [(scorer, 100 - number, 200, 0.5) for scorer in ("alder", "birch") for number in range(99)]
-    scores, output = spark.createDataFrame(rows, f"scorer string, {KEYS}, score double"), tmp_path / "export"
+    scores = spark.createDataFrame(rows, f"scorer string, {KEYS}, score double")
+    output = tmp_path / "export"
     with session_settings(spark, MANY_FILES):
         export_scores(scores, str(output))
         export_scores(scores.where("scorer = 'birch'"), str(output))

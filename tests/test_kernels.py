@@ -35,7 +35,8 @@ def many_small_steps():
 @given(MATRICES)
 def test_overlap_sums(matrix):
     rows = [{"id": key, "members": list(row), "values": list(row.values())} for key, row in matrix.items()]
-    pairs, expected = sorted(product(matrix, repeat=2)), []
+    pairs = sorted(product(matrix, repeat=2))
+    expected = []
     for a, b in pairs:
         shared = [(matrix[a][member], matrix[b][member]) for member in matrix[a] if member in matrix[b]]
         terms = [(1, x, y, x * x, y * y, x * y) for x, y in shared] + [(0,) * 6]

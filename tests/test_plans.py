@@ -3,7 +3,7 @@
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -131,8 +131,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
     assert storage.shared_folder(cluster) == "hdfs:///shared"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")

@@ -18,7 +18,8 @@ def stop(*arguments):
 
 def test_upserts_deletes_snapshots_and_earlier_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 3)
-    table, states = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"]), [{0: 0, 1: 1}]
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"])
+    states = [{0: 0, 1: 1}]
     table.replace(spark.range(2).selectExpr("id", "id AS value"))
     for version in range(1, 6):
         keys = spark.range(version - 1, version + 2)
@@ -41,7 +42,8 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path, monke
 
 
 def test_ratings_do_not_depend_on_how_changes_are_batched_or_repeated(spark, odd_dir, tmp_path):
-    store, changes = RatingStore(spark, str(tmp_path)), read_table(spark, odd_dir, "rating_changes")
+    store = RatingStore(spark, str(tmp_path))
+    changes = read_table(spark, odd_dir, "rating_changes")
     store.initialize(read_table(spark, odd_dir, "ratings"))
     for batch in ("is_removal", "change_id >= 100", "change_id < 150"):
         store.merge(changes.where(batch))
@@ -50,7 +52,8 @@ def test_ratings_do_not_depend_on_how_changes_are_batched_or_repeated(spark, odd
 
 
 def test_refreshed_pairs_equal_a_rebuild_even_after_a_stopped_run(spark, odd_dir, tmp_path):
-    store, changes = SimilarPairStore(spark, str(tmp_path)), read_table(spark, odd_dir, "rating_changes")
+    store = SimilarPairStore(spark, str(tmp_path))
+    changes = read_table(spark, odd_dir, "rating_changes")
     store.initialize(read_table(spark, odd_dir, "ratings"))
     store.ratings.merge(changes.where("change_id < 250"))
     assert not store.refresh(changes.where("change_id >= 250")).isEmpty()

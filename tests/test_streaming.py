@@ -40,8 +40,10 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, odd_dir, folder, tmp_path_factory):
-    tables, history = odd_tables(), read_table(spark, odd_dir, "ratings")
-    landing, rows = tmp_path_factory.mktemp("changes"), tables["rating_changes"]
+    tables = odd_tables()
+    history = read_table(spark, odd_dir, "ratings")
+    landing = tmp_path_factory.mktemp("changes")
+    rows = tables["rating_changes"]
     for number, batch in enumerate([rows[200:], rows[:120], rows[100:200]]):
         write_rows(landing / f"{number}.parquet", "rating_changes", batch)
     changes = change_feed(spark, str(landing), files_per_batch=1)
@@ -56,7 +58,8 @@ def results(spark, odd_dir, folder, tmp_path_factory):
         "signatures": lambda path: maintain_signatures(history, changes, path),
         "files": lambda path: load_arriving_files(lines, path),
     }
-    write_note, stopped = folders.write_note, set()
+    write_note = folders.write_note
+    stopped = set()
 
     def stop_after_the_first_commit_of_the_second_batch(session, path, text):
         write_note(session, path, text)

@@ -45,7 +45,8 @@ def test_the_steps_of_banding_compose(ratings):
 
 
 def test_banding_misses_only_the_pair_without_a_shared_bucket(ratings):
-    found, truth = corated.similar_items_jaccard(ratings), corated.exact_jaccard_pairs(ratings)
+    found = corated.similar_items_jaccard(ratings)
+    truth = corated.exact_jaccard_pairs(ratings)
     assert by_key(found) == FOUND
     assert rows_of(corated.pair_precision_recall(found, truth)) == [(7, 7, 8, 1.0, 7 / 8)]
 
