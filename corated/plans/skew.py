@@ -34,8 +34,8 @@ def enable_adaptive_joins(spark: SparkSession) -> None:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a wide stage should have: one per core, or more if the session's owner has asked for more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
