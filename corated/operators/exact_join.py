@@ -55,7 +55,7 @@ def prefix_candidates(groups: CopyGroups, measure: Measure, threshold: float) ->
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
     aim = threshold - SLACK
     fields = ["id", "n", "mass", "rest", *([] if groups.matrix.has_values else SKETCH)]
-    cells = lookup(_with_remaining_mass(groups.matrix), groups.leaders, "id")
+    cells = lookup(_with_remaining_mass(groups.matrix), groups.leaders, "id", at_most=groups.n_groups)
     fronts = cells.where(f"rest >= {measure.share_of_both(aim)}d * mass")
     fronts = materialize(fronts.selectExpr("member", "frequency", *fields), "prefixes")
 

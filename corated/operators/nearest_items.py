@@ -40,7 +40,8 @@ def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
         lambda: SparseMatrix.of(audiences, heavy="bit_or(if(bit < 0, 0L, 1L << bit))"),
         users.rows.where(f"{bit_of('id')} < 0").selectExpr("zeroifnull(sum(double(n) * n))").first,
     )
-    cells = lookup(assign(users.cells, bit=bit_of("id")), items.rows.selectExpr("id AS member", "n", "heavy"), "member")
+    described = items.rows.selectExpr("id AS member", "n", "heavy")
+    cells = lookup(assign(users.cells, bit=bit_of("id")), described, "member", at_most=items.n_rows)
 
     found = _through_blocks(cells.where("bit < 0"), users, items, block_count(users.spark, walked), k)
     if items.has_long_rows:

@@ -17,7 +17,7 @@ FROM (SELECT *, least(user_id, item_id) AS first_id, greatest(user_id, item_id)
 
 RESCALE_SCORES = f"""
 WITH {_FINITE}
-SELECT *, 5 * (score - min(score) OVER batch) / nullif(max(score) OVER batch - min(score) OVER batch, 0) AS prediction
+SELECT *, (score - min(score) OVER batch) / nullif(max(score) OVER batch - min(score) OVER batch, 0) * 5 AS prediction
 FROM finite WINDOW batch AS (PARTITION BY scorer)
 """
 
