@@ -23,7 +23,7 @@ TILE_ROWS = 2_000
 REMAINING_EDGES = 200_000
 
 # The most ratings of one user or item that go into one block of Spark ML's factorisation.
-FACTOR_ROW_RATINGS = 1_000_000
+FACTOR_ROW_RATINGS = 250_000
 
 # The most item factors that are broadcast for one pass of the recommendation search.
 SHORTLIST_ITEMS = 200_000
