@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from corated.functions.columns import aggregate, assign
 from corated.operators.matrix import SparseMatrix
 from corated.operators.pairs import both_ways, canonical_pairs
+from corated.plans import limits
 from corated.plans.ranking import top_k
 from corated.plans.skew import lookup, salted_join
 from corated.plans.storage import materialize, materialize_observing
@@ -18,9 +19,6 @@ FINGERPRINT = ("n", "hash_0", "hash_1")
 # A sketch has 128 bits, and each member flips one. Two rows differ in at least as many members as sketch bits.
 SKETCH = {f"sketch_{word}": f"bit_xor(if(getbit(hash(member), 6) = {word}, 1L << hash(member), 0))" for word in (0, 1)}
 
-# When links are expanded to pairs, one task takes this many of a group's copies.
-COPIES_PER_TASK = 200
-
 
 @dataclass(frozen=True)
 class CopyGroups:
@@ -69,13 +67,27 @@ class CopyGroups:
         """Replace the leader in column ``end`` by each id of its group, or by those in a part of ``rows``."""
         rows = self.rows if rows is None else rows
         copies = rows.selectExpr(f"leader AS {end}", "id AS copy_id", f"copies AS copies_{end}")
-        if self.most_copies <= COPIES_PER_TASK:
+        if self.most_copies <= limits.TASK_COPIES:
             expanded = lookup(links, copies, end)
         else:
-            salts = f"ceil(copies_{end} / {COPIES_PER_TASK})"
+            salts = f"ceil(copies_{end} / {limits.TASK_COPIES})"
             expanded = salted_join(copies, self.with_copies(links, end), [end], salts, by=["copy_id"])
         return expanded.selectExpr(*(f"copy_id AS {end}" if name == end else name for name in links.columns))
 
+    def inner_links(self) -> DataFrame:
+        """A link from each group of several copies to itself."""
+        return self.leaders.where("copies > 1").selectExpr("id AS a", "id AS b", "1d AS similarity", "n AS n_shared")
+
+    def nearest(self, edges: DataFrame, k: int) -> DataFrame:
+        """From directed links between leaders, each row's ``k`` most similar others; ties go to smaller ids.
+
+        They are chosen once for a whole group, with one to spare for the row itself.
+        """
+        closest_first = ["similarity DESC", "b"]
+        offered = self.expand(edges, "b", self.first_copies(k + 1))
+        shared = self.expand(top_k(offered, ["a"], closest_first, k + 1), "a")
+        return top_k(shared.where("a != b"), ["a"], closest_first, k)
+
 
 @dataclass(frozen=True)
 class Links:
@@ -91,9 +103,8 @@ class Links:
     @classmethod
     def between(cls, groups: CopyGroups, leader_pairs: DataFrame) -> Links:
         """Complete the similar pairs of different leaders with the links inside groups."""
-        inside = groups.leaders.where("copies > 1")
-        inside = inside.selectExpr("id AS a", "id AS b", "1d AS similarity", "n AS n_shared")
-        return cls(groups, leader_pairs.selectExpr(*inside.columns).union(inside))
+        inner = groups.inner_links()
+        return cls(groups, leader_pairs.selectExpr(*inner.columns).union(inner))
 
     def stored(self) -> Links:
         return replace(self, table=materialize(self.table, "links"))

@@ -8,15 +8,17 @@ users, few can be nearest: of items with the same heavy users, the smaller audie
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate, assign
 from corated.functions.numeric import round_to
 from corated.kernels.nearest import nearest_in_block
+from corated.operators.copies import CopyGroups
 from corated.operators.matrix import SparseMatrix, set_cells
 from corated.plans import limits
 from corated.plans.blocks import apply_to_blocks, block_count
-from corated.plans.concurrency import run_together
 from corated.plans.ranking import top_k
 from corated.plans.skew import bucket_of, lookup, salted_join, task_count
 from corated.plans.storage import materialize
@@ -28,20 +30,32 @@ HEAVY_USER_ITEMS = 2_000
 
 def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` items of highest cosine among all that share a user with it; ties go to smaller ids."""
-    users = SparseMatrix.of(set_cells(interactions, of="user"))
+    groups = CopyGroups.of(set_cells(interactions))
+    if groups.most_copies <= limits.TASK_COPIES:
+        nearest = top_k(_contenders(groups.matrix, k), ["a"], ["similarity DESC", "b"], k)
+    else:
+        leaders = materialize(lookup(groups.matrix.cells, groups.leaders, "id", "left_semi"), "leaders")
+        edges = _contenders(SparseMatrix.of(leaders), k)
+        nearest = groups.nearest(edges.union(groups.inner_links()), k)
+    return nearest.selectExpr("a AS item_id", "place", "b AS neighbour_id", "similarity", "n_shared")
+
+
+def _contenders(items: SparseMatrix, k: int) -> DataFrame:
+    """Edges ``a``, ``b`` with ``similarity`` and ``n_shared``, whose top ``k`` are each item's true nearest."""
+    users = SparseMatrix.of(items.cells.selectExpr("member AS id", "id AS member"))
     heavy = _heavy_users(users)
 
     def bit_of(user: str) -> str:
-        return f"int(array_position(array({', '.join(f'{id}L' for id in heavy)}), {user})) - 1" if heavy else "-1"
+        return f"int(array_position(array({', '.join(f'{key}L' for key in heavy)}), {user})) - 1" if heavy else "-1"
 
-    audiences = users.cells.selectExpr("member AS id", "id AS member", f"{bit_of('id')} AS bit")
-    items, (walked,) = run_together(
-        users.spark,
-        lambda: SparseMatrix.of(audiences, heavy="bit_or(if(bit < 0, 0L, 1L << bit))"),
-        users.rows.where(f"{bit_of('id')} < 0").selectExpr("zeroifnull(sum(double(n) * n))").first,
-    )
+    audiences = assign(items.cells, bit=bit_of("member"))
+    if heavy:
+        items = SparseMatrix.of(audiences, heavy="bit_or(if(bit < 0, 0L, 1L << bit))")
+    else:
+        items = replace(items, rows=assign(items.rows, heavy="0L"))
     described = items.rows.selectExpr("id AS member", "n", "heavy")
     cells = lookup(assign(users.cells, bit=bit_of("id")), described, "member", at_most=items.n_rows)
+    (walked,) = users.rows.where(f"{bit_of('id')} < 0").selectExpr("zeroifnull(sum(double(n) * n))").first()
 
     found = _through_blocks(cells.where("bit < 0"), users, items, block_count(users.spark, walked), k)
     if items.has_long_rows:
@@ -49,9 +63,7 @@ def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     if heavy:
         found = found.unionByName(_through_heavy_users(materialize(cells.where("bit >= 0"), "heavy-users"), k))
         found = aggregate(found, ["a", "b", "sizes"], n_shared="max(n_shared)")
-    scored = assign(found, similarity=round_to("n_shared / sqrt(sizes)"))
-    nearest = top_k(scored, ["a"], ["similarity DESC", "b"], k)
-    return nearest.selectExpr("a AS item_id", "place", "b AS neighbour_id", "similarity", "n_shared")
+    return found.selectExpr("a", "b", f"{round_to('n_shared / sqrt(sizes)')} AS similarity", "n_shared")
 
 
 def _heavy_users(users: SparseMatrix) -> list[int]:

@@ -42,17 +42,10 @@ def recommend_from_similar_items(train: DataFrame, k: int = 10, threshold: float
 def recommend_from_similar_users(
     train: DataFrame, k: int = 10, peers: int = 20, threshold: float = DEFAULT_THRESHOLD, min_items: int = MIN_HISTORY
 ) -> DataFrame:
-    """Each user's ``k`` best unrated items, scored by similarity times rating over its most similar ``peers``.
-
-    Peers are chosen once per group of users with equal histories, with one to spare for the user itself.
-    """
+    """Each user's ``k`` best unrated items, scored by similarity times rating over its most similar ``peers``."""
     ratings = materialize(train.selectExpr(*ROW), "train")
     links = exact_jaccard_links(ratings.selectExpr("user_id AS id", "item_id AS member"), threshold, min_items)
-    groups = links.groups
-    closest_first = ["similarity DESC", "b"]
-    offered = groups.expand(both_ways(links.table), "b", groups.first_copies(peers + 1))
-    shared = groups.expand(top_k(offered, ["a"], closest_first, peers + 1), "a")
-    chosen = top_k(shared.where("a != b"), ["a"], closest_first, peers).selectExpr("a", "b AS user_id", "similarity")
+    chosen = links.groups.nearest(both_ways(links.table), peers).selectExpr("a", "b AS user_id", "similarity")
     reached = lookup(materialize(chosen, "peers"), ratings, "user_id")
     reached = reached.selectExpr("a AS user_id", "item_id", "similarity", "rating")
     return _best(aggregate(lookup(reached, ratings, KEY, "left_anti"), KEY, score=SCORE), k)

@@ -19,6 +19,9 @@ SORTED_ROWS = 250_000
 # The most rows on either side of a tile, within which every left row meets every right row.
 TILE_ROWS = 2_000
 
+# The most rows of a group of copies that one task pairs with others.
+TASK_COPIES = 200
+
 # A graph is contracted until it has this many edges at most; one task then labels what is left.
 REMAINING_EDGES = 200_000
 

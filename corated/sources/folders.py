@@ -9,9 +9,6 @@ from pyspark.sql import SparkSession
 
 PARQUET_MAGIC = b"PAR1"
 
-# What a result folder can hold: part files, partition folders, and markers and notes.
-RESULT_ENTRY = re.compile(r"\.?(part-.*|name=.*|_.*)")
-
 
 def resolve(spark: SparkSession, path: str):
     """Return Hadoop's file system and path objects for ``path``."""
@@ -36,13 +33,17 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString().replace(":///", ":/")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier result, since writing replaces all of it."""
+def require_replaceable(spark: SparkSession, path: str, file_format: str) -> None:
+    """Refuse an output path that holds anything but an earlier result, since writing replaces all of it.
+
+    A result consists of part files of its format, partition folders, and hidden markers and notes.
+    """
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return
     for status in file_system.listStatus(location):
-        if not RESULT_ENTRY.fullmatch(name := status.getPath().getName()):
+        name = status.getPath().getName()
+        if not re.fullmatch(rf"part-.*\.{file_format}|name=.*|_.*|\..*\.crc", name):
             raise FileExistsError(f"{path} holds {name}, which is no part of an earlier result")
 
 

@@ -32,6 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and return a scan of it."""
-    folders.require_replaceable(rows.sparkSession, path)
+    folders.require_replaceable(rows.sparkSession, path, "parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

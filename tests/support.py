@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from corated.operators import copies, nearest_items, overlap
+from corated.operators import nearest_items, overlap
 from corated.plans import limits
 from corated.sources.tables import SCHEMAS, table_path
 
@@ -93,6 +93,7 @@ def cluster_routes(spark):
         "BLOCK_CELLS": 900,
         "SORTED_ROWS": 12,
         "TILE_ROWS": 16,
+        "TASK_COPIES": 4,
         "REMAINING_EDGES": 3,
     }
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -100,7 +101,6 @@ def cluster_routes(spark):
             patch.setattr(limits, name, value)
         patch.setattr(overlap, "JOINED_LOOKUPS", 0)
         patch.setattr(overlap, "JOINED_LOOKUPS_PER_CELL", 0)
-        patch.setattr(copies, "COPIES_PER_TASK", 4)
         patch.setattr(nearest_items, "HEAVY_USERS", 3)
         patch.setattr(nearest_items, "HEAVY_USER_ITEMS", 10)
         yield

@@ -72,6 +72,9 @@ def test_only_an_earlier_result_is_replaced(spark, tmp_path):
         with pytest.raises(FileExistsError, match="ratings.csv"):
             corated.write_similar_pairs(pairs, output)
     assert (tmp_path / "ratings.csv").read_text() == f"{HEADER}\n"
+    pairs.write.parquet(str(tmp_path / "table"))
+    with pytest.raises(FileExistsError, match="parquet"):
+        corated.write_similar_pairs(pairs, str(tmp_path / "table"))
 
 
 def test_prediction_files_can_put_the_smaller_id_first(spark, tmp_path):
