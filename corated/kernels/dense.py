@@ -33,7 +33,7 @@ class UnitVectors:
 
     def __init__(self, block: pa.Table):
         matrix = as_matrix(block["features"])
-        self.ids = block["id"].to_numpy()
+        self.ids = np.asarray(block["id"], np.int64)
         self.exact = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
         self.rough = self.exact.astype(np.float32)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 def smallest_connected(edges: pa.Table) -> pa.Table:
     """Give each ``node`` of the edges ``a``, ``b`` the smallest node that it is connected to, as ``label``."""
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()], dtype=np.int64)
     nodes, numbers = np.unique(ends, return_inverse=True)
     (a, b) = numbers.reshape(2, -1)
     label = np.arange(len(nodes))

@@ -16,19 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from corated.functions.columns import aggregate, assign
 from corated.plans import limits
 
-ADAPTIVE_JOIN_SETTINGS = {
+SKEW_JOIN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def enable_adaptive_joins(spark: SparkSession) -> None:
-    """Apply those of ``ADAPTIVE_JOIN_SETTINGS`` that the session's owner has left unset."""
-    for setting, value in ADAPTIVE_JOIN_SETTINGS.items():
+def enable_skew_joins(spark: SparkSession) -> None:
+    """Apply those of ``SKEW_JOIN_SETTINGS`` that the session's owner has left unset."""
+    for setting, value in SKEW_JOIN_SETTINGS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
 
@@ -66,7 +65,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if at_most <= limits.BROADCAST_ROWS:
         return rows.join(table.hint("broadcast"), keys, how)
-    enable_adaptive_joins(rows.sparkSession)
+    enable_skew_joins(rows.sparkSession)
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
 
 
