@@ -1,4 +1,4 @@
-"""Compare the dense vectors of one block by matrix products."""
+"""Matrix products on the dense vectors of one block."""
 
 from __future__ import annotations
 
@@ -22,12 +22,26 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
 
 
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """The reverse of ``as_matrix``."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def sign_signatures(vectors: pa.Array, normals: np.ndarray) -> pa.Array:
     """Bit d of a signature says that the vector lies above hyperplane d."""
     above = as_matrix(vectors) @ normals > 0
     return pa.array(above @ (1 << np.arange(normals.shape[1], dtype=np.int64)))
 
 
+def solve_ridge(sums: pa.Array, penalties: np.ndarray, rank: int) -> pa.Array:
+    """From flattened sums of products of (x, y), each regression's ``weights`` and penalised loss ``minimum``."""
+    systems = as_matrix(sums).reshape(-1, rank + 1, rank + 1)
+    targets = systems[:, :rank, rank:]
+    weights = np.linalg.solve(systems[:, :rank, :rank] + penalties[:, None, None] * np.eye(rank), targets)
+    minimum = systems[:, rank, rank] - np.sum(weights * targets, axis=(1, 2))
+    return pa.StructArray.from_arrays([as_arrays(weights), pa.array(minimum)], ["weights", "minimum"])
+
+
 class UnitVectors:
     """The ``id`` and ``features`` of a block, scaled to length 1."""
 
@@ -128,8 +142,7 @@ class DirectionHash:
         for table, level in np.ndindex(self.tables, self.levels):
             lines = np.random.default_rng([self.seed, table, level]).standard_normal((self.dimensions, self.directions))
             buckets[:, table] = buckets[:, table] * 2 * self.directions + _nearest_side(matrix @ lines)
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * self.tables
-        return pa.ListArray.from_arrays(offsets, buckets.ravel())
+        return as_arrays(buckets)
 
 
 def _nearest_side(projections: np.ndarray) -> np.ndarray:

@@ -72,9 +72,15 @@ class SparseMatrix:
         """
         if at_most <= limits.BROADCAST_ROWS or not self.has_long_rows:
             return lookup(self.cells.withColumnRenamed("id", on), requests, on, at_most=at_most)
-        requests = assign(self.join_long_rows(requests, on, "left"), slice=each_bucket("coalesce(slices, 1)"))
         cells = self.with_slices(self.cells).withColumnRenamed("id", on)
-        return lookup(cells, requests.drop("slices"), [on, "slice"]).drop("slice")
+        return lookup(cells, self.for_each_slice(requests, on), [on, "slice"]).drop("slice")
+
+    def for_each_slice(self, requests: DataFrame, on: str) -> DataFrame:
+        """Repeat each request for every ``slice`` of the row it names."""
+        if not self.has_long_rows:
+            return assign(requests, slice="0L")
+        sliced = assign(self.join_long_rows(requests, on, "left"), slice=each_bucket("coalesce(slices, 1)"))
+        return sliced.drop("slices")
 
     def with_slices(self, cells: DataFrame) -> DataFrame:
         """Add ``slice`` to cells of this matrix. It cuts each long row into pieces that fit an array."""

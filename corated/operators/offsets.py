@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate, assign
 from corated.functions.numeric import round_to
+from corated.operators.alternation import alternating_joins
 from corated.operators.matrix import RatingMatrix, Training
 from corated.operators.ratings import KEY, SIDES, Side, distinct_keys
 from corated.plans.skew import lookup
@@ -23,14 +24,16 @@ def predict_from_offsets(train: Training, queries: DataFrame, iterations: int =
     overall = "double(null)" if mean is None else f"{mean}d"
     offsets = {side: matrix.by(side).rows.selectExpr(f"id AS {side}_id", f"0d AS {side}_offset") for side in SIDES}
 
-    def refit(side: Side, other: Side) -> DataFrame:
-        residuals = lookup(matrix.ratings, offsets[other], f"{other}_id", at_most=matrix.by(other).n_rows)
-        offset = f"sum(rating - {overall} - {other}_offset) / ({1 + penalty}d * count(*))"
-        return aggregate(residuals, [f"{side}_id"], **{f"{side}_offset": offset})
+    with alternating_joins(matrix) as join:
+
+        def refit(side: Side, other: Side) -> DataFrame:
+            offset = f"sum(rating - {overall} - {other}_offset) / ({1 + penalty}d * count(*))"
+            return aggregate(join(offsets[other], other), [f"{side}_id"], **{f"{side}_offset": offset})
+
+        for remaining in reversed(range(iterations)):
+            offsets["item"] = refit("item", "user") if remaining else materialize(refit("item", "user"), "offsets")
+            offsets["user"] = materialize(refit("user", "item"), "offsets")
 
-    for _ in range(iterations):
-        offsets["item"] = refit("item", "user")
-        offsets["user"] = materialize(refit("user", "item"), "offsets")
     answered = distinct_keys(queries)
     for side in SIDES:
         answered = lookup(answered, offsets[side], f"{side}_id", "left")

@@ -11,6 +11,7 @@ import pytest
 import corated
 from corated.functions.columns import aggregate
 from corated.functions.measures import JACCARD
+from corated.operators.alternation import alternating_joins
 from corated.operators.copies import CopyGroups
 from corated.operators.exact_join import prefix_candidates
 from corated.operators.matrix import SparseMatrix
@@ -102,6 +103,18 @@ def test_a_long_row_is_never_packed(skewed):
     assert tuple(matrix.arrays().selectExpr("count(*)", "max(size(members))").first()) == (40_000, 1)
 
 
+def test_alternating_joins_leave_the_ratings_in_place_and_free_them_afterwards(spark, skewed, monkeypatch):
+    matrix = corated.RatingMatrix.of(skewed.selectExpr("id AS user_id", "key AS item_id", "1d AS rating"))
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", 100)
+    with alternating_joins(matrix) as join:
+        for side in ("user", "item"):
+            joined = join(matrix.means(side), side)
+            above_the_ratings, scan, _ = plan_of(joined).partition("InMemoryTableScan")
+            assert scan and "Exchange" not in above_the_ratings and "Sort " not in above_the_ratings
+            assert joined.count() == 60_000
+    assert "InMemoryTableScan" not in plan_of(join(matrix.means("user"), "user"))
+
+
 def test_neither_a_hot_user_nor_copies_make_candidates(spark):
     items = spark.range(5_000)
     with_hot_user = items.selectExpr("id", "explode(array(-1L, 2 * id, 2 * id + 1)) AS member")
