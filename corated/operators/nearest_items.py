@@ -27,6 +27,8 @@ from corated.plans.storage import materialize
 HEAVY_USERS = 63
 HEAVY_USER_ITEMS = 2_000
 
+SIMILARITY = round_to("n_shared / sqrt(sizes)")
+
 
 def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` items of highest cosine among all that share a user with it; ties go to smaller ids."""
@@ -63,7 +65,7 @@ def _contenders(items: SparseMatrix, k: int) -> DataFrame:
     if heavy:
         found = found.unionByName(_through_heavy_users(materialize(cells.where("bit >= 0"), "heavy-users"), k))
         found = aggregate(found, ["a", "b", "sizes"], n_shared="max(n_shared)")
-    return found.selectExpr("a", "b", f"{round_to('n_shared / sqrt(sizes)')} AS similarity", "n_shared")
+    return found.selectExpr("a", "b", f"{SIMILARITY} AS similarity", "n_shared")
 
 
 def _heavy_users(users: SparseMatrix) -> list[int]:
@@ -99,16 +101,23 @@ def _for_long_items(audiences: DataFrame, users: SparseMatrix, items: SparseMatr
 def _through_heavy_users(cells: DataFrame, k: int) -> DataFrame:
     """Pair each of a heavy user's items with those that could be nearest if no lighter user is shared.
 
-    The overlap of such a pair depends only on the still heavier users of each item, so for every combination
-    of those the ``k + 1`` smallest items suffice. The overlaps are lower bounds, and exact for such pairs.
+    The overlap of such a pair depends only on the still heavier users of each item, so for every combination of
+    those the ``k + 1`` smallest items suffice. If none of them is shared, the user's ``k + 1`` smallest items do.
+    The overlaps are lower bounds, and exact for the pairs that share no ordinary user.
     """
-    smallest = top_k(assign(cells, heavier="heavy & ((1L << bit) - 1)"), ["id", "heavier"], ["n", "member"], k + 1)
+    by_size = ["n", "member"]
+    classes = assign(cells, heavier="heavy & ((1L << bit) - 1)")
+    offered = top_k(classes, ["id", "heavier"], by_size, k + 1).selectExpr("*", "true AS shares_heavier")
+    offered = offered.union(top_k(classes, ["id"], by_size, k + 1).selectExpr("*", "false"))
 
-    def side(rows: DataFrame, end: str) -> DataFrame:
-        return rows.selectExpr("id", f"member AS {end}", f"n AS n_{end}", f"heavy AS heavy_{end}")
+    def side(rows: DataFrame, end: str, *more: str) -> DataFrame:
+        return rows.selectExpr("bit", f"member AS {end}", f"n AS n_{end}", f"heavy AS heavy_{end}", *more)
 
-    pairs = salted_join(side(cells, "a"), side(smallest, "b"), ["id"], str(task_count(cells.sparkSession)), by=["a"])
-    return _overlap(pairs.where("a != b"), "0L")
+    salts = str(task_count(cells.sparkSession))
+    pairs = salted_join(side(cells, "a"), side(offered, "b", "shares_heavier"), ["bit"], salts, by=["a"]).where(
+        "(heavy_a & heavy_b) >> bit = 1 AND shares_heavier = (bit_count(heavy_a & heavy_b) > 1) AND a != b"
+    )
+    return top_k(_overlap(pairs, "0L"), ["a"], [f"{SIMILARITY} DESC", "b"], k).drop("place")
 
 
 def _overlap(pairs: DataFrame, ordinary_users: str) -> DataFrame:
