@@ -14,6 +14,7 @@ from corated.operators.holdout import ROW
 from corated.operators.pairs import PAIR, canonical_pairs, pair_set
 from corated.operators.ratings import KEY, valid_ratings
 from corated.plans.skew import lookup
+from corated.plans.storage import materialize
 
 ERROR = "rating - prediction"
 
@@ -75,9 +76,11 @@ def link_precision_recall(found: Links, truth: DataFrame) -> DataFrame:
     return _ratios(aggregate(tallies, **{name: f"sum({name})" for name in tallies.columns}))
 
 
-def mark_best(trials: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Set ``is_best`` on the first row in ``order`` of a table that has one row per setting tried."""
-    return assign(trials, is_best=f"row_number() OVER (ORDER BY {', '.join(order)}) = 1")
+def mark_best(trials: DataFrame, costs: Sequence[str]) -> DataFrame:
+    """Set ``is_best`` on the trial with the least ``costs``, which are compared in turn and leave no tie."""
+    ranked = assign(materialize(trials, "trials"), cost=f"struct({', '.join(costs)})")
+    ranked = ranked.withColumn("least_cost", ranked.selectExpr("min(cost)").scalar())
+    return ranked.selectExpr(*trials.columns, "cost = least_cost AS is_best")
 
 
 def _ratios(counts: DataFrame) -> DataFrame:
