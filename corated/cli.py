@@ -20,10 +20,24 @@ from corated.operators.factors import FactorSettings
 from corated.operators.item_based import DEFAULT_NEIGHBOURS
 from corated.queries.catalogue import all_queries
 from corated.session import job_session
-from corated.sources.readers import read_pairs
+from corated.sources.readers import read_pairs, read_ratings
 from corated.sources.tables import write_table
-from corated.streaming.feeds import text_feed
+from corated.streaming.factors import maintain_factor_model
+from corated.streaming.feeds import change_feed, text_feed
+from corated.streaming.monitoring import predict_arrivals, track_daily_error
 from corated.streaming.rating_files import load_arriving_files
+from corated.streaming.ratings import maintain_item_means, maintain_ratings
+from corated.streaming.similarity import maintain_signatures, maintain_similar_items
+
+MAINTAINED_TABLES = {
+    "ratings": maintain_ratings,
+    "item-means": maintain_item_means,
+    "signatures": maintain_signatures,
+    "similar-items": maintain_similar_items,
+    "factor-model": maintain_factor_model,
+    "predictions": predict_arrivals,
+    "daily-error": track_daily_error,
+}
 
 
 def jaccard(spark: SparkSession, args: Namespace) -> None:
@@ -79,6 +93,13 @@ def follow_files(spark: SparkSession, args: Namespace) -> None:
     load_arriving_files(text_feed(spark, args.files), args.output, args.interval).result()
 
 
+def follow_changes(spark: SparkSession, args: Namespace) -> None:
+    """Bring a maintained table up to date with the changes that have landed in a folder, or keep watching it."""
+    history = read_ratings(spark, args.ratings)
+    changes = change_feed(spark, args.changes)
+    MAINTAINED_TABLES[args.table](history, changes, args.output, interval=args.interval).result().show()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     function = all_queries()[args.name]
@@ -137,6 +158,10 @@ def build_parser() -> ArgumentParser:
     command(load_files, "files", "output")("--strict", action="store_true", help="load only faultless files")
     command(follow_files, "files", "output")("--interval", help="keep running, with a batch every '1 minute', say")
 
+    option = command(follow_changes, "ratings", "changes", "output")
+    option("--table", choices=MAINTAINED_TABLES, default="ratings", help="what to maintain")
+    option("--interval", help="keep running, with a batch every '1 minute', say")
+
     option = command(query)
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     option("data_dir")

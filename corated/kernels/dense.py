@@ -16,6 +16,9 @@ SIMILAR_PAIRS = "a long, b long, similarity double"
 # Single-precision products only shortlist pairs; this margin covers their error many times over.
 MARGIN = 1e-3
 
+# A band or triangle of a product is computed in strips of this many rows, which skips most of the rest.
+STRIP_ROWS = 200
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, as rows of doubles."""
@@ -67,30 +70,32 @@ class UnitVectors:
         ends = self.ids[a[kept]], self.ids[b[kept]]
         return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends), "similarity": similarity[kept]})
 
+    def following_pairs(self, first_rows: int, window: int, threshold: float) -> pa.Table:
+        """The similar pairs of each of the first rows with the ``window - 1`` after it, one strip at a time."""
+        rows = np.arange(len(self.ids))
+        found = [(rows[:0], rows[:0])]
+        for start in range(0, first_rows, STRIP_ROWS):
+            end = min(start + STRIP_ROWS, first_rows)
+            a, b = self.shortlist(rows[start:end], rows[start : end + window], threshold)
+            near = (a < b) & (b < a + window)
+            found.append((a[near], b[near]))
+        return self.verified_pairs(*map(np.concatenate, zip(*found)), threshold)
+
 
 def window_pairs(block: pa.Table, window: int, threshold: float) -> pa.Table:
     """The similar pairs of each ``is_own`` row with the ``window - 1`` rows that follow it by ``rank``."""
     block = block.sort_by("rank")
-    vectors = UnitVectors(block)
-    rows = np.arange(len(block))
-    own = rows[block["is_own"].to_numpy()]
-    found = [(rows[:0], rows[:0])]
-    for start in range(0, len(own), window):
-        a, b = vectors.shortlist(own[start : start + window], rows[start : start + 2 * window], threshold)
-        near = (a < b) & (b < a + window)
-        found.append((a[near], b[near]))
-    return vectors.verified_pairs(*map(np.concatenate, zip(*found)), threshold)
+    return UnitVectors(block).following_pairs(pc.sum(block["is_own"]).as_py(), window, threshold)
 
 
 def tile_pairs(tile: pa.Table, threshold: float) -> pa.Table:
     """The similar pairs between a tile's two sides, or among all its rows if ``is_left`` is null."""
     vectors = UnitVectors(tile)
-    rows = np.arange(len(tile))
     if tile["is_left"].null_count:
-        a, b = vectors.shortlist(rows, rows, threshold)
-        return vectors.verified_pairs(a[a < b], b[a < b], threshold)
+        return vectors.following_pairs(len(tile), len(tile), threshold)
     is_left = tile["is_left"].to_numpy()
-    return vectors.verified_pairs(*vectors.shortlist(rows[is_left], rows[~is_left], threshold), threshold)
+    a, b = vectors.shortlist(np.flatnonzero(is_left), np.flatnonzero(~is_left), threshold)
+    return vectors.verified_pairs(a, b, threshold)
 
 
 def tile_matches(tile: pa.Table, threshold: float) -> pa.Table:

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corated.operators.ratings import current_ratings
 from corated.queries.inputs import destination, history
 from corated.sources.tables import table_path
 from corated.streaming.factors import maintain_factor_model
@@ -51,14 +50,12 @@ def stream_factor_refresh(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_rating_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict each arriving rating with a fixed item-based model."""
-    ratings, changes = _history_and_feed(spark, data_dir)
-    return predict_arrivals(current_ratings(ratings), changes, destination(spark, output)).result()
+    return predict_arrivals(*_history_and_feed(spark, data_dir), destination(spark, output)).result()
 
 
 def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch for drift: a daily error report of fixed item means against the ratings that arrive."""
-    ratings, changes = _history_and_feed(spark, data_dir)
-    return track_daily_error(current_ratings(ratings), changes, destination(spark, output)).result()
+    return track_daily_error(*_history_and_feed(spark, data_dir), destination(spark, output)).result()
 
 
 def _history_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,8 @@ from corated.functions.columns import aggregate, assign
 from corated.functions.errors import error_summary
 from corated.operators.changes import new_interactions
 from corated.operators.item_based import predict_item_based
-from corated.operators.matrix import RatingMatrix, Training
-from corated.operators.ratings import KEY, ON_SCALE, mean_ratings
+from corated.operators.matrix import RatingMatrix
+from corated.operators.ratings import KEY, ON_SCALE, current_ratings, mean_ratings
 from corated.plans.skew import lookup
 from corated.plans.storage import materialize
 from corated.sources.keyed_table import KeyedTable
@@ -23,9 +23,9 @@ MICROSECONDS_PER_DAY = 86_400 * 10**6
 UTC_DAY = f"date_from_unix_date(int(floor(cast(unix_micros(changed_at) AS decimal(19)) / {MICROSECONDS_PER_DAY})))"
 
 
-def predict_arrivals(train: Training, changes: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
-    """Append an item-based prediction for each arriving rating, once per ``change_id``. ``train`` stays fixed."""
-    matrix = RatingMatrix.of(train)
+def predict_arrivals(history: DataFrame, changes: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
+    """Append an item-based prediction for each arriving rating, once per ``change_id``. The model stays fixed."""
+    matrix = RatingMatrix.of(current_ratings(history))
     matrix = replace(matrix, by_item=matrix.by_item.with_stored_arrays())
     schema = "change_id long, user_id long, item_id long, prediction double"
     table = KeyedTable(changes.sparkSession, f"{folder}/predictions", schema)
@@ -37,12 +37,12 @@ def predict_arrivals(train: Training, changes: DataFrame, folder: str, interval:
     return RunningJob(start_batches(arrivals, folder, predict, interval), table.read)
 
 
-def track_daily_error(train: DataFrame, changes: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
-    """Per UTC day, the error histogram and RMSE of ``train``'s item means against the ratings given that day.
+def track_daily_error(history: DataFrame, changes: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
+    """Per UTC day, the error histogram and RMSE of the history's item means against the ratings given that day.
 
     The day is that of ``changed_at``, so a late change revises the stored row of its day.
     """
-    means = materialize(mean_ratings(train, "item").select("item_id", "mean"), "means")
+    means = materialize(mean_ratings(current_ratings(history), "item").select("item_id", "mean"), "means")
     arrivals = new_interactions(changes).where(ON_SCALE).dropDuplicates(["change_id"]).join(means, "item_id")
     days = aggregate(assign(arrivals, rating_day=UTC_DAY), ["rating_day"], **error_summary("rating - mean"))
     schema = ", ".join(f"{name} {data_type}" for name, data_type in days.dtypes)

@@ -9,6 +9,7 @@ import corated
 from corated import cli
 from corated.jobs.rating_files import load_accepted_files, load_files
 from corated.queries import preparation_sql, similarity_sql
+from corated.sources.rating_store import RatingStore
 from corated.sources.readers import read_lines
 from corated.sources.writers import export_scores
 from tests.made_tables import odd_tables, write_line_files
@@ -128,6 +129,7 @@ def command_outputs(spark, line_folder, odd_dir, tmp_path_factory):
         "cosine": ["--threshold", "0.9", ratings],
         "jaccard-from-files": [line_folder],
         "follow-files": [line_folder],
+        "follow-changes": [f"{odd_dir}/ratings.parquet", f"{odd_dir}/rating_changes.parquet"],
         "query": ["mean_ratings", odd_dir, "--output"],
     }
     with pytest.MonkeyPatch.context() as patch:
@@ -160,5 +162,7 @@ def test_the_prediction_commands(command_outputs):
 
 def test_the_table_commands(spark, command_outputs, odd_dir):
     assert_same_table(spark.read.parquet(str(command_outputs("query"))), run_sql(odd_dir, preparation_sql.MEAN_RATINGS))
+    maintained = RatingStore(spark, str(command_outputs("follow-changes") / "ratings"))
+    assert_same_table(maintained.ratings(), run_sql(odd_dir, preparation_sql.MERGE_RATING_CHANGES))
     loaded = spark.read.parquet(str(command_outputs("follow-files") / "ratings" / "*"))
     assert_same_table(loaded, run_sql(odd_dir, preparation_sql.LOAD_RATING_FILES))

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from corated.operators.factors import FactorSettings
-from corated.operators.ratings import current_ratings
 from corated.queries import preparation_sql, streams_sql
 from corated.sources import folders
 from corated.sources.model_store import ModelStore
@@ -51,9 +50,9 @@ def results(spark, odd_dir, folder, tmp_path_factory):
     jobs = {
         "pairs": lambda path: maintain_similar_items(history, changes, path),
         "model": lambda path: maintain_factor_model(history, changes, path, FactorSettings(iterations=3)),
-        "predictions": lambda path: predict_arrivals(current_ratings(history), changes, path),
+        "predictions": lambda path: predict_arrivals(history, changes, path),
         "means": lambda path: maintain_item_means(history, changes, path),
-        "days": lambda path: track_daily_error(current_ratings(history), changes, path),
+        "days": lambda path: track_daily_error(history, changes, path),
         "ratings": lambda path: maintain_ratings(history, changes, path),
         "signatures": lambda path: maintain_signatures(history, changes, path),
         "files": lambda path: load_arriving_files(lines, path),
@@ -82,6 +81,22 @@ def test_the_maintained_table_equals_the_batch_result(name, results, odd_dir):
     assert_same_table(results[name].result(), run_sql(odd_dir, EXPECTED[name]))
 
 
+def test_a_job_that_keeps_running_picks_up_a_file_that_lands_later(spark, odd_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    history = read_table(spark, odd_dir, "ratings")
+    job = maintain_item_means(history, change_feed(spark, str(landing)), str(tmp_path / "job"), "100 milliseconds")
+    try:
+        write_rows(tmp_path / "changes.parquet", "rating_changes", odd_tables()["rating_changes"])
+        (tmp_path / "changes.parquet").rename(landing / "changes.parquet")
+        # The first wait may be ended by a trigger that listed the folder just before the file landed.
+        job.query.processAllAvailable()
+        job.query.processAllAvailable()
+        assert_same_table(job.read(), run_sql(odd_dir, EXPECTED["means"]))
+    finally:
+        job.query.stop()
+
+
 def test_bad_lines_are_quarantined_once(spark, results, folder, odd_dir):
     stored = quarantine(spark, str(folder / "files"))
     assert stored.version() == 3
