@@ -17,20 +17,21 @@ from corated.plans.storage import materialize, materialize_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` of the edges ``a``, ``b`` a ``label`` that it shares with exactly its component.
+    """Give every ``node`` of the stored edges ``a``, ``b`` a ``label`` that it shares with exactly its component.
 
     This is randomised contraction (Bögeholz et al. 2020). In each pass every node merges into the neighbour
     that hashes lowest, which shrinks any graph by a constant factor, so even a chain takes logarithmically
-    many passes. Once the graph is below ``limits.REMAINING_EDGES``, one task labels the remainder.
+    many passes. Once what is left is below ``limits.REMAINING_EDGES``, one task labels that remainder.
     """
     merges = []
-    edges, n_edges = materialize_counting(edges.where("a != b").select("a", "b"), "edges")
-    while n_edges > limits.REMAINING_EDGES:
+    while True:
         luck_a, luck_b = (f"xxhash64({len(merges)}, {end})" for end in "ab")
         lowest = f"min_by(if({luck_a} < {luck_b}, a, b), least({luck_a}, {luck_b}))"
         merges.append(materialize(aggregate(both_ways(edges), ["a"], label=lowest).toDF("node", "label"), "merges"))
-        contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
+        contracted = _relabel(_relabel(edges.select("a", "b"), "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges, n_edges = materialize_counting(canonical_pairs(contracted, "a", "b").distinct(), "edges")
+        if n_edges <= limits.REMAINING_EDGES:
+            break
 
     def label(remainder: pa.Table) -> pa.Table:
         return smallest_connected(remainder)
