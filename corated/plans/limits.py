@@ -1,6 +1,6 @@
 """Size bounds that keep every array, task and broadcast small.
 
-A bound only decides how work is cut up. Whatever exceeds it takes another exact route, so no bound drops
+A bound only decides how work is cut up. Whatever exceeds it takes another route, so no bound drops
 a row. Operators read the bounds when they are called; assign to them to suit unusual executors.
 """
 
