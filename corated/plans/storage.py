@@ -8,9 +8,9 @@ shows the planner the table's true size, so Spark broadcasts it only while it is
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -55,14 +55,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends; a stream would pile them up otherwise."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable]:
+    """Free the scratch tables made inside the block when it ends.
+
+    The block gets a function ``outside``: a table stored by ``outside(materialize, rows, name)`` outlasts it.
+    """
     folder = scratch_path(spark, "scope")
     file_system, location = folders.resolve(spark, folder)
     file_system.mkdirs(location)
+    enclosing = copy_context()
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield enclosing.run
     finally:
         _scope_folder.reset(token)
         file_system.delete(location, True)
