@@ -43,6 +43,13 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[part].fill_null("") for part in chunk_slices(texts, CHUNK_BYTES))
 
 
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` has about ``size`` bytes."""
+    return (batch[part] for batch in batches for part in chunk_slices(batch[column], size))
+
+
 def lower_words(texts: pa.Array, digits: bool) -> Words:
     """The runs of letters and marks in lower case; ``digits`` says whether 0-9 belong to words or part them."""
     letters = np.array([byte > 127 or chr(byte).isalpha() or digits and chr(byte).isdigit() for byte in range(256)])

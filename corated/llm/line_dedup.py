@@ -41,14 +41,24 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, rarity_slots: int
         removed = outside(Findings.store, aggregate(later, KEY, gone="sort_array(collect_set(line_no))"), "size(gone)")
     rows = assign(removed.onto(packed(documents)), gone="coalesce(gone, array())", lines=r"split(row.text, '\n')")
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), gone), number -> lines[number]), '\n')"
-    result = unpacked(
+    return unpacked(
         rows,
         text=f"if(size(gone) = 0, row.text, {kept})",
         n_lines="bigint(coalesce(array_size(lines), 0))",
         n_removed="bigint(size(gone))",
         removed_lines="gone",
     )
-    return result
+
+
+def drop_repeated_lines(documents: DataFrame, length_column: str | None = None, **options) -> DataFrame:
+    """The same columns after ``dedup_lines``, without the documents that it strips of all their words.
+
+    ``length_column`` is set to the new number of characters where the text has changed.
+    """
+    deduped = dedup_lines(documents.selectExpr("doc_id", "text", "struct(*) AS given"), **options)
+    left = deduped.where(r"n_removed = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
+    changes = {"text": "text", length_column: f"if(n_removed = 0, given.`{length_column}`, length(text))"}
+    return left.selectExpr(*(f"{changes.get(name, f'given.`{name}`')} AS `{name}`" for name in documents.columns))
 
 
 def _later_matches(documents: DataFrame, threshold: Fraction, rarity_slots: int) -> DataFrame:

@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from corated.llm.decontamination import find_contamination
+from corated.llm.language_id import fit_language_model, identify_languages, read_vocabulary
 from corated.llm.line_dedup import dedup_lines
 from corated.llm.mixing import Mixture, mix_sources, weights_in_turn
+from corated.llm.pii import replace_personal_data
+from corated.llm.quality import fit_line_model, judge_quality, weak_line_labels
 from corated.llm.simhash import simhash_components
+from corated.llm.substring_dedup import remove_repeated_substrings
 from corated.llm.tables import read_table
+from corated.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from corated.llm.url_filter import ALLOW, BLOCK, filter_urls
 
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+SURROGATE_KEY_SETTING = "spark.corated.surrogates.secret"
+
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
+
+# The documents whose labels the models never see, so that their accuracy can be measured.
+LANGUAGE_HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 4 = 2, false)"
+TOXICITY_HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
 
 
 def production_mix(documents: DataFrame) -> Mixture:
@@ -19,11 +36,47 @@ def production_mix(documents: DataFrame) -> Mixture:
     return mix_sources(documents, weights_in_turn(documents, [3, 1, 2]), volume=1.5, max_epochs=2)
 
 
+def production_toxicity_model(documents: DataFrame, sf_dir: str) -> ToxicityModel:
+    """The model of the ``labels`` in ``sf_dir`` that are not held out."""
+    labels = read_table(documents.sparkSession, sf_dir, "labels")
+    return fit_toxicity_model(documents, labels.where(f"NOT {TOXICITY_HELD_OUT}"))
+
+
+def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with made-up values in place of its personal data.
+
+    The key is the setting ``SURROGATE_KEY_SETTING``. Without it a publicly known key is used, which is fit for trials
+    only: whoever knows the key can test guesses at the real values.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "trial key")
+    replaced = replace_personal_data(_texts(spark, sf_dir), key.encode())
+    return replaced.selectExpr("doc_id", "text", "bigint(size(entities)) AS n_entities", "entities")
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that share 80% of their words with an earlier line."""
     return dedup_lines(_texts(spark, sf_dir))
 
 
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model of the three quarters that are not held out."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = fit_language_model(documents.where(f"NOT {LANGUAGE_HELD_OUT}"), read_vocabulary())
+    identified = identify_languages(_texts(spark, sf_dir), model)
+    return identified.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats 100 earlier bytes, and a digest of the rest."""
+    return remove_repeated_substrings(_texts(spark, sf_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint over three-word shingles, and its group among those within two bits."""
     return simhash_components(_texts(spark, sf_dir)).selectExpr(
@@ -31,6 +84,14 @@ def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, its share of content, and whether it is kept."""
+    documents = _texts(spark, sf_dir)
+    model = fit_line_model(weak_line_labels(documents, read_table(spark, sf_dir, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(documents, model).select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
     return find_contamination(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark")).selectExpr(
@@ -43,9 +104,16 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, with the labelled examples that voted on it."""
+    documents = _texts(spark, sf_dir)
+    scored = score_toxicity(documents, production_toxicity_model(documents, sf_dir))
+    return scored.selectExpr("doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", "predicted", "evidence", "terms")
+
+
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict of ``URL_RULES`` on every page; pages that no rule fits are allowed."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES, strict=True)), names=["host", "path", "verdict"]))
     return filter_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
