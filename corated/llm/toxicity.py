@@ -163,17 +163,24 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def _telling_terms(sample: DataFrame, base_rate: float, settings: ToxicitySettings) -> pa.Array:
-    """The terms whose examples are toxic so often that chance would explain about one of all the terms tested."""
+    """The terms whose examples are toxic so often that chance would explain about one of all the terms tested.
+
+    An example counts more for a stem of which it has several words, but not for repeating one.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             words = lower_words(batch["text"], digits=True)
             forms = _forms(words.distinct).dictionary_encode()
-            cells = _count(words.rows, words.codes, forms.indices, len(batch))
-            toxic = np.bincount(cells.terms, batch["label"].to_numpy()[cells.rows]).astype(np.int64)
-            yield pa.record_batch({"term": forms.dictionary, "n": np.bincount(cells.terms), "toxic": toxic})
-
-    counts = sample.mapInArrow(count, "term string, n long, toxic long")
+            once = np.sort(words.rows << 32 | words.codes)
+            once = once[run_starts(once)]
+            cells = _count(once >> 32, once & 2**32 - 1, forms.indices, len(batch))
+            weights = 1 + np.log(cells.values)
+            toxic = np.bincount(cells.terms, weights * batch["label"].to_numpy()[cells.rows])
+            if len(toxic):
+                yield pa.record_batch({"term": forms.dictionary, "n": np.bincount(cells.terms, weights), "toxic": toxic})
+
+    counts = sample.mapInArrow(count, "term string, n double, toxic double")
     tested = aggregate(counts, ["term"], n="sum(n)", rate="sum(toxic) / sum(n)").where(f"n >= {_MIN_EXAMPLES}")
     tested, observed = materialize_observing(tested, "terms", n="count(*)")
     odds = settings.min_odds_ratio * base_rate / (1 - base_rate)
