@@ -86,8 +86,9 @@ _DETECTORS = (
     ),
     _Detector(
         "card",
-        r"(?a)(?<!\d)([2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?!\d)",
-        is_valid=lambda digits: luhn_remainder(digits) == 0,
+        r"(?a)(?<!\d)(\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?!\d)",
+        # A number of the usual length is private even if it is mistyped.
+        is_valid=lambda digits: len(digits) == 16 or luhn_remainder(digits) == 0,
     ),
     _Detector("ssn", r"(?a)(?<![\d-])(\d{3}-\d\d-\d{4})(?![\d-])"),
     _Detector("ip", rf"(?a)(?<!\d)(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)", str),
