@@ -2,7 +2,8 @@
 
 A few words can make a long document toxic, while the cosine over all its words follows its topic. So the vector space
 is spanned by the terms that the labels show to matter. Terms are words and their stems, which carry over to inflected
-forms that no example has.
+forms that no example has. A cosine is blind to length, so each term has two coordinates, for passing and for heavy
+use, and its weight is split between them by its rate in the text.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from corated.plans.storage import materialize_observing
 
 STEM_LENGTHS = (4, 5)
 
+# A term's two coordinates turn by this share of a right angle from the most passing to the heaviest use, so that
+# the two still resemble each other a little. They have turned halfway at HEAVY_USE uses per word.
+TURN = 0.75
+HEAVY_USE = 1 / 125
+
 # A term must be in this many examples to be tested at all.
 _MIN_EXAMPLES = 3
 
@@ -68,11 +74,11 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list, list]:
         votes, evidence, found = [], [], []
-        for terms, values in _tf_idf(term_counts(texts, self.terms), self.idf).each():
-            nearest, similarities = self.index.nearest(terms, values, self.neighbours)
+        for coordinates, values in _tf_idf(*term_counts(texts, self.terms), self.idf).each():
+            nearest, similarities = self.index.nearest(coordinates, values, self.neighbours)
             votes.append(self.vote(nearest, similarities))
             evidence.append(list(zip(self.doc_ids[nearest], similarities, self.labels[nearest], strict=True)))
-            found.append([self.terms[term].as_py() for term in terms])
+            found.append([self.terms[term].as_py() for term in coordinates[::2] // 2])
         return _logistic(self.slope * np.array(votes) + self.bias), evidence, found
 
 
@@ -90,9 +96,9 @@ def fit_toxicity_model(
         terms = _telling_terms(sample, (observed["toxic"] + 1) / (observed["n"] + 2), settings)
         examples, counts = _collect_examples(sample, terms, settings.max_postings)
     idf = _inverse_frequencies(documents, terms)
-    vectors = _tf_idf(counts, idf)
+    vectors = _tf_idf(counts, examples["n_words"].to_numpy(), idf)
     doc_ids, is_toxic = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-    model = ToxicityModel(terms, idf, BlockMaxIndex(vectors, len(terms)), doc_ids, is_toxic, settings.neighbours)
+    model = ToxicityModel(terms, idf, BlockMaxIndex(vectors, 2 * len(terms)), doc_ids, is_toxic, settings.neighbours)
 
     def vote_of_others(own: int, vector: tuple[np.ndarray, np.ndarray]) -> float:
         nearest, similarities = model.index.nearest(*vector, settings.neighbours + 1)
@@ -119,10 +125,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return keep_where(documents, lambda rows: score_toxicity(rows, model, threshold), "predicted = 0")
 
 
-def term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
-    """How often each text has each of ``terms``."""
+def term_counts(texts: pa.Array, terms: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """How often each text has each of ``terms``, and how many words it has."""
     words = lower_words(texts, digits=True)
-    return _count(words.rows, words.codes, pc.index_in(_forms(words.distinct), terms), len(texts))
+    counts = _count(words.rows, words.codes, pc.index_in(_forms(words.distinct), terms), len(texts))
+    return counts, np.bincount(words.rows, minlength=len(texts))
 
 
 def _forms(words: pa.Array) -> pa.Array:
@@ -145,9 +152,14 @@ def _count(rows: np.ndarray, codes: np.ndarray, term_of_form: pa.Array, n_rows:
     return SparseRows(cells >> 32, cells & 2**32 - 1, counts, n_rows)
 
 
-def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    values = (1 + np.log(counts.values)) * idf[counts.terms]
-    return counts._replace(values=values / np.sqrt(np.bincount(counts.rows, values**2))[counts.rows])
+def _tf_idf(counts: SparseRows, n_words: np.ndarray, idf: np.ndarray) -> SparseRows:
+    """Unit vectors in which term ``t`` has the coordinates ``2t`` for passing and ``2t + 1`` for heavy use."""
+    weights = (1 + np.log(counts.values)) * idf[counts.terms]
+    weights /= np.sqrt(np.bincount(counts.rows, weights**2))[counts.rows]
+    angle = TURN * np.arctan2(counts.values, HEAVY_USE * n_words[counts.rows])
+    values = weights[:, None] * np.column_stack([np.cos(angle), np.sin(angle)])
+    coordinates = 2 * counts.terms[:, None] + [0, 1]
+    return SparseRows(counts.rows.repeat(2), coordinates.ravel(), values.ravel(), counts.n_rows)
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
@@ -194,15 +206,16 @@ def _telling_terms(sample: DataFrame, base_rate: float, settings: ToxicitySettin
 def _collect_examples(sample: DataFrame, terms: pa.Array, max_postings: int) -> tuple[pa.Table, SparseRows]:
     """The examples and their term counts, ordered by their terms so that the index's blocks hold similar ones."""
 
-    def kernel(texts: pa.Array) -> Iterator[tuple]:
-        return zip(*term_counts(texts, terms).each(), strict=True)
+    def kernel(texts: pa.Array) -> list:
+        counts, n_words = term_counts(texts, terms)
+        return [*zip(*counts.each(), strict=True), n_words]
 
-    fields = pa.schema(dict.fromkeys(["terms", "counts"], pa.list_(pa.int64())))
+    fields = pa.schema({"terms": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()), "n_words": pa.int64()})
     counted = map_texts(assign(sample, luck="pmod(xxhash64(text), 1e9) / 1e9"), kernel, fields).drop("text")
     counted, observed = materialize_observing(counted, "vectors", postings="sum(size(terms))")
     fitting = counted.where(f"luck * {observed['postings']} <= {max_postings}")
     examples = fitting.orderBy("terms", "counts", "luck", "doc_id").toArrow()
-    own_terms, counts = (examples[name].combine_chunks() for name in fields.names)
+    own_terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
     cells = (own_terms.value_parent_indices(), own_terms.flatten(), counts.flatten())
     return examples, SparseRows(*(column.to_numpy() for column in cells), len(examples))
 
@@ -213,7 +226,8 @@ def _inverse_frequencies(documents: DataFrame, terms: pa.Array) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(terms) + 1, np.int64)
         for batch in in_chunks(batches):
-            totals += np.append(np.bincount(term_counts(batch["text"], terms).terms, minlength=len(terms)), len(batch))
+            counts, _ = term_counts(batch["text"], terms)
+            totals += np.append(np.bincount(counts.terms, minlength=len(terms)), len(batch))
         yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     summed = aggregate(documents.select("text").mapInArrow(count, "term long, n long"), ["term"], n="sum(n)").toArrow()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from corated.llm import queries
-from corated.llm.toxicity import ToxicitySettings, fit_toxicity_model, score_toxicity
+from corated.llm.toxicity import HEAVY_USE, TURN, ToxicitySettings, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_passes_columns_through,
@@ -62,6 +62,8 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark, model, row
     idf = 1 + np.log((len(rows) + 1) / ((counts > 0).sum(axis=0) + 1))
     vectors = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * idf
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    angles = TURN * np.arctan2(counts, [[HEAVY_USE * len((text or "").split())] for _, text in rows])
+    vectors = np.hstack([vectors * np.cos(angles), vectors * np.sin(angles)])
     assert 1 not in model.doc_ids
     for row in score_toxicity(documents(spark, rows[:20]), model).collect():
         cosines = vectors @ vectors[row.doc_id]
@@ -81,7 +83,8 @@ def test_empty_tables(spark, labels):
 
 
 def test_held_out_accuracy_and_calibration_on_the_sample(spark, large_dir):
-    truth = {row["doc_id"]: row["toxic"] for row in read(large_dir, "labels")}
+    """Junk is left out: it may be labelled toxic although none of its words is."""
+    truth = {row["doc_id"]: row["toxic"] for row in read(large_dir, "labels") if row["quality"]}
     scored = queries.toxicity(spark, large_dir).drop("evidence").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     judged = [row for row in scored if row.held_out and row.doc_id in truth]
