@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 
+from corated.kernels.arrays import ranges
+
 
 def smallest_connected(edges: pa.Table) -> pa.Table:
     """Give each ``node`` of the edges ``a``, ``b`` the smallest node that it is connected to, as ``label``."""
@@ -25,19 +25,17 @@ def smallest_connected(edges: pa.Table) -> pa.Table:
 
 def peel(cells: pa.Table, min_cells: int) -> pa.Table:
     """The (``side``, ``id``) whose count, ``n_user`` or ``n_item``, falls below ``min_cells`` as the weak leave."""
-    counts, partners = {}, defaultdict(list)
-    for cell in cells.to_pylist():
-        user = ("user", cell["user_id"])
-        item = ("item", cell["item_id"])
-        counts[user] = cell["n_user"]
-        counts[item] = cell["n_item"]
-        partners[user].append(item)
-        partners[item].append(user)
-    removed = [node for node, n in counts.items() if n < min_cells]
-    for node in removed:
-        for partner in partners[node]:
-            counts[partner] -= 1
-            if counts[partner] == min_cells - 1:
-                removed.append(partner)
-    columns = [[side for side, _ in removed], [key for _, key in removed]]
-    return pa.table(columns, schema=pa.schema({"side": pa.string(), "id": pa.int64()}))
+    users, first_of_user, user = np.unique(cells["user_id"].to_numpy(), return_index=True, return_inverse=True)
+    items, first_of_item, item = np.unique(cells["item_id"].to_numpy(), return_index=True, return_inverse=True)
+    counts = np.append(cells["n_user"].to_numpy()[first_of_user], cells["n_item"].to_numpy()[first_of_item])
+    ends = np.append(user, item + len(users))
+    partners, degrees = np.roll(ends, len(cells))[np.argsort(ends)], np.bincount(ends)
+    starts = np.cumsum(degrees) - degrees
+    leaving = np.flatnonzero(counts < min_cells)
+    while len(leaving):
+        hit, losses = np.unique(partners[ranges(starts[leaving], degrees[leaving])[1]], return_counts=True)
+        leaving = hit[(counts[hit] >= min_cells) & (counts[hit] - losses < min_cells)]
+        counts[hit] -= losses
+    gone = np.flatnonzero(counts < min_cells)
+    sides = pa.array(np.where(gone < len(users), "user", "item"), pa.string())
+    return pa.table({"side": sides, "id": np.concatenate([users, items], dtype=np.int64)[gone]})

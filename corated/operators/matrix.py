@@ -11,7 +11,7 @@ from corated.functions.columns import aggregate, assign
 from corated.operators.ratings import KEY, OTHER_SIDE, Side, distinct_keys
 from corated.plans import limits
 from corated.plans.concurrency import run_together
-from corated.plans.skew import bucket_of, each_bucket, lookup
+from corated.plans.skew import bucket_of, each_bucket, fan_out, lookup
 from corated.plans.storage import materialize, materialize_observing
 
 
@@ -70,10 +70,15 @@ class SparseMatrix:
 
         A small ``at_most``, which bounds the number of requests, sends them to the cells where those lie.
         """
-        if at_most <= limits.BROADCAST_ROWS or not self.has_long_rows:
-            return lookup(self.cells.withColumnRenamed("id", on), requests, on, at_most=at_most)
-        cells = self.with_slices(self.cells).withColumnRenamed("id", on)
-        return lookup(cells, self.for_each_slice(requests, on), [on, "slice"]).drop("slice")
+        cells = self.cells.withColumnRenamed("id", on)
+        if at_most <= limits.BROADCAST_ROWS or self.longest <= limits.TASK_COPIES:
+            return lookup(cells, requests, on, at_most=at_most)
+        return fan_out(requests, cells, on, "member", self.rows.selectExpr(f"id AS {on}", "n"), self.n_cells)
+
+    def as_sets(self) -> SparseMatrix:
+        """The same rows with every value taken as 1."""
+        rows = assign(self.rows, total="n", mass="n")
+        return replace(self, cells=self.cells.select("id", "member"), rows=rows, stored_arrays=None)
 
     def for_each_slice(self, requests: DataFrame, on: str) -> DataFrame:
         """Repeat each request for every ``slice`` of the row it names."""
@@ -117,16 +122,20 @@ class RatingMatrix:
     by_item: SparseMatrix
 
     @classmethod
-    def of(cls, train: Training) -> RatingMatrix:
-        """``train`` must hold valid ratings and, for the neighbourhood methods, one per key."""
+    def of(cls, train: Training, **item_summaries: str) -> RatingMatrix:
+        """``train`` must hold valid ratings and, for the neighbourhood methods, one per key.
+
+        A new matrix also takes the aggregates in ``item_summaries``, in the same pass as the items' totals.
+        """
         if isinstance(train, cls):
             return train
         typed = train.selectExpr(*(f"bigint({key}) AS {key}" for key in KEY), "double(rating) AS rating")
         ratings = materialize(typed, "train")
+        item_cells = ratings.selectExpr("item_id AS id", "user_id AS member", "rating AS value")
         by_user, by_item = run_together(
             train.sparkSession,
             lambda: SparseMatrix.of(ratings.selectExpr("user_id AS id", "item_id AS member", "rating AS value")),
-            lambda: SparseMatrix.of(ratings.selectExpr("item_id AS id", "user_id AS member", "rating AS value")),
+            lambda: SparseMatrix.of(item_cells, **item_summaries),
         )
         return cls(ratings, by_user, by_item)
 

@@ -14,7 +14,7 @@ from corated.operators.jaccard import exact_jaccard_links
 from corated.operators.pairs import both_ways
 from corated.operators.ratings import KEY, distinct_keys
 from corated.plans.ranking import top_k
-from corated.plans.skew import lookup
+from corated.plans.skew import fan_out, lookup
 from corated.plans.storage import materialize
 
 # Users with fewer items than this match each other by accident.
@@ -34,7 +34,7 @@ def recommend_from_similar_items(train: DataFrame, k: int = 10, threshold: float
     edges = both_ways(links.table.where("a != b"))
     groups = links.groups
     led = lookup(ratings, groups.rows.selectExpr("id AS item_id", "leader AS a"), "item_id")
-    reached = lookup(led, edges, "a").selectExpr("user_id", "b AS item_id", "similarity", "rating")
+    reached = fan_out(led, edges, "a", "b").selectExpr("user_id", "b AS item_id", "similarity", "rating")
     scores = aggregate(lookup(reached, ratings, KEY, "left_anti"), KEY, score=SCORE)
     return _best(groups.expand(scores, "item_id", groups.first_copies(k)), k)
 
@@ -46,7 +46,7 @@ def recommend_from_similar_users(
     ratings = materialize(train.selectExpr(*ROW), "train")
     links = exact_jaccard_links(ratings.selectExpr("user_id AS id", "item_id AS member"), threshold, min_items)
     chosen = links.groups.nearest(both_ways(links.table), peers).selectExpr("a", "b AS user_id", "similarity")
-    reached = lookup(materialize(chosen, "peers"), ratings, "user_id")
+    reached = fan_out(materialize(chosen, "peers"), ratings, "user_id", "item_id")
     reached = reached.selectExpr("a AS user_id", "item_id", "similarity", "rating")
     return _best(aggregate(lookup(reached, ratings, KEY, "left_anti"), KEY, score=SCORE), k)
 

@@ -8,6 +8,7 @@ so a task that is run again sends its rows to the same places.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from corated.functions.columns import aggregate, assign
 from corated.plans import limits
 
+log = logging.getLogger(__name__)
+
 SKEW_JOIN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -29,6 +32,7 @@ def enable_skew_joins(spark: SparkSession) -> None:
     """Apply those of ``SKEW_JOIN_SETTINGS`` that the session's owner has left unset."""
     for setting, value in SKEW_JOIN_SETTINGS.items():
         if spark.conf.get(setting, None) is None:
+            log.info("Setting %s to %s, so that Spark splits the hot keys of joins", setting, value)
             spark.conf.set(setting, value)
 
 
@@ -69,6 +73,27 @@ def lookup(
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)
 
 
+def fan_out(
+    rows: DataFrame, table: DataFrame, on: str, by: str, sizes: DataFrame | None = None, table_rows: float = math.inf
+) -> DataFrame:
+    """Inner join in which each of ``rows`` may find very many partners in the stored ``table``.
+
+    A key's partners are cut by a hash of ``by`` into slices of ``limits.TASK_COPIES``, and a row goes to each slice.
+    The output of a task is then a bounded multiple of its input, which is what ``lookup`` needs. ``sizes`` has each
+    key's ``n`` partners and ``table_rows`` their total, if these are known.
+    """
+    sizes = aggregate(table, [on], n="count(*)") if sizes is None else sizes
+    large = sizes.where(f"n > {limits.TASK_COPIES}").selectExpr(on, f"ceil(n / {limits.TASK_COPIES}) AS slices")
+
+    def sliced(side: DataFrame, number: str) -> DataFrame:
+        counted = lookup(side, large, on, "left", at_most=table_rows / limits.TASK_COPIES)
+        return counted.selectExpr(*side.columns, f"{number} AS slice")
+
+    slices = "coalesce(slices, 1)"
+    joined = lookup(sliced(rows, each_bucket(slices)), sliced(table, bucket_of([by], slices)), [on, "slice"])
+    return joined.drop("slice")
+
+
 def salted_join(dealt: DataFrame, copied: DataFrame, on: Sequence[str], salts: str, by: Sequence[str]) -> DataFrame:
     """Inner many-to-many join in which each key is shared among ``salts`` tasks.
 
