@@ -79,7 +79,7 @@ def item_based(spark: SparkSession, args: Namespace) -> None:
 
 def factor_model(spark: SparkSession, args: Namespace) -> None:
     """Predict the test ratings from a factor model."""
-    settings = FactorSettings(args.rank, args.iterations, args.penalty, args.seed, args.blocks)
+    settings = FactorSettings(args.rank, args.iterations, args.penalty, args.seed)
     _predict(spark, args, partial(predictions.factor_model, rescale=not args.raw, settings=settings))
 
 
@@ -131,7 +131,7 @@ def build_parser() -> ArgumentParser:
     option("--bits", type=int, default=BeamSearch.bits, help="length of a sign signature")
     option("--orderings", type=int, default=BeamSearch.orderings, help="number of bit orders to sort by")
     option("--neighbours", type=int, default=BeamSearch.neighbours, help="length of the window in each order")
-    option("--min-recall", type=float, default=DEFAULT_MIN_RECALL, help="search exactly rather than find less")
+    option("--min-recall", type=float, default=DEFAULT_MIN_RECALL, help="widen the window until it finds this share")
 
     command(judge_pairs, "found", "truth")
 
@@ -152,7 +152,6 @@ def build_parser() -> ArgumentParser:
     option("--iterations", type=int, default=FactorSettings.iterations, help="number of alternations")
     option("--penalty", type=float, default=FactorSettings.penalty, help="regularisation per rating")
     option("--seed", type=int, default=FactorSettings.seed, help="seed of the starting vectors")
-    option("--blocks", type=int, help="parallelism of the fit, if it is not to follow the data")
     option("--raw", action="store_true", help="do not stretch the scores to 0-5")
 
     command(load_files, "files", "output")("--strict", action="store_true", help="load only faultless files")

@@ -19,14 +19,11 @@ SORTED_ROWS = 250_000
 # The most rows on either side of a tile, within which every left row meets every right row.
 TILE_ROWS = 2_000
 
-# The most rows of a group of copies that one task pairs with others.
+# The most rows of one key, such as a group of copies, that one task pairs with others.
 TASK_COPIES = 200
 
 # A graph is contracted until it has this many edges at most; one task then labels what is left.
 REMAINING_EDGES = 200_000
 
-# The most ratings of one user or item that go into one block of Spark ML's factorisation.
-FACTOR_ROW_RATINGS = 250_000
-
 # The most item factors that are broadcast for one pass of the recommendation search.
 SHORTLIST_ITEMS = 200_000
