@@ -20,6 +20,16 @@ FINGERPRINT = ("n", "hash_0", "hash_1")
 SKETCH = {f"sketch_{word}": f"bit_xor(if(getbit(hash(member), 6) = {word}, 1L << hash(member), 0))" for word in (0, 1)}
 
 
+def content_hashes(content: str, seed: int = 0) -> dict[str, str]:
+    """The two halves of a 128-bit hash of some columns."""
+    return {f"hash_{half}": f"xxhash64({2 * seed + half}, {content})" for half in (0, 1)}
+
+
+def copy_summaries(content: str = "member", seed: int = 0) -> dict[str, str]:
+    """The aggregates over a row's cells that ``CopyGroups.among`` and the joins need."""
+    return {name: f"bit_xor({half})" for name, half in content_hashes(content, seed).items()} | SKETCH
+
+
 @dataclass(frozen=True)
 class CopyGroups:
     """The groups of equal rows of a matrix.
@@ -38,13 +48,17 @@ class CopyGroups:
     def of(cls, cells: DataFrame, min_size: int = 1, seed: int = 0, **aggregates: str) -> CopyGroups:
         """Group the rows of at least ``min_size`` cells. ``cells`` and ``aggregates`` go to ``SparseMatrix.of``."""
         content = ", ".join(column for column in cells.columns if column != "id")
-        hashes = {f"hash_{half}": f"bit_xor(xxhash64({2 * seed + half}, {content}))" for half in (0, 1)}
-        matrix = SparseMatrix.of(cells, **hashes, **SKETCH, **aggregates)
+        return cls.among(SparseMatrix.of(cells, **copy_summaries(content, seed), **aggregates), min_size)
+
+    @classmethod
+    def among(cls, matrix: SparseMatrix, min_size: int = 1) -> CopyGroups:
+        """Group a matrix whose ``rows`` already have their ``FINGERPRINT``."""
+        kept = [column for column in ("n", "mass", *SKETCH) if column in matrix.rows.columns]
         eligible = matrix.rows.where(f"n >= {min_size}")
         groups = aggregate(eligible, FINGERPRINT, leader="min(id)", copies="count(*)")
         grouped = lookup(eligible, groups, FINGERPRINT, at_most=matrix.n_rows)
         rows, sizes = materialize_observing(
-            grouped.selectExpr("id", "n", "mass", *SKETCH, "leader", "copies"),
+            grouped.selectExpr("id", *kept, "leader", "copies"),
             "groups",
             n_groups="count_if(id = leader)",
             most_copies="max(copies)",

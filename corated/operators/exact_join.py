@@ -30,9 +30,12 @@ HASH_BITS = 56
 PLACE = f"(least(floor(3 * log2(frequency)), 127) << {HASH_BITS}) | (xxhash64(member) >>> {64 - HASH_BITS})"
 
 
-def exact_links(groups: CopyGroups, measure: Measure, threshold: float) -> Links:
-    """Link all rows whose similarity is at least ``threshold``."""
-    return verified_links(groups, prefix_candidates(groups, measure, threshold), measure, threshold)
+def exact_links(groups: CopyGroups, measure: Measure, threshold: float, touching: DataFrame | None = None) -> Links:
+    """Link all rows whose similarity is at least ``threshold``.
+
+    With ``touching``, two groups are compared only if one of them holds an ``id`` of that table.
+    """
+    return verified_links(groups, prefix_candidates(groups, measure, threshold, touching), measure, threshold)
 
 
 def verified_links(groups: CopyGroups, candidates: DataFrame, measure: Measure, threshold: float) -> Links:
@@ -49,7 +52,9 @@ def scored_links(overlaps: DataFrame, measure: Measure, threshold: float) -> Dat
     return filter_similar(assign(overlaps, similarity=similarity), threshold)
 
 
-def prefix_candidates(groups: CopyGroups, measure: Measure, threshold: float) -> DataFrame:
+def prefix_candidates(
+    groups: CopyGroups, measure: Measure, threshold: float, touching: DataFrame | None = None
+) -> DataFrame:
     """Distinct pairs of leaders ``a`` < ``b``, with sizes and masses, that include all that reach the threshold."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
@@ -62,8 +67,15 @@ def prefix_candidates(groups: CopyGroups, measure: Measure, threshold: float) ->
     # Of two rows, x is the one with the greater share still to come, which must meet the stricter bound.
     x, y = (fronts.toDF("member", "frequency", *(f"{field}_{end}" for field in fields)) for end in "xy")
     x = x.where(f"rest_x >= {measure.share_of_one(aim)}d * mass_x")
+    keys = ["member"]
+    if touching is not None:
+        wanted = lookup(groups.rows, touching, "id", "left_semi").selectExpr("leader", "true").distinct()
+        x, y = (lookup(side, wanted.toDF(key, "wanted"), key, "left") for side, key in ((x, "id_x"), (y, "id_y")))
+        x = assign(x, wanted="wanted IS NOT NULL")
+        y = assign(y, wanted="explode(if(wanted, array(true, false), array(true)))")
+        keys.append("wanted")
     matches = (
-        salted_join(y, x, ["member"], f"ceil(frequency / {limits.TILE_ROWS})", by=["id_y"])
+        salted_join(y, x, keys, f"ceil(frequency / {limits.TILE_ROWS})", by=["id_y"])
         .where("rest_x / mass_x > rest_y / mass_y OR rest_x / mass_x = rest_y / mass_y AND id_x < id_y")
         .where(f"{measure.score(_greatest_dot(groups), 'mass_x', 'mass_y')} >= {aim}d")
     )

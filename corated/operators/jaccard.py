@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from corated.functions.columns import aggregate, assign
 from corated.functions.measures import DEFAULT_THRESHOLD, JACCARD, cosine, jaccard
 from corated.functions.minhash import MinHash, agreement
-from corated.operators.copies import CopyGroups, Links
+from corated.operators.copies import CopyGroups, Links, copy_summaries
 from corated.operators.exact_join import exact_links, verified_links
 from corated.operators.matrix import SparseMatrix, set_cells
 from corated.operators.overlap import pair_overlaps
@@ -82,24 +82,36 @@ def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return signed.selectExpr(*PAIR, f"{agreement('signature_a', 'signature_b')} AS estimate")
 
 
-def banded_links(cells: DataFrame, threshold: float = DEFAULT_THRESHOLD, minhash: MinHash = MinHash()) -> Links:
+def banding_summaries(minhash: MinHash) -> dict[str, str]:
+    """The aggregates over a set's members that ``banded_links`` needs."""
+    return copy_summaries() | {"buckets": minhash.hashed_buckets("member")}
+
+
+def banded_links(
+    sets: DataFrame | SparseMatrix,
+    threshold: float = DEFAULT_THRESHOLD,
+    minhash: MinHash = MinHash(),
+    touching: DataFrame | None = None,
+) -> Links:
     """Link the sets that share a bucket and whose exact similarity reaches the threshold.
 
     Pairing the contents of crowded buckets would be quadratic. Buckets are crowded when one member is in very
     many sets, which is measured, and on any sizeable input under the classic family, whose hash values are few.
     The two tests then swap: pairs come from the prefix-filtered join and stay if they share a bucket. Both
     orders give the same links.
+
+    ``sets`` are distinct cells, or a matrix with the ``banding_summaries``. ``touching`` is as in ``exact_links``.
     """
-    groups = CopyGroups.of(cells, buckets=minhash.hashed_buckets("member"))
-    matrix = groups.matrix
-    if minhash.family != "classic":
+    matrix = sets if isinstance(sets, SparseMatrix) else SparseMatrix.of(sets, **banding_summaries(minhash))
+    groups = CopyGroups.among(matrix)
+    if minhash.family != "classic" and touching is None:
         leaders = lookup(matrix.rows.selectExpr("id", "n", "buckets"), groups.leaders, "id", "left_semi")
         shared, load = materialize_observing(
             _shared_buckets(_one_row_per_band(leaders, minhash)), "buckets", lookups="sum((size - 1) / 2 * n)"
         )
         if load["lookups"] <= BUCKET_LOOKUPS_PER_CELL * matrix.n_cells:
             return verified_links(groups, _bucket_pairs(shared), JACCARD, threshold)
-    exact = exact_links(groups, JACCARD, threshold).table
+    exact = exact_links(groups, JACCARD, threshold, touching).table
     found = matrix.describe(exact, "buckets").where(minhash.share_a_bucket("buckets_a", "buckets_b"))
     return Links(groups, found.selectExpr(*exact.columns))
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from corated.functions.columns import aggregate
-from corated.functions.measures import DEFAULT_THRESHOLD
+from corated.functions.columns import aggregate, assign
+from corated.functions.measures import DEFAULT_THRESHOLD, JACCARD
 from corated.functions.minhash import MinHash
-from corated.operators.exact_join import SLACK
-from corated.operators.jaccard import banded_links, exact_jaccard_links
-from corated.operators.pairs import PAIR, name_ends
+from corated.operators.copies import CopyGroups
+from corated.operators.exact_join import SLACK, exact_links
+from corated.operators.jaccard import banded_links
+from corated.operators.pairs import PAIR, canonical_pairs, name_ends
+from corated.operators.ratings import KEY
 from corated.plans.skew import lookup
-from corated.plans.storage import materialize
+from corated.plans.storage import materialize, materialize_counting
+
+# Sizes are classed by their binary logarithm, and that of a double is below this.
+SIZE_CLASSES = 1024
 
 OUTCOME = "CASE WHEN old_similarity IS NULL THEN 'added' WHEN new_similarity IS NULL THEN 'dropped' ELSE 'changed' END"
 
@@ -25,23 +30,43 @@ def pair_differences(
 ) -> DataFrame:
     """The pairs that are ``added``, ``dropped`` or ``changed`` now that the distinct cells are ``cells``.
 
-    The stored pairs are those of the exact Jaccard join or, with ``minhash``, of banding. Only pairs with a
-    changed item can differ, and the other item must draw at least the threshold's share of its audience from
-    the changed items' users. The search runs on just those items, with their whole audiences.
+    The stored pairs are those of the exact Jaccard join or, with ``minhash``, of banding. Only pairs with a changed
+    item can differ, so changed items are joined with their ``possible_partners``, and those never with each other.
     """
     changed = materialize(changed_items.select("item_id").distinct(), "changed-items")
-    reached_users = lookup(cells, changed, "item_id", "left_semi").selectExpr("user_id", "true AS reached").distinct()
-    shares = aggregate(lookup(cells, reached_users, "user_id", "left"), ["item_id"], share="count(reached) / count(*)")
-    nearby = lookup(cells, shares.where(f"share >= {threshold - SLACK}d"), "item_id", "left_semi")
+    nearby = lookup(cells, possible_partners(cells, changed, threshold), "item_id", "left_semi")
     audiences = materialize(nearby.selectExpr("item_id AS id", "user_id AS member"), "nearby")
-    links = banded_links(audiences, threshold, minhash) if minhash else exact_jaccard_links(audiences, threshold)
+    sources = changed.toDF("id")
+    if minhash:
+        links = banded_links(audiences, threshold, minhash, sources)
+    else:
+        links = exact_links(CopyGroups.of(audiences), JACCARD, threshold, sources)
 
     old = _touching(stored_pairs, changed).selectExpr(*PAIR, "similarity AS old_similarity")
-    new = _touching(name_ends(links.pairs()), changed).selectExpr(*PAIR, "similarity AS new_similarity")
+    new = canonical_pairs(name_ends(links.edges(sources))).selectExpr(*PAIR, "similarity AS new_similarity").distinct()
     differing = old.join(new, list(PAIR), "full").where("old_similarity IS DISTINCT FROM new_similarity")
     return differing.selectExpr(*PAIR, f"{OUTCOME} AS outcome", "old_similarity", "new_similarity")
 
 
+def possible_partners(cells: DataFrame, items: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The ``item_id`` of all that could reach the threshold with one of the stored ``items``, these included.
+
+    A partner has between ``threshold`` and ``1 / threshold`` times the item's size, and draws at least that share of
+    its audience from it. So users count only towards items of a fitting size, and the audience of an item that
+    nearly everybody rated selects none of the small ones.
+    """
+    aim = threshold - SLACK
+    sizes, n_items = materialize_counting(aggregate(cells, ["item_id"], n="count(*)"), "sizes")
+    sized = lookup(cells.select(*KEY), sizes, "item_id", at_most=n_items)
+    fitting = f"explode(sequence(floor(log2(ceil(n * {aim}d))), floor(log2(n / {aim}d)))) AS size_class"
+    reach = lookup(sized, items, "item_id", "left_semi").selectExpr("user_id", fitting).distinct()
+    classes = reach.select("size_class").distinct()
+    comparable = lookup(assign(sized, size_class="floor(log2(n))"), classes, "size_class", at_most=SIZE_CLASSES)
+    reached = lookup(comparable, reach, ["user_id", "size_class"], "left_semi")
+    shares = aggregate(reached, ["item_id"], share="count(*) / max(n)")
+    return materialize(shares.where(f"share >= {aim}d").select("item_id"), "partners")
+
+
 def as_pair_changes(differences: DataFrame) -> DataFrame:
     """Differences as the upserts and deletes that a ``KeyedTable`` of pairs takes."""
     return differences.selectExpr(*PAIR, "new_similarity AS similarity", "new_similarity IS NULL AS is_deleted")
