@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark's cast also takes such texts as 4f, 0x1p2 and inf.
+DECIMAL = r"\A\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 
 def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
@@ -26,9 +29,13 @@ def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def strict_casts(rows: DataFrame, /, **columns: tuple[str, str]) -> DataFrame:
-    """Select numeric columns given as ``name=(source, type)``. A row that lacks a number fails, and is quoted."""
+    """Select numeric columns given as ``name=(source, type)``. A row that lacks a finite decimal fails, quoted."""
     typed = {name: f"try_cast(`{source}` AS {data_type})" for name, (source, data_type) in columns.items()}
-    is_bad = " OR ".join(f"{value} IS NULL OR isnan({value})" for value in typed.values())
+    is_number = (
+        f"string(`{source}`) RLIKE r'{DECIMAL}' AND abs(double({typed[name]})) < double('inf')"
+        for name, (source, _) in columns.items()
+    )
+    is_bad = f"({' AND '.join(is_number)}) IS NOT TRUE"
     fields = ", ".join(f"coalesce(string(`{source}`), '')" for source, _ in columns.values())
     failure = f"raise_error('Missing or non-numeric field in: ' || concat_ws(',', {fields}))"
     return rows.selectExpr(*(f"if({is_bad}, {failure}, {value}) AS {name}" for name, value in typed.items()))

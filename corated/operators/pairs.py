@@ -43,6 +43,6 @@ def filter_similar(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
     return pairs.where(f"similarity >= {threshold}d")
 
 
-def sort_pairs(pairs: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
-    """Sort by both ids as numbers, across all partitions."""
-    return pairs.orderBy(a, b)
+def sort_pairs(pairs: DataFrame, a: str = "item_a", b: str = "item_b", *then: str) -> DataFrame:
+    """Sort by both ids as numbers, and ``then`` by further columns, across all partitions."""
+    return pairs.orderBy(a, b, *then)

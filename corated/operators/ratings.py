@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate, assign, strict_casts
+from corated.plans.ranking import number_rows
 from corated.plans.skew import lookup
 from corated.plans.storage import materialize
 
@@ -16,6 +17,7 @@ KEY = ("user_id", "item_id")
 SIDES = ("user", "item")
 OTHER_SIDE = {"user": "item", "item": "user"}
 MIN_STARS, MAX_STARS = 0.0, 5.0
+CHUNK_SIZE = 1_000
 
 HAS_IDS = "(user_id IS NOT NULL AND item_id IS NOT NULL)"
 ON_SCALE = f"(rating >= {MIN_STARS}d AND rating <= {MAX_STARS}d)"
@@ -75,22 +77,27 @@ def leave_one_out_means(ratings: DataFrame) -> DataFrame:
     )
 
 
-def item_user_sets(interactions: DataFrame) -> DataFrame:
-    """Each item's audience as one sorted array, ``users``.
+def item_user_sets(interactions: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Each item's audience of ``n_users`` in ascending order, cut into arrays ``user_ids`` of ``chunk_size``.
 
-    This is an export format, and a row is as long as its audience. No operator here computes from it.
+    ``chunk_no`` counts from 1. This is an export format, for lookups by other systems; no operator computes from it.
     """
-    return aggregate(distinct_keys(interactions), ["item_id"], users="sort_array(array_agg(user_id))")
+    cells = _in_chunks(distinct_keys(interactions), "item", chunk_size)
+    chunks = aggregate(cells, ["item_id", "chunk_no"], user_ids="sort_array(array_agg(user_id))")
+    sizes = aggregate(cells, ["item_id"], n_users="count(*)")
+    return lookup(chunks, sizes, "item_id").select("item_id", "chunk_no", "n_users", "user_ids")
 
 
-def rating_profiles(ratings: DataFrame, by: Side = "user") -> DataFrame:
-    """Each user's (or item's) ratings as parallel arrays of ascending ids and ``stars``.
+def rating_profiles(ratings: DataFrame, by: Side = "user", chunk_size: int | None = CHUNK_SIZE) -> DataFrame:
+    """Each user's (or item's) ratings as parallel arrays of ``n`` ascending ids and ``stars``. Keys must be unique.
 
-    Like ``item_user_sets`` this is an export format, for lookups by other systems. Keys must be unique.
+    They are cut into chunks like ``item_user_sets``. With ``chunk_size=None`` a profile is one row of any length.
     """
-    other = f"{OTHER_SIDE[by]}_id"
-    profiles = aggregate(ratings, [f"{by}_id"], n="count(*)", cells=f"sort_array(array_agg(struct({other}, rating)))")
-    return profiles.selectExpr(f"{by}_id", "n", f"cells.{other} AS {other}s", "cells.rating AS stars")
+    other, group = f"{OTHER_SIDE[by]}_id", [f"{by}_id"]
+    if chunk_size:
+        ratings, group = _in_chunks(ratings.select(*KEY, "rating"), by, chunk_size), [*group, "chunk_no"]
+    profiles = aggregate(ratings, group, n="count(*)", cells=f"sort_array(array_agg(struct({other}, rating)))")
+    return profiles.selectExpr(*group, "n", f"cells.{other} AS {other}s", "cells.rating AS stars")
 
 
 def quality_report(ratings: DataFrame) -> DataFrame:
@@ -123,3 +130,8 @@ def quality_report(ratings: DataFrame) -> DataFrame:
         max_item_rows="zeroifnull(max(n_valid) FILTER (WHERE side = 'item'))",
     )
     return assign(report, density="try_divide(n_keys, double(n_users) * n_items)")
+
+
+def _in_chunks(cells: DataFrame, by: Side, size: int) -> DataFrame:
+    numbered = number_rows(cells, [f"{by}_id"], [f"{OTHER_SIDE[by]}_id"], "position")
+    return assign(numbered, chunk_no=f"int(position div {size} + 1)")

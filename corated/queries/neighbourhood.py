@@ -9,7 +9,8 @@ from corated.operators import ensemble, item_based, recommend, user_based
 from corated.operators.evaluation import error_report
 from corated.operators.holdout import exclude_holdout_keys
 from corated.operators.matrix import RatingMatrix
-from corated.queries.inputs import history_and_holdout, run_prediction_job, train_and_holdout
+from corated.queries.inputs import destination, history_and_holdout, run_prediction_job, train_and_holdout
+from corated.sources.writers import read_prediction_lines, write_ratings
 
 
 def user_based_prediction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -17,6 +18,19 @@ def user_based_prediction_job(spark: SparkSession, data_dir: str, output: str |
     return run_prediction_job(spark, jobs.user_based, data_dir, output)
 
 
+def csv_prediction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the ratings, the held-out ratings and their user-based predictions as CSV, and read the last back.
+
+    The predictions are made from the two exported folders alone, so whoever gets these can reproduce them.
+    """
+    folder = destination(spark, output)
+    exports = f"{folder}/ratings", f"{folder}/test_ratings"
+    for ratings, path in zip(history_and_holdout(spark, data_dir), exports):
+        write_ratings(ratings, path)
+    jobs.prediction_job(spark, jobs.user_based, *exports, f"{folder}/predictions", swap_ids=True)
+    return read_prediction_lines(spark, f"{folder}/predictions")
+
+
 def user_based_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error histogram and RMSE of the user-based job."""
     ratings, holdout = history_and_holdout(spark, data_dir)
@@ -62,8 +76,8 @@ def similar_item_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated items that each held-out key can draw on once the graph of similar items has narrowed them."""
     train, holdout = train_and_holdout(spark, data_dir)
-    matrix = RatingMatrix.of(train)
-    return item_based.item_neighbours(matrix, holdout, item_based.similar_item_graph(matrix, sources=holdout))
+    graph = item_based.ItemGraph.of(train)
+    return item_based.item_neighbours(graph.matrix, holdout, graph)
 
 
 def item_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:

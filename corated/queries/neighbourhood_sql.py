@@ -1,6 +1,6 @@
 """The queries of ``neighbourhood`` in DuckDB SQL."""
 
-from corated.queries.common_sql import ERROR_SUMMARY, MEANS, TRAIN, banded_pairs, co_rated
+from corated.queries.common_sql import ERROR_SUMMARY, MEANS, TRAIN, VALID, banded_pairs, co_rated
 
 _WEIGHTS = """
     count(x) AS n_shared,
@@ -172,3 +172,13 @@ counted AS (
 )
 SELECT *, n_hits / nullif(n_recommended, 0) AS hit_precision, n_hits / nullif(n_test, 0) AS hit_recall FROM counted
 """
+
+CSV_PREDICTION_JOB = f"""
+WITH ratings AS (SELECT user_id, item_id, rating, NULL::TIMESTAMP AS rated_at FROM main.ratings WHERE {VALID}),
+test_ratings AS (FROM main.test_ratings WHERE {VALID}),
+lines AS (
+    SELECT least(user_id, item_id) AS first_id, greatest(user_id, item_id) AS second_id, prediction
+    FROM ({USER_BASED_PREDICTION_JOB})
+)
+SELECT row_number() OVER (ORDER BY first_id, second_id, prediction NULLS FIRST) AS line_no, * FROM lines
+"""

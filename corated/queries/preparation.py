@@ -69,7 +69,12 @@ def audit_test_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current ratings in one row, for lookups by other systems."""
-    return ratings.rating_profiles(ratings.current_ratings(history(spark, data_dir)), by="user")
+    return ratings.rating_profiles(ratings.current_ratings(history(spark, data_dir)), "user", chunk_size=None)
+
+
+def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's whole audience in chunks of a thousand users, for lookups by other systems."""
+    return ratings.item_user_sets(history(spark, data_dir))
 
 
 def mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

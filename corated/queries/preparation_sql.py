@@ -77,6 +77,16 @@ SELECT user_id, count(*) AS n, list(item_id ORDER BY item_id) AS item_ids, list(
 FROM latest GROUP BY user_id
 """
 
+ITEM_AUDIENCES = f"""
+WITH {CELLS},
+chunked AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n_users,
+           ((row_number() OVER (PARTITION BY item_id ORDER BY user_id) - 1) // 1000 + 1)::INTEGER AS chunk_no
+    FROM cells
+)
+SELECT item_id, chunk_no, n_users, list(user_id ORDER BY user_id) AS user_ids FROM chunked GROUP BY ALL
+"""
+
 MEAN_RATINGS = f"""
 WITH {LATEST}
 SELECT 'user' AS side, user_id AS id, count(*) AS n, sum(rating) AS total, avg(rating) AS mean FROM latest GROUP BY ALL

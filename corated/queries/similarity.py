@@ -8,12 +8,14 @@ from corated.functions.measures import DEFAULT_THRESHOLD
 from corated.functions.minhash import MinHash
 from corated.jobs import similar_items as jobs
 from corated.operators import beam, components, cosine, jaccard, nearest_items, vector_search, vectors
+from corated.operators.encoding import decode_pair_ids, index_ids
 from corated.operators.pairs import name_ends
-from corated.operators.ratings import current_ratings
+from corated.operators.ratings import HAS_IDS, current_ratings
 from corated.operators.recommend import MIN_HISTORY
+from corated.plans.skew import lookup
 from corated.plans.storage import materialize
 from corated.queries.inputs import destination, history, saved
-from corated.sources.tables import read_table, table_path
+from corated.sources.tables import read_table, table_path, write_table
 from corated.sources.writers import write_truth_pairs
 
 VECTOR_DIMENSIONS = 128
@@ -113,6 +115,18 @@ def cosine_exact_pairs(spark: SparkSession, data_dir: str, output: str | None =
     return _with_truth_file(cosine.exact_cosine_pairs(history(spark, data_dir)), output)
 
 
+def item_similarity_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the sparse item-by-item cosine matrix by dense positions, and map its stored entries back to ids."""
+    folder = destination(spark, output)
+    interactions = history(spark, data_dir).where(HAS_IDS)
+    index = write_table(index_ids(interactions, "item_id"), f"{folder}/dictionary")
+    by_position = lookup(interactions, index.toDF("idx", "item_id"), "item_id").selectExpr("user_id", "idx AS item_id")
+    entries = cosine.exact_cosine_pairs(by_position).selectExpr("item_a AS row_idx", "item_b AS col_idx", "similarity")
+    matrix = write_table(entries, f"{folder}/matrix")
+    ends = matrix.selectExpr("row_idx", "col_idx", "row_idx AS item_a", "col_idx AS item_b", "similarity")
+    return decode_pair_ids(ends, index)
+
+
 def tune_cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the recall of many search settings, and mark the cheapest that finds four pairs in five."""
     return cosine.tune_cosine_search(history(spark, data_dir))

@@ -43,6 +43,13 @@ WITH {CELLS}, {co_rated("cells")}
 SELECT a AS item_a, b AS item_b, cosine AS similarity, n_shared FROM co_rated WHERE cosine >= 0.5
 """
 
+ITEM_SIMILARITY_MATRIX = f"""
+WITH {CELLS}, {co_rated("cells")},
+positions AS (SELECT item_id, row_number() OVER (ORDER BY item_id) - 1 AS idx FROM cells GROUP BY item_id)
+SELECT x.idx AS row_idx, y.idx AS col_idx, a AS item_a, b AS item_b, cosine AS similarity
+FROM co_rated JOIN positions x ON x.item_id = a JOIN positions y ON y.item_id = b WHERE cosine >= 0.5
+"""
+
 BANDING_RECALL = f"""
 WITH {CELLS}, {MINHASHES}, {co_rated("cells")},
 agreements AS (

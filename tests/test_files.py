@@ -42,7 +42,9 @@ def test_interactions_need_only_two_columns(spark, tmp_path):
     assert rows_of(corated.read_ratings(spark, path, with_rating=False)) == [(1, 2), (3, 4)]
 
 
-@pytest.mark.parametrize("line", ["1,2,abc", "1,2", "", "x,2,3", HEADER.upper()])
+@pytest.mark.parametrize(
+    "line", ["1,2,abc", "1,2", "", "x,2,3", HEADER.upper(), "1,2,4f", "1,2,3d", "1,2,0x1p2", "1,2,inf", "1,2,1e999"]
+)
 def test_a_bad_csv_line_fails_the_read(spark, tmp_path, line):
     path = write_lines(tmp_path / "ratings.csv", [HEADER, "1,2,3", line, "4,5,1"])
     with pytest.raises(PySparkException, match="Missing or non-numeric"):

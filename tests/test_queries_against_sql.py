@@ -14,6 +14,7 @@ SIZE_DEPENDENT = [
     "cosine_exact_pairs",
     "dense_rating_core",
     "explain_item_predictions",
+    "item_audiences",
     "item_based_prediction_job",
     "item_pair_weights",
     "jaccard_similar_items_job",
@@ -22,6 +23,7 @@ SIZE_DEPENDENT = [
     "rating_weighted_cosine_pairs",
     "recommend_from_similar_items",
     "recommend_from_similar_users",
+    "refresh_similar_pairs",
     "score_listed_pairs",
     "similar_item_groups",
     "stream_rating_predictions",
@@ -30,6 +32,12 @@ SIZE_DEPENDENT = [
     "user_pair_weights",
 ]
 
+# The columns of reports that say what a row is about, rather than what was measured.
+REPORT_LABELS = {
+    *("variant", "fold", "round_no", "n_factors", "penalty", "is_best"),
+    *("n_bits", "n_orderings", "n_neighbours", "comparisons", "reaches_target"),
+}
+
 
 def results_on(data_dir, spark, request, test):
     """Run the queries of those cases of a test that were selected."""
@@ -84,3 +92,6 @@ def test_on_empty_tables(name, empty_results, empty_dir):
         assert_same_table(result, run_sql(empty_dir, sql_of(name)))
     elif {"id", "user_id", "item_id", "item_a"} & set(result.column_names):
         assert len(result) == 0
+    else:
+        measures = set(result.column_names) - REPORT_LABELS
+        assert measures and all(value in (0, None) for column in measures for value in result[column].to_pylist())

@@ -99,8 +99,8 @@ def test_a_rated_key_is_predicted_from_the_users_other_items_and_other_raters(sp
 
 
 def test_audiences_profiles_and_vectors(ratings):
-    assert by_key(corated.item_user_sets(ratings.union(ratings)), 1)[50] == [3, 5, 60]
-    assert (40, 3, [1, 4, 60], [1.0, 5.0, 2.0]) in rows_of(corated.rating_profiles(ratings, by="item"))
+    assert (50, 1, 3, [3, 5, 60]) in rows_of(corated.item_user_sets(ratings.union(ratings)))
+    assert (40, 1, 3, [1, 4, 60], [1.0, 5.0, 2.0]) in rows_of(corated.rating_profiles(ratings, by="item"))
     assert (40, 3, 8.0, 8 / 3) in rows_of(corated.mean_ratings(ratings, by="item"))
     cells = sorted((item, user, 1.0) for user, items in STARS.items() for item in items)
     assert rows_of(corated.incidence_vectors(ratings.union(ratings))) == cells
