@@ -49,9 +49,8 @@ class UnitVectors:
     """The ``id`` and ``features`` of a block, scaled to length 1."""
 
     def __init__(self, block: pa.Table):
-        matrix = as_matrix(block["features"])
         self.ids = np.asarray(block["id"], np.int64)
-        self.exact = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        self.exact = _unit_rows(as_matrix(block["features"]))
         self.rough = self.exact.astype(np.float32)
 
     def shortlist(self, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -88,27 +87,48 @@ def window_pairs(block: pa.Table, window: int, threshold: float) -> pa.Table:
     return UnitVectors(block).following_pairs(pc.sum(block["is_own"]).as_py(), window, threshold)
 
 
-def tile_pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    """The similar pairs between a tile's two sides, or among all its rows if ``is_left`` is null."""
-    vectors = UnitVectors(tile)
-    if tile["is_left"].null_count:
-        return vectors.following_pairs(len(tile), len(tile), threshold)
-    is_left = tile["is_left"].to_numpy()
-    a, b = vectors.shortlist(np.flatnonzero(is_left), np.flatnonzero(~is_left), threshold)
-    return vectors.verified_pairs(a, b, threshold)
+@dataclass(frozen=True)
+class Sketcher:
+    """Four bits for each coordinate of a unit vector, an eighth of its size in single precision.
+
+    The vector is first rotated at random, which makes its coordinates Gaussian and their errors independent.
+    """
+
+    dimensions: int
+    seed: int
 
+    # The best step for 16 evenly spaced levels of a standard Gaussian, and its mean squared error (Max 1960).
+    STEP = 0.3352
+    SQUARED_ERROR = 0.0115
 
-def tile_matches(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each left row ``a`` of a tile, its most similar right row ``b`` if that reaches the threshold."""
-    tile = tile.sort_by("id")
-    vectors = UnitVectors(tile)
-    is_left = tile["is_left"].to_numpy()
-    a = np.flatnonzero(is_left)
-    b = np.flatnonzero(~is_left)
-    a, b = (a, b[np.argmax(vectors.exact[a] @ vectors.exact[b].T, axis=1)]) if len(b) else (b, b)
-    similarity = vectors.cosines(a, b)
-    kept = similarity >= threshold
-    return pa.table({"a": vectors.ids[a[kept]], "b": vectors.ids[b[kept]], "similarity": similarity[kept]})
+    @property
+    def margin(self) -> float:
+        """Four standard deviations of the error of a cosine between sketches."""
+        return 4 * math.sqrt(2 * self.SQUARED_ERROR / self.dimensions)
+
+    def encode(self, vectors: pa.Array) -> pa.Array:
+        rotation, _ = np.linalg.qr(np.random.default_rng(self.seed).standard_normal((self.dimensions,) * 2))
+        scaled = _unit_rows(as_matrix(vectors)) @ rotation * math.sqrt(self.dimensions) / self.STEP
+        levels = np.pad(np.clip(np.floor(scaled) + 8, 0, 15).astype(np.uint8), ((0, 0), (0, self.dimensions % 2)))
+        return pa.array(map(bytes, levels[:, ::2] << 4 | levels[:, 1::2]), pa.binary())
+
+    def decode(self, sketches: pa.ChunkedArray) -> np.ndarray:
+        packed = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8)
+        levels = np.column_stack([packed >> 4, packed & 15]).reshape(len(sketches), -1)[:, : self.dimensions]
+        return _unit_rows(levels - np.float32(7.5))
+
+    def candidates(self, tile: pa.Table, threshold: float, best_only: bool) -> pa.Table:
+        """The pairs between a tile's two sides, or among all rows if ``is_left`` is null, that may be similar enough.
+
+        With ``best_only``, each left row ``a`` keeps just those ``b`` that may be its most similar.
+        """
+        ids, vectors = tile["id"].to_numpy(), self.decode(tile["sketch"])
+        left, right = (np.flatnonzero(tile["is_left"].fill_null(side).to_numpy() == side) for side in (True, False))
+        cosines = vectors[left] @ vectors[right].T
+        aim = cosines.max(axis=1, initial=threshold, keepdims=True) if best_only else threshold
+        at_left, at_right = np.divmod(np.flatnonzero(cosines >= aim - self.margin), max(len(right), 1))
+        pairs = pa.table({"a": ids[left[at_left]], "b": ids[right[at_right]]})
+        return pairs.filter(pc.less(pairs["a"], pairs["b"])) if tile["is_left"].null_count else pairs
 
 
 @dataclass(frozen=True)
@@ -150,6 +170,10 @@ class DirectionHash:
         return as_arrays(buckets)
 
 
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _nearest_side(projections: np.ndarray) -> np.ndarray:
     line = np.argmax(np.abs(projections), axis=1)
     return 2 * line + (projections[np.arange(len(line)), line] > 0)

@@ -7,7 +7,7 @@ different orders, therefore puts most such pairs close together at least once.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,12 +18,14 @@ from corated.functions.hyperplanes import Hyperplanes
 from corated.functions.measures import COSINE
 from corated.kernels.dense import SIMILAR_PAIRS, sign_signatures, window_pairs
 from corated.operators.copies import CopyGroups, Links
-from corated.operators.exact_join import scored_links
+from corated.operators.exact_join import prefix_candidates, verified_links
 from corated.operators.pairs import canonical_pairs
 from corated.operators.vectors import is_dense
 from corated.plans import limits
+from corated.plans.concurrency import run_together
 from corated.plans.ranking import number_rows
 from corated.plans.skew import lookup, spread
+from corated.plans.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -43,18 +45,15 @@ class BeamSearch:
     def planes(self) -> Hyperplanes:
         return Hyperplanes(self.bits, self.seed)
 
-    def expected_recall(self, n_vectors: int, threshold: float) -> float:
-        """Estimate the chance of finding a pair that lies exactly at the threshold; closer pairs fare better.
+    def widened(self, n_vectors: int, threshold: float, recall: float) -> BeamSearch:
+        """These settings with a window wide enough to find a pair *at* the threshold with probability ``recall``.
 
         The pair must agree in as many leading bits as it takes to narrow all vectors down to one window.
         """
-        if n_vectors <= self.neighbours:
-            return 1.0
-        leading_bits = math.log2(n_vectors / self.neighbours)
-        if leading_bits > self.bits:
-            return 0.0
+        per_ordering = 1 - (1 - recall) ** (1 / self.orderings)
         same_bit = 1 - math.acos(threshold) / math.pi
-        return 1 - (1 - same_bit**leading_bits) ** self.orderings
+        leading_bits = self.bits if same_bit**self.bits >= per_ordering else math.log(per_ordering, same_bit)
+        return replace(self, neighbours=max(self.neighbours, math.ceil(n_vectors / 2**leading_bits)))
 
 
 def hyperplane_signatures(vectors: DataFrame, planes: Hyperplanes = Hyperplanes()) -> DataFrame:
@@ -84,7 +83,7 @@ def beam_candidates(signatures: DataFrame, search: BeamSearch = BeamSearch()) ->
 
     There are up to orderings x neighbours for each vector. The joins below never list them.
     """
-    proposed = canonical_pairs(_window_join(beam_ranks(signatures, search), search), "a", "b")
+    proposed = canonical_pairs(_window_join(beam_ranks(signatures, search), search.neighbours), "a", "b")
     return aggregate(proposed, ["a", "b"], n_orderings="int(count(*))")
 
 
@@ -116,28 +115,31 @@ def leader_signatures(groups: CopyGroups, planes: Hyperplanes) -> DataFrame:
 def sparse_beam_links(groups: CopyGroups, threshold: float, search: BeamSearch = BeamSearch()) -> Links:
     """Link the candidate pairs of sparse rows that reach the threshold. Copies take one rank together.
 
-    Cells meet only within a window and on their member, so no key is larger than two windows, and the
-    candidates that share no member cost nothing.
+    Rows meet only on the rarest of their members, as in the exact join, which drops no pair that reaches the
+    threshold. A window therefore costs the same at any width, and only the pairs inside one are scored.
     """
-    ranks = beam_ranks(leader_signatures(groups, search.planes), search)
-    cells = lookup(groups.matrix.cells, lookup(ranks, groups.leaders.select("id", "mass"), "id"), "id")
-    sums = {"n_shared": "count(*)"} | ({"sum_ab": "sum(value_a * value_b)"} if groups.matrix.has_values else {})
-    overlaps = aggregate(_window_join(cells, search, "member"), ["ordering", "a", "b", "mass_a", "mass_b"], **sums)
-    found = canonical_pairs(scored_links(overlaps, COSINE, threshold), "a", "b")
-    return Links.between(groups, found.dropDuplicates(["a", "b"]))
 
+    def ranks() -> DataFrame:
+        ranked = beam_ranks(leader_signatures(groups, search.planes), search)
+        each = ", ".join(f"max(rank) FILTER (WHERE ordering = {number})" for number in range(search.orderings))
+        return materialize(aggregate(ranked, ["id"], ranks=f"array({each})"), "ranks")
 
-def _window_join(ranked: DataFrame, search: BeamSearch, *keys: str) -> DataFrame:
-    """Join rows to those in the next ``neighbours - 1`` ranks, which lie in the same block or the next."""
-    shared = ["ordering", *keys]
-    window = search.neighbours
+    placed, pairs = run_together(groups.matrix.spark, ranks, lambda: prefix_candidates(groups, COSINE, threshold))
+    for end in "ab":
+        pairs = lookup(pairs, placed.toDF(end, f"ranks_{end}"), end, at_most=groups.n_groups * search.orderings)
+    gaps = (f"abs(ranks_a[{number}] - ranks_b[{number}])" for number in range(search.orderings))
+    in_window = pairs.where(" OR ".join(f"{gap} < {search.neighbours}" for gap in gaps))
+    return verified_links(groups, in_window.drop("ranks_a", "ranks_b"), COSINE, threshold)
+
+
+def _window_join(ranks: DataFrame, window: int) -> DataFrame:
+    """Join rows to those in the next ``window - 1`` ranks, which lie in the same block or the next."""
 
     def side(end: str, block: str) -> DataFrame:
-        own = [f"{column} AS {column}_{end}" for column in ranked.columns if column not in (*shared, "id")]
-        return ranked.selectExpr(*shared, f"id AS {end}", *own, f"{block} AS block")
+        return ranks.selectExpr("ordering", f"id AS {end}", f"rank AS rank_{end}", f"{block} AS block")
 
     later = side("b", _blocks_in_reach(window, window))
-    joined = side("a", f"rank div {window}").join(later.hint("merge"), [*shared, "block"])
+    joined = side("a", f"rank div {window}").join(later.hint("merge"), ["ordering", "block"])
     return joined.where(f"rank_b - rank_a BETWEEN 1 AND {window - 1}")
 
 

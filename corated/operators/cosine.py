@@ -69,16 +69,10 @@ def similar_items_cosine(
 ) -> DataFrame:
     """Item pairs whose audiences reach the threshold, with their exact ``similarity``.
 
-    Fixed search settings find ever fewer pairs as the catalogue grows. They are used for as long as they
-    promise ``min_recall``. Beyond that the exact join takes over, which on audiences costs less than the
-    additional orderings would. Pass ``min_recall=0`` to keep the settings at any size.
+    A fixed window finds ever fewer pairs as the catalogue grows, so it is widened as far as ``min_recall`` needs.
+    Pass ``min_recall=0`` to keep the settings as they are.
     """
-    groups = CopyGroups.of(set_cells(interactions))
-    if search.expected_recall(groups.n_groups, threshold) < min_recall:
-        links = exact_links(groups, COSINE, threshold)
-    else:
-        links = sparse_beam_links(groups, threshold, search)
-    return name_ends(links.pairs()).drop("n_shared")
+    return name_ends(_searched_links(interactions, threshold, search, min_recall).pairs()).drop("n_shared")
 
 
 def cosine_search_quality(
@@ -87,16 +81,12 @@ def cosine_search_quality(
     search: BeamSearch = BeamSearch(),
     min_recall: float = DEFAULT_MIN_RECALL,
 ) -> DataFrame:
-    """The precision and recall of ``similar_items_cosine`` against the exact join; both 1 where it uses that."""
-    groups = CopyGroups.of(set_cells(interactions))
-    if search.expected_recall(groups.n_groups, threshold) < min_recall:
-        found = truth = _counted(exact_links(groups, COSINE, threshold))
-    else:
-        found, truth = run_together(
-            interactions.sparkSession,
-            lambda: _counted(sparse_beam_links(groups, threshold, search)),
-            lambda: _counted(exact_links(groups, COSINE, threshold)),
-        )
+    """The precision and recall of one run of the search in ``similar_items_cosine``, against the exact join."""
+    found, truth = run_together(
+        interactions.sparkSession,
+        lambda: _counted(_searched_links(interactions, threshold, search, min_recall)),
+        lambda: _counted(exact_links(CopyGroups.of(set_cells(interactions)), COSINE, threshold)),
+    )
     return precision_recall(found, truth, ["a", "b"])
 
 
@@ -147,5 +137,10 @@ def tune_cosine_search(
     return mark_best(grid, ["if(reaches_target, 0, n_true - n_found)", "comparisons", "n_bits", "n_orderings"])
 
 
+def _searched_links(interactions: DataFrame, threshold: float, search: BeamSearch, min_recall: float) -> Links:
+    groups = CopyGroups.of(set_cells(interactions))
+    return sparse_beam_links(groups, threshold, search.widened(groups.n_groups, threshold, min_recall))
+
+
 def _counted(links: Links) -> DataFrame:
     return materialize(links.counted().select("a", "b", "n_pairs"), "links")

@@ -1,21 +1,24 @@
 """Approximate cosine search over dense vectors, with a recall that does not fall as the input grows.
 
 Vectors are hashed into buckets of about one tile, in as many tables as the wanted recall needs at that
-input size. Each tile is compared by one matrix product, and only exact matches leave the task.
+input size. Only a short sketch of a vector goes to its tiles, each of which is compared by one matrix product; whole
+vectors are fetched once, for the distinct pairs that come out. Equal vectors are searched as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corated.functions.columns import aggregate
-from corated.functions.measures import DEFAULT_THRESHOLD
-from corated.kernels.dense import SIMILAR_PAIRS, DirectionHash, tile_matches, tile_pairs
-from corated.operators.pairs import name_ends
+from corated.functions.columns import aggregate, assign
+from corated.functions.linalg import array_dot
+from corated.functions.measures import DEFAULT_THRESHOLD, cosine
+from corated.functions.numeric import round_to
+from corated.kernels.dense import DirectionHash, Sketcher
+from corated.operators.copies import CopyGroups, Links, content_hashes
+from corated.operators.matrix import SparseMatrix
+from corated.operators.pairs import filter_similar, name_ends
 from corated.operators.ratings import HAS_IDS
 from corated.plans import limits
 from corated.plans.skew import lookup, spread, tile_sides, tile_within
@@ -35,20 +38,17 @@ def vector_cosine_join(
 
     A pair at the threshold is found with probability ``recall``, a closer one more often, equal vectors always.
     """
-    vectors, buckets = _hash_vectors(vectors, "count(*)", threshold, recall, seed)
-    found = _compare_tiles(tile_within(buckets, BUCKET), vectors, tile_pairs, threshold)
-    return name_ends(aggregate(found, ["a", "b"], similarity="max(similarity)"))
+    groups, found = _search(vectors.select("id", "features"), threshold, recall, seed)
+    return name_ends(Links.between(groups, assign(found, n_shared="0")).pairs()).drop("n_shared")
 
 
 def best_matches(
     vectors: DataFrame, threshold: float = DEFAULT_THRESHOLD, recall: float = DEFAULT_RECALL, seed: int = 1
 ) -> DataFrame:
     """For each vector ``a`` with ``is_left``, the most similar other vector ``b`` found at the threshold or above."""
-    smaller_side = "least(count_if(is_left), count_if(NOT is_left))"
-    vectors, buckets = _hash_vectors(vectors, smaller_side, threshold, recall, seed)
-    found = _compare_tiles(tile_sides(buckets, BUCKET), vectors, tile_matches, threshold)
+    groups, found = _search(vectors.select("id", "features", "is_left"), threshold, recall, seed)
     best = aggregate(found, ["a"], best="min(struct(-similarity AS negated, b))")
-    return best.selectExpr("a", "best.b", "-best.negated AS similarity")
+    return groups.expand(best.selectExpr("a", "best.b", "-best.negated AS similarity"), "a")
 
 
 def cold_item_lookalikes(
@@ -60,27 +60,44 @@ def cold_item_lookalikes(
     return best_matches(sides, threshold, recall).toDF("item_id", "lookalike_id", "similarity")
 
 
-def _hash_vectors(
-    vectors: DataFrame, count: str, threshold: float, recall: float, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """Store the vectors, and their places in enough buckets to spread ``count`` of them over single tiles."""
+def _search(vectors: DataFrame, threshold: float, recall: float, seed: int) -> tuple[CopyGroups, DataFrame]:
+    """The groups of equal vectors, and similar pairs of their leaders: across ``is_left`` if there is that column."""
     if not 0 < recall < 1:
         raise ValueError(f"recall must lie between 0 and 1, not at {recall}")
-    vectors, shape = materialize_observing(spread(vectors, "id"), "vectors", n=count, length="max(size(features))")
-    hashing = DirectionHash.plan(shape["n"] / (TILE_FILL * limits.TILE_ROWS), shape["length"], threshold, recall, seed)
-
-    @F.arrow_udf("array<long>")
-    def buckets(features: pa.Array) -> pa.Array:
-        return hashing.buckets(features)
-
-    hashed = vectors.select("*", F.posexplode(buckets("features")).alias(*BUCKET))
-    return vectors, materialize(hashed.drop("features"), "buckets")
-
-
-def _compare_tiles(tiles: DataFrame, vectors: DataFrame, kernel: Callable, threshold: float) -> DataFrame:
-    def compare(tile: pa.Table) -> pa.Table:
-        return kernel(tile, threshold)
-
+    has_sides = "is_left" in vectors.columns
+    groups, leaders = _without_copies(vectors)
+    smaller_side = "least(count_if(is_left), count_if(NOT is_left))" if has_sides else "count(*)"
+    leaders, shape = materialize_observing(spread(leaders, "id"), "vectors", n=smaller_side)
+    dimensions = groups.matrix.longest
+    hashing = DirectionHash.plan(shape["n"] / (TILE_FILL * limits.TILE_ROWS), dimensions, threshold, recall, seed)
+    sketcher = Sketcher(dimensions, seed)
+
+    @F.arrow_udf("struct<sketch: binary, buckets: array<long>>")
+    def hashes(features: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([sketcher.encode(features), hashing.buckets(features)], ["sketch", "buckets"])
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return sketcher.candidates(tile, threshold, best_only=has_sides)
+
+    hashed = materialize(leaders.withColumn("hashes", hashes("features")).drop("features", "mass"), "hashes")
+    buckets = hashed.select("*", F.posexplode("hashes.buckets").alias(*BUCKET)).drop("hashes")
     tile = [*BUCKET, "tile"]
-    filled = lookup(tiles.select(*tile, "id", "is_left"), vectors.select("id", "features"), "id")
-    return spread(filled, *tile).groupBy(*tile).applyInArrow(compare, SIMILAR_PAIRS)
+    tiles = (tile_sides if has_sides else tile_within)(buckets, BUCKET).select(*tile, "id", "is_left")
+    sketched = spread(lookup(tiles, hashed.select("id", "hashes.sketch"), "id"), *tile)
+    pairs = sketched.groupBy(*tile).applyInArrow(shortlist, "a long, b long").distinct()
+    for end in "ab":
+        pairs = lookup(pairs, leaders.selectExpr(f"id AS {end}", f"features AS x_{end}", f"mass AS mass_{end}"), end)
+    similarity = round_to(cosine(array_dot("x_a", "x_b"), "mass_a", "mass_b"))
+    scored = materialize(pairs.selectExpr("a", "b", f"{similarity} AS similarity"), "candidates")
+    return groups, filter_similar(scored, threshold)
+
+
+def _without_copies(vectors: DataFrame) -> tuple[CopyGroups, DataFrame]:
+    """The groups of rows that are equal but for their id, and each group's first row with its ``mass``."""
+    vectors = assign(vectors, id="bigint(id)")
+    hashes = content_hashes(", ".join(vectors.columns[1:]))
+    rows = assign(vectors, n="size(features)", mass=array_dot("features", "features"), **hashes).drop("features")
+    rows, shape = materialize_observing(rows, "rows", n_cells="sum(n)", n_rows="count(*)", longest="max(n)")
+    cells = vectors.selectExpr("id", "posexplode(features) AS (member, value)")
+    groups = CopyGroups.among(SparseMatrix(cells, rows, **shape))
+    return groups, lookup(vectors, groups.leaders.select("id", "mass"), "id", at_most=groups.n_groups)

@@ -27,11 +27,17 @@ QUERIES = [
     "error_quantiles",
 ]
 
-VECTOR_PAIRS = f"""
-WITH {similarity_sql.USABLE_VECTORS}
-SELECT x.item_id AS item_a, y.item_id AS item_b, round(list_cosine_similarity(x.features, y.features), 9) AS similarity
-FROM usable x, usable y WHERE item_a < item_b AND similarity >= 0.5
-"""
+
+def vector_pairs(data_dir):
+    """All pairs of usable vectors with a cosine of 0.5 or more."""
+    usable = run_sql(data_dir, f"WITH {similarity_sql.USABLE_VECTORS} FROM usable ORDER BY item_id")
+    ids, unit = usable["item_id"].to_pylist(), np.array(usable["features"].to_pylist())
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    pairs = {}
+    for start in range(0, len(ids), 1000):
+        cosines = (unit[start : start + 1000] @ unit.T).round(9)
+        pairs |= {(ids[start + a], ids[b]): cosines[a, b] for a, b in np.argwhere(cosines >= 0.5) if start + a < b}
+    return pairs
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
@@ -53,7 +59,7 @@ def assert_finds(found, truth, recall):
 def assert_good_lookalikes(lookalikes, data_dir):
     rated = {item for (item,) in rows_of(run_sql(data_dir, "SELECT item_id FROM ratings WHERE user_id IS NOT NULL"))}
     matches = defaultdict(dict)
-    for a, b, similarity in rows_of(run_sql(data_dir, VECTOR_PAIRS)):
+    for (a, b), similarity in vector_pairs(data_dir).items():
         if (a in rated) != (b in rated):
             matches[b if a in rated else a][a if a in rated else b] = similarity
     found = rows_of(lookalikes)
@@ -67,14 +73,17 @@ def assert_good_lookalikes(lookalikes, data_dir):
     [
         ("jaccard_seeded_pairs", similarity_sql.JACCARD_EXACT_PAIRS, 0.9),
         ("cosine_similar_items_job", similarity_sql.COSINE_EXACT_PAIRS, 0.7),
-        ("vector_cosine_join", VECTOR_PAIRS, 0.8),
     ],
-    ids=["seeded", "audiences", "vectors"],
+    ids=["seeded", "audiences"],
 )
 def test_found_pairs_are_true_and_plenty(name, truth, recall, results, data_dir):
     assert_finds(by_key(results[name].result()), by_key(run_sql(data_dir, truth)), recall)
 
 
+def test_found_vector_pairs_are_true_and_plenty(results, data_dir):
+    assert_finds(by_key(results["vector_cosine_join"].result()), vector_pairs(data_dir), 0.8)
+
+
 def test_the_cosine_report_counts_the_jobs_pairs(results, data_dir):
     found = len(results["cosine_similar_items_job"].result())
     truth = len(run_sql(data_dir, similarity_sql.COSINE_EXACT_PAIRS))
@@ -108,7 +117,7 @@ def test_error_quantiles_are_within_half_a_percent_of_rank(results, data_dir):
 def test_vector_searches_hold_when_buckets_are_cut_into_tiles(spark, odd_dir):
     with cluster_routes(spark):
         found = run_all(QUERIES[4:6], lambda name: all_queries()[name](spark, odd_dir).toArrow())
-    assert_finds(by_key(found["vector_cosine_join"].result()), by_key(run_sql(odd_dir, VECTOR_PAIRS)), 0.8)
+    assert_finds(by_key(found["vector_cosine_join"].result()), vector_pairs(odd_dir), 0.8)
     assert_good_lookalikes(found["cold_item_lookalikes"].result(), odd_dir)
 
 
@@ -132,10 +141,20 @@ def test_crowded_buckets_give_the_same_pairs_by_the_other_route(spark, odd_dir,
     assert 0 < len(routes[0]) < len(run_sql(odd_dir, similarity_sql.JACCARD_EXACT_PAIRS))
 
 
-def test_settings_that_would_miss_too_much_give_way_to_the_exact_join(spark, odd_dir):
-    narrow = BeamSearch(orderings=1, neighbours=2)
-    found = corated.similar_items_cosine(read_table(spark, odd_dir, "ratings"), search=narrow)
-    assert by_key(found) == by_key(run_sql(odd_dir, similarity_sql.COSINE_EXACT_PAIRS))
+def test_a_window_that_would_miss_too_much_is_widened(spark, medium_dir):
+    ratings = read_table(spark, medium_dir, "ratings")
+    narrow = BeamSearch(neighbours=2)
+    reports = run_all([0, 0.7], lambda recall: cosine_search_quality(ratings, 0.5, narrow, recall).first())
+    assert reports[0].result().pair_recall < 0.7 <= reports[0.7].result().pair_recall < 1
+
+
+def test_searches_keep_their_recall_on_the_largest_sample(spark, large_dir):
+    names = ["cosine_precision_recall", "vector_cosine_join", "cold_item_lookalikes"]
+    found = run_all(names, lambda name: all_queries()[name](spark, large_dir).toArrow())
+    (report,) = found["cosine_precision_recall"].result().to_pylist()
+    assert report["pair_precision"] == 1 and 0.7 <= report["pair_recall"] < 1
+    assert_finds(by_key(found["vector_cosine_join"].result()), vector_pairs(large_dir), 0.8)
+    assert_good_lookalikes(found["cold_item_lookalikes"].result(), large_dir)
 
 
 def test_tuning_predicts_what_the_search_finds(spark, small_dir):
