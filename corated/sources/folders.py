@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """The path in the form in which Spark reports the files that it reads."""
     file_system, location = resolve(spark, path)

@@ -31,7 +31,7 @@ class RatingStore:
         version = latest + 1 if version is None else version
         if version > latest:
             incoming = materialize(latest_changes(changes), "changes")
-            self.table.apply(effective_changes(self.table.read(), incoming), version)
+            self.table.apply(effective_changes(self.table.rows_for(incoming), incoming), version)
         return self.table.changes(version)
 
     def ratings(self, version: int | None = None) -> DataFrame:

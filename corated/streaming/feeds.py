@@ -50,7 +50,6 @@ def start_batches(
     folder: str,
     apply: Callable[[DataFrame, int], object],
     interval: str | None,
-    output_mode: str = "append",
     store: Callable[[DataFrame, SparkSession], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call ``apply(batch, version)`` every ``interval`` or, without one, until the present backlog is done.
@@ -63,7 +62,7 @@ def start_batches(
         with scratch_scope(spark):
             apply(store(batch, spark) if store else materialize(batch, "batch", spark), batch_id + 1)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.foreachBatch(handle).trigger(**trigger).start()
 

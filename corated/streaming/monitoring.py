@@ -1,4 +1,8 @@
-"""Hold fixed models against the ratings that arrive."""
+"""Hold fixed models against the ratings that arrive.
+
+A job stores its model at its first start, so a restart with a longer history changes nothing. A change may be
+redelivered however late, so the ids already taken are looked up in a stored table rather than kept as stream state.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate, assign
-from corated.functions.errors import error_summary
+from corated.functions.errors import ERROR_RANGES, error_summary
 from corated.operators.changes import new_interactions
 from corated.operators.item_based import predict_item_based
 from corated.operators.matrix import RatingMatrix
@@ -24,16 +28,17 @@ UTC_DAY = f"date_from_unix_date(int(floor(cast(unix_micros(changed_at) AS decima
 
 
 def predict_arrivals(history: DataFrame, changes: DataFrame, folder: str, interval: str | None = None) -> RunningJob:
-    """Append an item-based prediction for each arriving rating, once per ``change_id``. The model stays fixed."""
-    matrix = RatingMatrix.of(current_ratings(history))
+    """Append an item-based prediction for each arriving rating, once per ``change_id``."""
+    matrix = RatingMatrix.of(_fixed_model(current_ratings(history).select(*KEY, "rating"), folder))
     matrix = replace(matrix, by_item=matrix.by_item.with_stored_arrays())
     schema = "change_id long, user_id long, item_id long, prediction double"
-    table = KeyedTable(changes.sparkSession, f"{folder}/predictions", schema)
+    table = KeyedTable(changes.sparkSession, f"{folder}/predictions", schema, ["change_id"])
 
     def predict(batch: DataFrame, version: int) -> None:
-        table.apply(lookup(batch, predict_item_based(matrix, batch, use_lsh=False), KEY), version)
+        fresh = _unseen(batch, table, version)
+        table.apply(lookup(fresh, predict_item_based(matrix, fresh, use_lsh=False), KEY), version)
 
-    arrivals = new_interactions(changes).select("change_id", *KEY).dropDuplicates(["change_id"])
+    arrivals = new_interactions(changes).select("change_id", *KEY)
     return RunningJob(start_batches(arrivals, folder, predict, interval), table.read)
 
 
@@ -42,9 +47,32 @@ def track_daily_error(history: DataFrame, changes: DataFrame, folder: str, inter
 
     The day is that of ``changed_at``, so a late change revises the stored row of its day.
     """
-    means = materialize(mean_ratings(current_ratings(history), "item").select("item_id", "mean"), "means")
-    arrivals = new_interactions(changes).where(ON_SCALE).dropDuplicates(["change_id"]).join(means, "item_id")
-    days = aggregate(assign(arrivals, rating_day=UTC_DAY), ["rating_day"], **error_summary("rating - mean"))
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in days.dtypes)
-    table = KeyedTable(changes.sparkSession, f"{folder}/days", schema, ["rating_day"])
-    return RunningJob(start_batches(days, folder, table.apply, interval, output_mode="update"), table.read)
+    means = _fixed_model(mean_ratings(current_ratings(history), "item").select("item_id", "mean"), folder)
+    counts = ["n", *ERROR_RANGES]
+    schema = ", ".join(["rating_day date", *(f"{name} long" for name in counts), "rmse double"])
+    days = KeyedTable(changes.sparkSession, f"{folder}/days", schema, ["rating_day"])
+    counted = KeyedTable(changes.sparkSession, f"{folder}/counted", "change_id long", ["change_id"])
+    combined = {name: f"sum({name})" for name in counts} | {"rmse": "sqrt(sum(n * rmse * rmse) / sum(n))"}
+
+    def update(batch: DataFrame, version: int) -> None:
+        fresh = _unseen(batch, counted, version)
+        judged = assign(lookup(fresh, means, "item_id"), rating_day=UTC_DAY)
+        added = materialize(aggregate(judged, ["rating_day"], **error_summary("rating - mean")), "days")
+        days.apply(aggregate(added.unionByName(days.rows_for(added, version - 1)), ["rating_day"], **combined), version)
+        counted.apply(fresh.select("change_id"), version)
+
+    return RunningJob(start_batches(new_interactions(changes).where(ON_SCALE), folder, update, interval), days.read)
+
+
+def _fixed_model(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` as they were when the job first started."""
+    table = KeyedTable(rows.sparkSession, f"{folder}/model", rows.schema.toDDL())
+    if table.version() < 0:
+        table.replace(rows)
+    return table.read()
+
+
+def _unseen(batch: DataFrame, table: KeyedTable, version: int) -> DataFrame:
+    """Each change of the batch once, unless an earlier version of the table has its id."""
+    seen = table.rows_for(batch, version - 1)
+    return materialize(lookup(batch.dropDuplicates(["change_id"]), seen, "change_id", "left_anti"), "unseen")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate, assign
 from corated.operators.ratings import mean_ratings
-from corated.plans.skew import lookup
 from corated.sources.keyed_table import KeyedTable
 from corated.sources.rating_store import RatingStore
 from corated.streaming.feeds import RunningJob, start_batches
@@ -44,7 +43,7 @@ def maintain_item_means(history: DataFrame, changes: DataFrame, folder: str, int
             "bigint(rating IS NOT NULL) - bigint(previous_rating IS NOT NULL) AS n",
             "zeroifnull(rating) - zeroifnull(previous_rating) AS total",
         )
-        before = lookup(means.read(version - 1), effective.select("item_id").distinct(), "item_id", "left_semi")
+        before = means.rows_for(effective, version - 1)
         after = aggregate(steps.union(before.drop("mean")), ["item_id"], n="sum(n)", total="sum(total)")
         means.apply(assign(after, mean="try_divide(total, n)", is_deleted="n = 0"), version)
 

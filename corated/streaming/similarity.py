@@ -28,7 +28,7 @@ def maintain_signatures(
 
     def update(batch: DataFrame, version: int) -> None:
         arrived = materialize(minhash_signatures(batch, minhash), "signatures")
-        stored = lookup(table.read(version - 1), arrived, "item_id", "left_semi").toDF("item_id", "previous")
+        stored = table.rows_for(arrived, version - 1).toDF("item_id", "previous")
         merged = lookup(arrived, stored, "item_id", "left").selectExpr(
             "item_id", f"coalesce({merge_signatures('previous', 'signature')}, signature) AS signature", "previous"
         )

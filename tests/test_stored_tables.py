@@ -17,7 +17,7 @@ def stop(*arguments):
 
 
 def test_upserts_deletes_snapshots_and_earlier_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 3)
+    monkeypatch.setattr(keyed_table, "MERGE_INTERVAL", 3)
     table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"])
     states = [{0: 0, 1: 1}]
     table.replace(spark.range(2).selectExpr("id", "id AS value"))
@@ -30,6 +30,27 @@ def test_upserts_deletes_snapshots_and_earlier_versions(spark, tmp_path, monkeyp
     assert len(list(tmp_path.glob("snapshot-*"))) == 2
 
 
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(keyed_table, "MERGE_INTERVAL", 2)
+    table = KeyedTable(spark, str(tmp_path), "id long", keys)
+    table.replace(spark.range(50_000))
+    for version in range(1, 4):
+        table.apply(spark.range(-version, 1 - version))
+    assert len(list(tmp_path.glob("snapshot-*"))) == 1
+    assert not any("changes-" in file for file in table.read().inputFiles())
+    assert [table.read(version).count() for version in range(4)] == [50_000, 50_001, 50_002, 50_003]
+    assert table.changes(3).first().id == -3
+
+
+def test_looking_up_one_key_reads_one_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"])
+    table.replace(spark.range(1_000).selectExpr("id", "-id AS value"))
+    found = table.rows_for(spark.range(7, 8))
+    assert by_key(found, 1) == {7: -7}
+    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+
+
 def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), "id long")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -1,4 +1,7 @@
-"""Each streaming job takes its feed in several batches, is stopped in the middle of one, and resumes."""
+"""Each streaming job takes its feed in several batches, is stopped in the middle of one, and resumes.
+
+By then the history has grown, which must change nothing.
+"""
 
 from pathlib import Path
 
@@ -41,6 +44,7 @@ def folder(tmp_path_factory):
 def results(spark, odd_dir, folder, tmp_path_factory):
     tables = odd_tables()
     history = read_table(spark, odd_dir, "ratings")
+    grown = history.union(history.selectExpr("user_id", "item_id", "5 - rating", "timestamp('2030-01-01')"))
     landing = tmp_path_factory.mktemp("changes")
     rows = tables["rating_changes"]
     for number, batch in enumerate([rows[200:], rows[:120], rows[100:200]]):
@@ -48,14 +52,14 @@ def results(spark, odd_dir, folder, tmp_path_factory):
     changes = change_feed(spark, str(landing), files_per_batch=1)
     lines = text_feed(spark, write_line_files(tmp_path_factory.mktemp("lines"), tables["rating_lines"]), 2)
     jobs = {
-        "pairs": lambda path: maintain_similar_items(history, changes, path),
-        "model": lambda path: maintain_factor_model(history, changes, path, FactorSettings(iterations=3)),
-        "predictions": lambda path: predict_arrivals(history, changes, path),
-        "means": lambda path: maintain_item_means(history, changes, path),
-        "days": lambda path: track_daily_error(history, changes, path),
-        "ratings": lambda path: maintain_ratings(history, changes, path),
-        "signatures": lambda path: maintain_signatures(history, changes, path),
-        "files": lambda path: load_arriving_files(lines, path),
+        "pairs": lambda history, path: maintain_similar_items(history, changes, path),
+        "model": lambda history, path: maintain_factor_model(history, changes, path, FactorSettings(iterations=3)),
+        "predictions": lambda history, path: predict_arrivals(history, changes, path),
+        "means": lambda history, path: maintain_item_means(history, changes, path),
+        "days": lambda history, path: track_daily_error(history, changes, path),
+        "ratings": lambda history, path: maintain_ratings(history, changes, path),
+        "signatures": lambda history, path: maintain_signatures(history, changes, path),
+        "files": lambda history, path: load_arriving_files(lines, path),
     }
     write_note = folders.write_note
     stopped = set()
@@ -68,8 +72,8 @@ def results(spark, odd_dir, folder, tmp_path_factory):
 
     def run(name):
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            jobs[name](str(folder / name)).result()
-        return jobs[name](str(folder / name)).result().toArrow()
+            jobs[name](history, str(folder / name)).result()
+        return jobs[name](grown, str(folder / name)).result().toArrow()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(folders, "write_note", stop_after_the_first_commit_of_the_second_batch)
