@@ -18,7 +18,7 @@ from corated.operators.pair_refresh import as_pair_changes, pair_differences
 from corated.operators.pairs import PAIR, name_ends
 from corated.operators.rating_lines import bad_lines, classify_lines, good_lines
 from corated.plans.concurrency import run_together
-from corated.plans.storage import materialize
+from corated.plans.storage import materialize, scratch_scope
 from corated.sources.keyed_table import KeyedTable
 from corated.sources.rating_store import RatingStore
 from corated.sources.readers import read_lines, read_pairs, read_ratings
@@ -44,8 +44,9 @@ def jaccard_job(
     single_file: bool = False,
 ) -> DataFrame:
     """Find items with similar audiences by MinHash banding, write the sorted pair file and return the pairs."""
-    pairs = similar_items_jaccard(read_ratings(spark, ratings_path, with_rating=False), threshold, minhash)
-    return _publish(pairs, output_path, single_file)
+    with scratch_scope(spark) as outside:
+        pairs = similar_items_jaccard(read_ratings(spark, ratings_path, with_rating=False), threshold, minhash)
+        return outside(_publish, pairs, output_path, single_file)
 
 
 def cosine_job(
@@ -58,8 +59,10 @@ def cosine_job(
     single_file: bool = False,
 ) -> DataFrame:
     """Find items whose audiences have a high cosine, write the sorted pair file and return the pairs."""
-    pairs = similar_items_cosine(read_ratings(spark, ratings_path, with_rating=False), threshold, search, min_recall)
-    return _publish(pairs, output_path, single_file)
+    with scratch_scope(spark) as outside:
+        interactions = read_ratings(spark, ratings_path, with_rating=False)
+        pairs = similar_items_cosine(interactions, threshold, search, min_recall)
+        return outside(_publish, pairs, output_path, single_file)
 
 
 def jaccard_job_from_files(
@@ -71,12 +74,12 @@ def jaccard_job_from_files(
     single_file: bool = False,
 ) -> FileSearch:
     """Like ``jaccard_job``, but straight from raw files, whose bad lines are counted and passed over."""
-    lines = classify_lines(read_lines(spark, lines_path), with_rating=False)
-    pairs, n_bad_lines = run_together(
-        spark,
-        lambda: _publish(similar_items_jaccard(good_lines(lines), threshold, minhash), output_path, single_file),
-        bad_lines(lines).count,
-    )
+    with scratch_scope(spark) as outside:
+        lines = classify_lines(read_lines(spark, lines_path), with_rating=False)
+        found, n_bad_lines = run_together(
+            spark, lambda: similar_items_jaccard(good_lines(lines), threshold, minhash), bad_lines(lines).count
+        )
+        pairs = outside(_publish, found, output_path, single_file)
     log.info("Passed over %d bad lines in %s", n_bad_lines, lines_path)
     return FileSearch(pairs, n_bad_lines)
 
@@ -124,8 +127,9 @@ class SimilarPairStore:
         for missed in range(self.pairs.version() + 1, version):
             effective = effective.union(self.ratings.table.changes(missed))
         joined_or_left = effective.where("(rating IS NULL) != (previous_rating IS NULL)")
-        differences = pair_differences(self.pairs.read(), self.ratings.ratings(), joined_or_left, self.threshold)
-        differences = materialize(differences, "differences")
+        with scratch_scope(changes.sparkSession) as outside:
+            differences = pair_differences(self.pairs.read(), self.ratings.ratings(), joined_or_left, self.threshold)
+            differences = outside(materialize, differences, "differences")
         self.pairs.apply(as_pair_changes(differences), version)
         return differences
 

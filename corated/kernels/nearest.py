@@ -14,18 +14,18 @@ def nearest_in_block(own: pa.Table, histories: pa.Table, k: int) -> pa.Table:
     """For each ``id`` of ``own``, the ``k`` items of highest cosine among those in the same histories.
 
     ``histories`` has a user's ``id`` and, in one row or several, parallel arrays of its items: their ids
-    ``member``, their sizes ``n``, and ``heavy``, with a bit for each of their users whose history is not given.
+    ``member`` and their sizes ``n``. Their users whose history is not given each set a bit of ``heavy``, or count as
+    ``spare``. They are no part of ``n_shared``, but a pair that they might lift among the ``k`` is returned too.
     """
     histories = histories.sort_by("id")
-    ids, sizes, heavy = (pc.list_flatten(histories[name]).to_numpy() for name in ("member", "n", "heavy"))
+    ids, *facts = (pc.list_flatten(histories[name]).to_numpy() for name in ("member", "n", "heavy", "spare"))
     user = np.repeat(pd.factorize(histories["id"].to_numpy())[0], pc.list_value_length(histories["member"]))
     lengths = np.bincount(user)
     starts = np.cumsum(lengths) - lengths
     item, item_ids = pd.factorize(ids, sort=True)
     width = len(item_ids)
-    size_of = np.zeros(width)
-    heavy_of = np.zeros(width, np.int64)
-    size_of[item], heavy_of[item] = sizes, heavy
+    size_of, heavy_of, spare_of = np.zeros(width), *np.zeros((2, width), np.int64)
+    size_of[item], heavy_of[item], spare_of[item] = facts
 
     own_cells = np.flatnonzero(np.isin(item_ids, own["id"].to_numpy())[item])
     own_cells = own_cells[np.argsort(item[own_cells])]
@@ -38,20 +38,27 @@ def nearest_in_block(own: pa.Table, histories: pa.Table, k: int) -> pa.Table:
         pairs, shared = np.unique(slot[source] * width + item[others], return_counts=True)
         slot, b = np.divmod(pairs, width)
         a = own_items[step][slot]
-        shared += np.bitwise_count(heavy_of[a] & heavy_of[b])
-        closeness = in_units(shared / np.sqrt(size_of[a] * size_of[b]))
-        best = _first_per_slot(slot, np.where(a == b, UNITS + 1, UNITS - closeness), k)
+        lengths_ab = np.sqrt(size_of[a] * size_of[b])
+        distance = np.where(a == b, UNITS + 1, UNITS - in_units(shared / lengths_ab))
+        best, furthest = _first_per_slot(slot, distance, k)
+        unseen = np.bitwise_count((heavy_of[a] & heavy_of[b]).view(np.uint64)) + np.minimum(spare_of[a], spare_of[b])
+        open_pairs = np.flatnonzero(unseen)
+        hope = UNITS - in_units((shared + unseen)[open_pairs] / lengths_ab[open_pairs])
+        best = np.union1d(best, open_pairs[hope <= furthest[slot[open_pairs]]])
         best = best[a[best] != b[best]]
         found.append((a[best], b[best], shared[best]))
     a, b, shared = map(np.concatenate, zip(*found))
-    return pa.table({"a": item_ids[a], "b": item_ids[b], "n_shared": shared, "sizes": size_of[a] * size_of[b]})
+    return pa.table({"a": item_ids[a], "b": item_ids[b], "n_shared": shared})
 
 
-def _first_per_slot(slot: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each slot's ``k`` least distances, ties to the earlier. ``slot`` ascends without gaps."""
+def _first_per_slot(slot: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each slot's ``k`` least distances, ties to the earlier, and the greatest of those distances.
+
+    ``slot`` ascends without gaps.
+    """
     counts = np.bincount(slot)
     keys = slot * 2 * UNITS + distance
     cut_off = np.sort(keys)[np.cumsum(counts) - counts + np.minimum(counts, k) - 1]
     near = np.flatnonzero(keys <= cut_off[slot])
     near = near[np.argsort(keys[near], kind="stable")]
-    return near[np.arange(len(near)) - np.searchsorted(slot[near], slot[near]) < k]
+    return near[np.arange(len(near)) - np.searchsorted(slot[near], slot[near]) < k], cut_off % (2 * UNITS)

@@ -1,9 +1,9 @@
 """Each item's exact nearest items by audience, with no threshold to prune by.
 
 Counting shared users walks every user's history once for each of its items, which is quadratic for a user who
-rated much of the catalogue. The heaviest users are therefore taken out of the count and kept as one bit each on
-their items. Pairs that also share an ordinary user get those bits added. Among the pairs that share only heavy
-users, few can be nearest: of items with the same heavy users, the smaller audience always wins.
+rated much of the catalogue. Such heavy users are therefore left out of the walk, and counted afterwards for the
+pairs that it shortlists. That gives each item a k-th similarity, which bounds the size and the heavy users of any
+item that could still be nearer, so few pairs that share only heavy users are ever looked at.
 """
 
 from __future__ import annotations
@@ -16,25 +16,30 @@ from corated.functions.columns import aggregate, assign
 from corated.functions.numeric import round_to
 from corated.kernels.nearest import nearest_in_block
 from corated.operators.copies import CopyGroups
+from corated.operators.exact_join import SLACK
 from corated.operators.matrix import SparseMatrix, set_cells
+from corated.operators.overlap import pair_overlaps
 from corated.plans import limits
 from corated.plans.blocks import apply_to_blocks, block_count
-from corated.plans.ranking import top_k
-from corated.plans.skew import bucket_of, lookup, salted_join, task_count
+from corated.plans.ranking import over, top_k
+from corated.plans.skew import bucket_of, fan_out, lookup
 from corated.plans.storage import materialize
 
-# As many users as there are bits in a positive long can be heavy, if they rated more than this many items.
-HEAVY_USERS = 63
+# A user is heavy above this many items.
 HEAVY_USER_ITEMS = 2_000
 
-SIMILARITY = round_to("n_shared / sqrt(sizes)")
+# Each heavy user sets one bit on its items; ``spare`` counts those whose bit was set already.
+HEAVY_BITS = "bit_or(1L << hash(member))"
+
+SIMILARITY = round_to("n_shared / sqrt(double(n_a) * n_b)")
+NEAREST_FIRST = ["similarity DESC", "b"]
 
 
 def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     """Each item's ``k`` items of highest cosine among all that share a user with it; ties go to smaller ids."""
     groups = CopyGroups.of(set_cells(interactions))
     if groups.most_copies <= limits.TASK_COPIES:
-        nearest = top_k(_contenders(groups.matrix, k), ["a"], ["similarity DESC", "b"], k)
+        nearest = top_k(_contenders(groups.matrix, k), ["a"], NEAREST_FIRST, k)
     else:
         leaders = materialize(lookup(groups.matrix.cells, groups.leaders, "id", "left_semi"), "leaders")
         edges = _contenders(SparseMatrix.of(leaders), k)
@@ -45,81 +50,97 @@ def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
 def _contenders(items: SparseMatrix, k: int) -> DataFrame:
     """Edges ``a``, ``b`` with ``similarity`` and ``n_shared``, whose top ``k`` are each item's true nearest."""
     users = SparseMatrix.of(items.cells.selectExpr("member AS id", "id AS member"))
-    heavy = _heavy_users(users)
-
-    def bit_of(user: str) -> str:
-        return f"int(array_position(array({', '.join(f'{key}L' for key in heavy)}), {user})) - 1" if heavy else "-1"
-
-    audiences = assign(items.cells, bit=bit_of("member"))
-    if heavy:
-        items = SparseMatrix.of(audiences, heavy="bit_or(if(bit < 0, 0L, 1L << bit))")
-    else:
-        items = replace(items, rows=assign(items.rows, heavy="0L"))
-    described = items.rows.selectExpr("id AS member", "n", "heavy")
-    cells = lookup(assign(users.cells, bit=bit_of("id")), described, "member", at_most=items.n_rows)
-    (walked,) = users.rows.where(f"{bit_of('id')} < 0").selectExpr("zeroifnull(sum(double(n) * n))").first()
-
-    found = _through_blocks(cells.where("bit < 0"), users, items, block_count(users.spark, walked), k)
+    is_heavy = f"n > {HEAVY_USER_ITEMS}"
+    ordinary, heavy = items, None
+    described = assign(items.rows, heavy="0L", spare="0L")
+    if users.longest > HEAVY_USER_ITEMS:
+        heavy_users = users.rows.where(is_heavy).selectExpr("id AS member")
+        of_heavy, of_others = (
+            lookup(items.cells, heavy_users, "member", how, at_most=items.n_cells / HEAVY_USER_ITEMS)
+            for how in ("left_semi", "left_anti")
+        )
+        ordinary = replace(items, cells=of_others)
+        heavy = SparseMatrix.of(materialize(of_heavy.select("id", "member"), "heavy-users"), heavy=HEAVY_BITS)
+        bits = heavy.rows.selectExpr("id", "heavy", "n - bit_count(heavy) AS spare")
+        described = materialize(lookup(items.rows, bits, "id", "left").fillna(0), "items")
+    members = described.selectExpr("id AS member", "n", "heavy", "spare")
+    cells = lookup(ordinary.cells.selectExpr("member AS id", "id AS member"), members, "member", at_most=items.n_rows)
+    (walked,) = users.rows.where(f"NOT {is_heavy}").selectExpr("zeroifnull(sum(double(n) * n))").first()
+
+    found = _through_blocks(cells, users, items, block_count(users.spark, walked), k)
     if items.has_long_rows:
-        found = found.unionByName(_for_long_items(audiences.where("bit < 0"), users, items))
-    if heavy:
-        found = found.unionByName(_through_heavy_users(materialize(cells.where("bit >= 0"), "heavy-users"), k))
-        found = aggregate(found, ["a", "b", "sizes"], n_shared="max(n_shared)")
-    return found.selectExpr("a", "b", f"{SIMILARITY} AS similarity", "n_shared")
-
-
-def _heavy_users(users: SparseMatrix) -> list[int]:
-    """The heavy users' ids, heaviest first."""
-    if users.longest <= HEAVY_USER_ITEMS:
-        return []
-    heaviest = users.rows.where(f"n > {HEAVY_USER_ITEMS}").orderBy("n", "id", ascending=False).limit(HEAVY_USERS)
-    return [row.id for row in heaviest.collect()]
+        found = found.unionByName(_for_long_items(ordinary, users))
+    if heavy is None:
+        return _scored(found, items)
+    postings = _heavy_postings(heavy, described)
+    found = _scored(_with_heavy_users(found.unionByName(_to_smallest_items(postings, k)), heavy), items)
+    best = materialize(top_k(found, ["a"], NEAREST_FIRST, k), "nearest")
+    bounds = best.where(f"place = {k}").selectExpr("a", "similarity AS bound")
+    further = lookup(_within_bounds(postings, bounds, k), best, ["a", "b"], "left_anti")
+    return best.drop("place").unionByName(_scored(_with_heavy_users(further, heavy), items))
 
 
 def _through_blocks(cells: DataFrame, users: SparseMatrix, items: SparseMatrix, blocks: int, k: int) -> DataFrame:
     """Send each history to the blocks of its items, and count and select there."""
     is_short = f"n <= {limits.ARRAY_CELLS}"
     sliced = users.with_slices(cells).repartition("id", "slice")
-    histories = aggregate(sliced, ["id", "slice"], items="array_agg(struct(member, n, heavy))")
+    histories = aggregate(sliced, ["id", "slice"], items="array_agg(struct(member, n, heavy, spare))")
     routes = cells.where(is_short).selectExpr("id", f"int({bucket_of(['member'], blocks)}) AS block").distinct()
     return apply_to_blocks(
         items.rows.where(is_short).selectExpr("id", f"int({bucket_of(['id'], blocks)}) AS block"),
-        routes.join(histories.selectExpr("id", "items.member", "items.n", "items.heavy").hint("merge"), "id"),
+        routes.join(histories.select("id", "items.member", "items.n", "items.heavy", "items.spare").hint("merge"), "id"),
         blocks,
         lambda own, given: nearest_in_block(own, given, k),
-        "a long, b long, n_shared long, sizes double",
+        "a long, b long, n_shared long",
     )
 
 
-def _for_long_items(audiences: DataFrame, users: SparseMatrix, items: SparseMatrix) -> DataFrame:
+def _for_long_items(items: SparseMatrix, users: SparseMatrix) -> DataFrame:
     """The histories of a very popular item's users do not fit one block, so they are counted by a join."""
-    starts = items.join_long_rows(audiences, "id", "left_semi").selectExpr("id AS a", "member AS user_id")
+    starts = items.join_long_rows(items.cells, "id", "left_semi").selectExpr("id AS a", "member AS user_id")
     reached = users.cells_of(starts, "user_id").selectExpr("a", "member AS b").where("a != b")
-    return _overlap(items.describe(aggregate(reached, ["a", "b"], ordinary="count(*)"), "n", "heavy"), "ordinary")
+    return aggregate(reached, ["a", "b"], n_shared="count(*)")
 
 
-def _through_heavy_users(cells: DataFrame, k: int) -> DataFrame:
-    """Pair each of a heavy user's items with those that could be nearest if no lighter user is shared.
+def _heavy_postings(heavy: SparseMatrix, described: DataFrame) -> DataFrame:
+    """Each ``described`` item with each heavy ``member``, and the count and hash of those from that one on."""
+    onward = over(["id"], ["member DESC"])
+    cells = assign(heavy.cells, rest=f"count(*) {onward}", rest_hash=f"bit_xor(xxhash64(member)) {onward}")
+    return materialize(lookup(cells, described.select("id", "n", "heavy", "spare"), "id"), "postings")
+
+
+def _to_smallest_items(postings: DataFrame, k: int) -> DataFrame:
+    """Of the items that share just one heavy user with an item, only that user's ``k + 1`` smallest can be nearest."""
+    smallest = top_k(postings, ["member"], ["n", "id"], k + 1).selectExpr("member", "id AS b")
+    return lookup(postings, smallest, "member").selectExpr("id AS a", "b", "0L AS n_shared")
 
-    The overlap of such a pair depends only on the still heavier users of each item, so for every combination of
-    those the ``k + 1`` smallest items suffice. If none of them is shared, the user's ``k + 1`` smallest items do.
-    The overlaps are lower bounds, and exact for the pairs that share no ordinary user.
-    """
-    by_size = ["n", "member"]
-    classes = assign(cells, heavier="heavy & ((1L << bit) - 1)")
-    offered = top_k(classes, ["id", "heavier"], by_size, k + 1).selectExpr("*", "true AS shares_heavier")
-    offered = offered.union(top_k(classes, ["id"], by_size, k + 1).selectExpr("*", "false"))
 
-    def side(rows: DataFrame, end: str, *more: str) -> DataFrame:
-        return rows.selectExpr("bit", f"member AS {end}", f"n AS n_{end}", f"heavy AS heavy_{end}", *more)
+def _within_bounds(postings: DataFrame, bounds: DataFrame, k: int) -> DataFrame:
+    """The pairs that could reach the ``bound`` of ``a`` through several heavy users, met at the first they share.
 
-    salts = str(task_count(cells.sparkSession))
-    pairs = salted_join(side(cells, "a"), side(offered, "b", "shares_heavier"), ["bit"], salts, by=["a"]).where(
-        "(heavy_a & heavy_b) >> bit = 1 AND shares_heavier = (bit_count(heavy_a & heavy_b) > 1) AND a != b"
+    A user's items are classed by size and by their heavy users still to come, and an item is joined only to the
+    classes that could reach its bound. Of items with the same heavy users to come, the ``k + 1`` smallest suffice.
+    """
+    several = postings.where("rest > 1")
+    offered = top_k(several, ["member", "rest_hash"], ["n", "id"], k + 1)
+    kind = "xxhash64(member, floor(4 * log2(rest)), floor(4 * log2(n))) AS kind"
+    partner = ["id AS b", "n AS n_b", "heavy AS heavy_b", "spare AS spare_b"]
+    offered = materialize(offered.selectExpr("member", kind, "rest", *partner), "offered")
+    classes = aggregate(offered, ["member", "kind"], most="max(rest)", smallest="min(n_b)")
+    askers = lookup(several.withColumnRenamed("id", "a"), bounds, "a", "left")
+    aim = f"zeroifnull(bound) - {SLACK}d"
+    hopeful = lookup(askers, classes, "member").where(f"least(rest, most) / sqrt(double(n) * smallest) >= {aim}")
+    pairs = fan_out(hopeful, offered.drop("member", "rest"), "kind", "b").where(
+        f"(bit_count(heavy & heavy_b) + least(spare, spare_b)) / sqrt(double(n) * n_b) >= {aim}"
     )
-    return top_k(_overlap(pairs, "0L"), ["a"], [f"{SIMILARITY} DESC", "b"], k).drop("place")
+    return pairs.selectExpr("a", "b", "0L AS n_shared")
+
+
+def _with_heavy_users(pairs: DataFrame, heavy: SparseMatrix) -> DataFrame:
+    """Add the heavy users to ``n_shared``. It stays too low only for a pair that the walk has ruled out."""
+    distinct = aggregate(pairs.where("a != b"), ["a", "b"], ordinary="max(n_shared)")
+    return pair_overlaps(heavy, distinct).selectExpr("a", "b", "ordinary + n_shared AS n_shared")
 
 
-def _overlap(pairs: DataFrame, ordinary_users: str) -> DataFrame:
-    shared = f"{ordinary_users} + bit_count(heavy_a & heavy_b)"
-    return pairs.selectExpr("a", "b", f"{shared} AS n_shared", "double(n_a) * n_b AS sizes")
+def _scored(pairs: DataFrame, items: SparseMatrix) -> DataFrame:
+    return items.describe(pairs, "n").selectExpr("a", "b", f"{SIMILARITY} AS similarity", "n_shared")

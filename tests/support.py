@@ -1,15 +1,19 @@
 """Helpers that the tests share."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from corated.operators import nearest_items, overlap
 from corated.plans import limits
+from corated.plans.storage import scratch_path, scratch_scope
 from corated.sources.tables import SCHEMAS, table_path
 
 RATINGS = "user_id long, item_id long, rating double"
@@ -101,11 +105,20 @@ def cluster_routes(spark):
             patch.setattr(limits, name, value)
         patch.setattr(overlap, "JOINED_LOOKUPS", 0)
         patch.setattr(overlap, "JOINED_LOOKUPS_PER_CELL", 0)
-        patch.setattr(nearest_items, "HEAVY_USERS", 3)
         patch.setattr(nearest_items, "HEAVY_USER_ITEMS", 10)
         yield
 
 
+@contextmanager
+def stored_rows(spark):
+    """Yield a counter that, once the block ends, has the number of rows stored under each scratch table name."""
+    counts = Counter()
+    with scratch_scope(spark):
+        yield counts
+        for file in Path(scratch_path(spark, "any").removeprefix("file:")).parent.rglob("*.parquet"):
+            counts[file.parent.name.rpartition("-")[0]] += pq.read_metadata(file).num_rows
+
+
 def run_all(names, run):
     """Call ``run(name)`` for several names at once, as small Spark jobs mostly wait. Returns finished futures."""
     with ThreadPoolExecutor(6) as pool:

@@ -50,7 +50,8 @@ def test_nearest_items(histories, k):
     items = sorted({item for history in histories.values() for item in history})
     audience = {item: {user for user in histories if item in histories[user]} for item in items}
     rows = [
-        {"id": user, "member": list(seen), "n": [len(audience[item]) for item in seen], "heavy": [0] * len(seen)}
+        {"id": user, "member": list(seen), "n": [len(audience[item]) for item in seen]}
+        | dict.fromkeys(["heavy", "spare"], [0] * len(seen))
         for user, seen in histories.items()
     ]
     expected = {}
