@@ -90,8 +90,9 @@ def fan_out(
         return counted.selectExpr(*side.columns, f"{number} AS slice")
 
     slices = "coalesce(slices, 1)"
-    joined = lookup(sliced(rows, each_bucket(slices)), sliced(table, bucket_of([by], slices)), [on, "slice"])
-    return joined.drop("slice")
+    # Spark's estimate does not see rows being repeated, so it must not decide on a broadcast.
+    repeated = sliced(rows, each_bucket(slices)).hint("merge")
+    return lookup(repeated, sliced(table, bucket_of([by], slices)), [on, "slice"]).drop("slice")
 
 
 def salted_join(dealt: DataFrame, copied: DataFrame, on: Sequence[str], salts: str, by: Sequence[str]) -> DataFrame:
