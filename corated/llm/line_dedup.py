@@ -17,9 +17,15 @@ from corated.plans.skew import enable_skew_joins, lookup
 from corated.plans.storage import materialize, materialize_counting
 
 # Lines of more distinct words than this get a second word of bitmap, since they would saturate one.
-_LONG_LINE = 60
+_LONG_LINE = 75
 
-_SPACED = r"regexp_replace(text, '[\\x09\\x0B-\\x0D]', ' ')"
+# A family of more lines than this is taken for a group of near copies.
+_CROWD = 4
+
+# The text with all white space but line feeds as spaces. Looking for it first is several times faster.
+_OTHER_SPACES = " OR ".join(f"contains(text, chr({code}))" for code in (9, 11, 12, 13))
+_SPACED = rf"if({_OTHER_SPACES}, regexp_replace(text, '[\\x09\\x0B-\\x0D]', ' '), text)"
+_SUMMARY = ("size", "bitmap", "half")
 _PLACE = "struct(doc_no, text_hash, line_no)"
 
 
@@ -64,21 +70,26 @@ def drop_repeated_lines(documents: DataFrame, length_column: str | None = None,
 def _later_matches(documents: DataFrame, threshold: Fraction, rarity_slots: int) -> DataFrame:
     """``KEY`` and ``line_no`` of all lines that match an earlier one.
 
-    One match settles a line, and two settled lines need not be compared. So copies are settled first, then near
-    copies of a likely original, and the join only looks for partners of the rest. That keeps it linear on a group
-    of near copies, however large.
+    One match settles a line, and two settled lines need not be compared. So copies are settled first, then crowds of
+    near copies against their earliest line, and the self-join takes only the rest. Lines that are open even after
+    it look for a match in the crowds. That keeps the work linear in a group of near copies, however large.
     """
     lines = materialize(_line_signatures(documents, threshold, rarity_slots), "lines")
-    lines = _with_first(lines, "set_hash", "original")
-    copies = lines.where("original.place < place")
-    distinct = _with_first(lines.where("original IS NULL OR original.line_id = line_id"), "family", "elder")
-    distinct = materialize(distinct.drop("set_hash", "family", "original"), "distinct")
-
-    likely = distinct.where("elder.line_id != line_id").selectExpr("elder.line_id AS a", "line_id AS b")
-    settled, n_settled = materialize_counting(_verified(likely, distinct, documents, threshold), "settled")
-    flagged = lookup(distinct, settled.selectExpr("line_id", "true AS settled"), "line_id", "left", at_most=n_settled)
-    candidates = _candidates(flagged.where("settled IS NULL"), flagged.where("settled"), threshold)
-    found = [copies, settled, _verified(candidates, distinct, documents, threshold)]
+    lines = _with_first(lines, "set_hash", 1, "line_id")
+    copies = lines.where("first.place < place")
+    distinct = materialize(lines.where("nvl(first.line_id = line_id, true)").drop("set_hash", "first"), "distinct")
+
+    def settle(pairs: DataFrame) -> tuple[DataFrame, int]:
+        return materialize_counting(_verified(pairs, distinct, documents, threshold), "settled")
+
+    in_crowds, n_in_crowds = settle(_pairs_with_elders(distinct, threshold))
+    others = lookup(distinct, in_crowds, "line_id", "left_anti", at_most=n_in_crowds)
+    joined, n_joined = settle(_candidates(_postings(others, "a"), _postings(others, "b"), "a < b", threshold))
+    found = [copies, in_crowds, joined]
+    if n_in_crowds:
+        crowds = lookup(distinct, in_crowds, "line_id", "left_semi", at_most=n_in_crowds)
+        still_open = lookup(others, joined, "line_id", "left_anti", at_most=n_joined)
+        found.append(_verified(_pairs_with_crowds(still_open, crowds, threshold), distinct, documents, threshold))
     return reduce(DataFrame.union, (rows.select("place.*") for rows in found))
 
 
@@ -87,75 +98,94 @@ def _rarity_levels(documents: DataFrame, slots: int) -> Column:
 
     Words that share a slot look more frequent than they are. The join is exact under any fixed order of words.
     """
-    words = documents.selectExpr(rf"explode(split(replace({_SPACED}, '\n', ' '), ' ')) AS word")
+    words = documents.selectExpr(rf"explode(split({_SPACED}, '\n')) line").selectExpr("explode(split(line, ' ')) word")
     every_slot = documents.sparkSession.range(slots).toDF("slot")
     counts = words.selectExpr(f"pmod(xxhash64(word), {slots}) AS slot").union(every_slot).groupBy("slot").count()
-    levels = counts.selectExpr("slot div 1024 AS page", "slot", "tinyint(2 * log2(count)) AS level")
-    pages = aggregate(levels, ["page"], levels="sort_array(collect_list(struct(slot, level))).level")
-    table = aggregate(materialize(pages, "rarity"), levels="flatten(sort_array(collect_list(struct(page, levels))).levels)")
-    return table.scalar()
+    levels = counts.selectExpr("slot div 1024 AS page", "slot * 128 + int(2 * log2(count)) AS entry")
+    by_slot = "transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 128))"
+    pages = aggregate(levels.repartition("page"), ["page"], levels=by_slot)
+    in_order = "flatten(sort_array(collect_list(struct(page, levels))).levels)"
+    return aggregate(materialize(pages, "rarity"), levels=in_order).scalar()
 
 
 def _line_signatures(documents: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
     """All that the filters need of each line with a word; the words themselves are fetched again for the few pairs.
 
-    A token is a word's rarity level followed by 56 bits of its hash, so that sorted tokens are rarest first.
+    A token is a word's rarity level followed by 56 bits of its hash, so that sorted tokens are rarest first. Near
+    copies tend to agree in ``family``: their rough size and their first two tokens after any much rarer ones.
     """
-    lines = keyed(documents, rf"split({_SPACED}, '\n') AS lines").selectExpr(*KEY, "posexplode(lines) AS (line_no, line)")
+    lines = keyed(documents, "text").selectExpr(*KEY, rf"posexplode(split({_SPACED}, '\n')) AS (line_no, line)")
     lines = lines.where("trim(line) != ''").withColumn("levels", _rarity_levels(documents, slots))
-    token = f"shiftleft(bigint(levels[int(pmod(xxhash64(word), {slots}))]), 56) | shiftrightunsigned(xxhash64(word), 8)"
-    tokens = f"sort_array(array_distinct(transform(array_remove(split(line, ' '), ''), word -> coalesce({token}, 0))))"
-    sets = lines.selectExpr(f"{_PLACE} AS place", f"{tokens} AS tokens")
+    hashes = "array_except(transform(split(line, ' '), word -> xxhash64(word)), array(xxhash64('')))"
+    token = f"coalesce(bigint(levels[int(pmod(hash, {slots}))]) << 56 | shiftrightunsigned(hash, 8), 0)"
+    sets = lines.selectExpr(f"{_PLACE} AS place", f"sort_array(transform({hashes}, hash -> {token})) AS tokens")
     needed = f"(bigint(size(tokens)) * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
-    length = f"int(size(tokens) - {needed} + 1)"
-    odd_bit = "shiftleft(shiftright(token, 6) & 1, int(token & 63))"
+    sets = assign(sets, length=f"int(size(tokens) - {needed} + 1)", usual="((tokens[length - 1] >> 56) - 1) << 56")
+    first_usual = "slice(filter(slice(tokens, 1, length + 1), token -> token >= usual), 1, 2)"
+    odd_bit = "shiftleft(token >> 6 & 1, int(token & 63))"
     return sets.selectExpr(
         "monotonically_increasing_id() AS line_id",
         "place",
         "size(tokens) AS size",
         "xxhash64(tokens) AS set_hash",
-        f"xxhash64(slice(tokens, greatest({length} - 1, 1), 3)) AS family",
+        f"xxhash64(int(8 * ln(size(tokens))), {first_usual}) AS family",
         "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS bitmap",
         f"if(size(tokens) > {_LONG_LINE}, aggregate(tokens, 0L, (bits, token) -> bits ^ {odd_bit}), null) AS half",
-        f"transform(slice(tokens, 1, {length}), token -> hash(token)) AS prefix",
+        "slice(tokens, 1, length) AS prefix",
     )
 
 
-def _with_first(lines: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the ``place`` and ``line_id`` of the earliest line with the same ``key``; null for a line that is alone."""
-    firsts = aggregate(lines, [key], first="min(struct(place, line_id))", n="count(*)").where("n > 1")
-    firsts, n_firsts = materialize_counting(firsts.selectExpr(key, f"first AS {name}"), "firsts")
+def _with_first(lines: DataFrame, key: str, more_than: int, *columns: str) -> DataFrame:
+    """Where ``more_than`` lines share a ``key``, add the ``place`` and ``columns`` of the earliest as ``first``."""
+    firsts = aggregate(lines, [key], first=f"min(struct(place, {', '.join(columns)}))", n="count(*)")
+    firsts, n_firsts = materialize_counting(firsts.where(f"n > {more_than}").drop("n"), "firsts")
     return lookup(lines, firsts, key, "left", at_most=n_firsts)
 
 
-def _candidates(open_lines: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of line ids ``a``, ``b``, at least one of them open, that pass all filters."""
+def _filters(threshold: Fraction) -> str:
+    """What two lines must pass to reach the threshold, if the first word they share stands at these ranks."""
     share, whole = threshold.numerator, threshold.denominator
     sizes = "(bigint(size_a) + size_b)"
     bitmaps, halves = "bitmap_a ^ bitmap_b", "half_a ^ half_b"
     # Each word that only one line has flips at most one bit of the bitmaps (Sandes, Teodoro and Melo 2020).
     differing = f"coalesce(bit_count({halves}) + bit_count({halves} ^ {bitmaps}), bit_count({bitmaps}))"
-    filters = {
-        "length": f"bigint(least(size_a, size_b)) * {whole} >= bigint(greatest(size_a, size_b)) * {share}",
-        "bitmap": f"{differing} * {whole + share} <= {sizes} * {whole - share}",
-        "position": f"bigint(least(size_a - rank_a, size_b - rank_b)) * {whole + share} >= {sizes} * {share}",
-    }
-    passes = " AND ".join(filters.values())
+    length = f"bigint(least(size_a, size_b)) * {whole} >= bigint(greatest(size_a, size_b)) * {share}"
+    position = f"bigint(least(size_a - rank_a, size_b - rank_b)) * {whole + share} >= {sizes} * {share}"
+    return f"{length} AND {position} AND {differing} * {whole + share} <= {sizes} * {whole - share}"
+
+
+def _postings(lines: DataFrame, side: str) -> DataFrame:
+    """One row for each ``token`` of a line's prefix."""
+    entries = lines.selectExpr("line_id", "place.doc_no", *_SUMMARY, "posexplode(prefix) AS (rank, token)")
+    own = (f"{name} AS {name}_{side}" for name in ("doc_no", *_SUMMARY, "rank"))
+    return entries.selectExpr("hash(token) AS token", f"line_id AS {side}", *own)
+
+
+def _candidates(left: DataFrame, right: DataFrame, condition: str, threshold: Fraction) -> DataFrame:
+    enable_skew_joins(left.sparkSession)
+    return left.join(right, "token").where(f"{condition} AND {_filters(threshold)}").select("a", "b").distinct()
+
+
+def _pairs_with_elders(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line of a crowded family with the family's earliest."""
+    members = _with_first(lines, "family", _CROWD, "line_id", *_SUMMARY).where("first.line_id != line_id")
+    sides = {f"{name}_{side}": f"{owner}{name}" for side, owner in (("a", "first."), ("b", "")) for name in _SUMMARY}
+    pairs = assign(members, a="first.line_id", b="line_id", rank_a="0", rank_b="0", **sides)
+    return pairs.where(_filters(threshold)).select("a", "b")
 
-    def postings(lines: DataFrame, side: str) -> DataFrame:
-        rows = lines.selectExpr("line_id", "size", "bitmap", "half", "posexplode(prefix)")
-        return rows.toDF(side, *(f"{name}_{side}" for name in ("size", "bitmap", "half", "rank")), "token")
 
-    enable_skew_joins(open_lines.sparkSession)
-    probes = postings(open_lines, "a")
-    among_open = probes.join(postings(open_lines, "b"), "token").where(f"a < b AND {passes}")
-    with_settled = probes.join(postings(settled, "b"), "token").where(passes)
-    return among_open.select("a", "b").union(with_settled.select("a", "b")).distinct()
+def _pairs_with_crowds(lines: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates of ``lines`` among those lines of ``crowds`` that are not in a later document."""
+    targets, n_targets = materialize_counting(_postings(crowds, "b"), "crowds")
+    probes = lookup(_postings(lines, "a"), targets.select("token").distinct(), "token", "left_semi", at_most=n_targets)
+    return _candidates(probes, targets, "doc_no_b <= doc_no_a", threshold)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, threshold: Fraction) -> DataFrame:
     """``line_id`` and ``place`` of the later line of each pair whose words really reach the threshold."""
     pairs, n_pairs = materialize_counting(pairs, "pairs")
+    if not n_pairs:
+        return lines.select("line_id", "place").limit(0)
     ends = pairs.selectExpr("explode(array(a, b)) AS line_id").distinct()
     places = lookup(lines, ends, "line_id", "left_semi", at_most=2 * n_pairs).select("line_id", "place.*")
     wanted = Findings.store(aggregate(places, KEY, wanted="collect_list(struct(line_id, line_no))"), "size(wanted)")
@@ -169,5 +199,6 @@ def _verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, threshol
     for side in "ab":
         pairs = lookup(pairs, words.toDF(side, f"place_{side}", f"words_{side}"), side)
     shared, sizes = "bigint(size(array_intersect(words_a, words_b)))", "(bigint(size(words_a)) + size(words_b))"
-    similar = pairs.where(f"{shared} * {threshold.numerator + threshold.denominator} >= {sizes} * {threshold.numerator}")
-    return similar.selectExpr("if(place_a < place_b, b, a) AS line_id", "greatest(place_a, place_b) AS place").distinct()
+    similar = pairs.where(f"{shared} * {sum(threshold.as_integer_ratio())} >= {sizes} * {threshold.numerator}")
+    later = similar.selectExpr("if(place_a < place_b, b, a) AS line_id", "greatest(place_a, place_b) AS place")
+    return later.distinct()
