@@ -70,7 +70,7 @@ def map_texts(documents: DataFrame, kernel: Callable[[pa.Array], Sequence], fiel
         parts = [pa.record_batch(list(kernel(chunk)), schema=fields) for chunk in chunks(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    results = F.arrow_udf(apply, from_arrow_schema(fields))("text")
+    results = F.arrow_udf(apply, from_arrow_schema(fields))(F.col("text").cast("string"))
     # A filter on the results cannot move below a generator, where it would run the kernel a second time.
     rows = documents.select(F.struct("*").alias("row"), F.inline(F.array(results)))
     return unpacked(rows, **{name: name for name in fields.names})

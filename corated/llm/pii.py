@@ -52,8 +52,8 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
             lookup(mentions, chosen, ["kind", "value"]), KEY, edits="collect_set(struct(start, end, kind, surrogate))"
         )
         edits = outside(Findings.store, edits, "1 + length(string(edits)) div 16")
-    rewrite = F.arrow_udf(_rewrite, from_arrow_type(_REWRITTEN))
-    rows = edits.onto(packed(documents)).withColumn("new", rewrite(F.expr("if(edits IS NULL, null, row.text)"), "edits"))
+    new = F.arrow_udf(_rewrite, from_arrow_type(_REWRITTEN))(F.expr("if(edits IS NULL, null, row.text)"), "edits")
+    rows = edits.onto(packed(documents)).withColumn("new", new)
     return unpacked(rows, text="coalesce(new.text, row.text)", entities="coalesce(new.entities, array())")
 
 

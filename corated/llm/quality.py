@@ -119,11 +119,12 @@ def weak_line_labels(
     All lines of a bad document count as boilerplate, and so does a line that ``shared_by`` of the examples have.
     """
     with workspace(documents.sparkSession) as outside:
-        sample = materialize(keyed(labelled_sample(documents, labels, "quality", max_examples), "text", "label"), "texts")
+        sample = labelled_sample(documents, labels, "quality", max_examples)
+        sample = materialize(keyed(sample, "text", "label"), "texts")
         lines = sample.selectExpr("text_hash", "label", r"posexplode(split(text, '\n')) AS (line_no, line)")
         shared = aggregate(lines, ["line"], n="count(DISTINCT text_hash)").where(f"n >= {shared_by}")
-        marked = lookup(lines, shared, "line", "left")
-        numbers = aggregate(marked, ["text_hash"], boilerplate_lines="collect_list(line_no) FILTER (WHERE label = 0 OR n > 0)")
+        marked = "collect_list(line_no) FILTER (WHERE label = 0 OR n > 0)"
+        numbers = aggregate(lookup(lines, shared, "line", "left"), ["text_hash"], boilerplate_lines=marked)
         return outside(materialize, sample.join(numbers, "text_hash").select("text", "boilerplate_lines"), "examples")
 
 

@@ -189,8 +189,8 @@ def _telling_terms(sample: DataFrame, base_rate: float, settings: ToxicitySettin
             cells = _count(once >> 32, once & 2**32 - 1, forms.indices, len(batch))
             weights = 1 + np.log(cells.values)
             toxic = np.bincount(cells.terms, weights * batch["label"].to_numpy()[cells.rows])
-            if len(toxic):
-                yield pa.record_batch({"term": forms.dictionary, "n": np.bincount(cells.terms, weights), "toxic": toxic})
+            if len(n := np.bincount(cells.terms, weights)):
+                yield pa.record_batch({"term": forms.dictionary, "n": n, "toxic": toxic})
 
     counts = sample.mapInArrow(count, "term string, n double, toxic double")
     tested = aggregate(counts, ["term"], n="sum(n)", rate="sum(toxic) / sum(n)").where(f"n >= {_MIN_EXAMPLES}")

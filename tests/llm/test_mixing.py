@@ -1,5 +1,6 @@
 """The mix meets its targets, spreads every source evenly over the slots, and gives back the documents' own words."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -91,7 +92,7 @@ def test_the_schedule_follows_the_van_der_corput_sequence(spark):
 
 def test_sources_without_a_usable_weight_give_nothing(spark):
     corpus = documents(spark, [(number, "one two three", None, source) for number, source in enumerate("abcd")])
-    weights = table(spark, [("a", 1.0), ("a", None), ("b", -1.0), ("c", float("nan"))], source="string", weight="double")
+    weights = table(spark, [("a", 1.0), ("a", None), ("b", -1.0), ("c", math.nan)], source="string", weight="double")
     assert rows_of(mix_sources(corpus, weights).documents.select("doc_id", "taken")) == [(0, 6), (1, 0), (2, 0), (3, 0)]
 
 
