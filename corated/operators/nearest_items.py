@@ -85,10 +85,11 @@ def _through_blocks(cells: DataFrame, users: SparseMatrix, items: SparseMatrix,
     is_short = f"n <= {limits.ARRAY_CELLS}"
     sliced = users.with_slices(cells).repartition("id", "slice")
     histories = aggregate(sliced, ["id", "slice"], items="array_agg(struct(member, n, heavy, spare))")
+    histories = histories.select("id", "items.member", "items.n", "items.heavy", "items.spare")
     routes = cells.where(is_short).selectExpr("id", f"int({bucket_of(['member'], blocks)}) AS block").distinct()
     return apply_to_blocks(
         items.rows.where(is_short).selectExpr("id", f"int({bucket_of(['id'], blocks)}) AS block"),
-        routes.join(histories.select("id", "items.member", "items.n", "items.heavy", "items.spare").hint("merge"), "id"),
+        routes.join(histories.hint("merge"), "id"),
         blocks,
         lambda own, given: nearest_in_block(own, given, k),
         "a long, b long, n_shared long",

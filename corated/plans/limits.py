@@ -1,7 +1,8 @@
 """Size bounds that keep every array, task and broadcast small.
 
-A bound only decides how work is cut up. Whatever exceeds it takes another route, so no bound drops
-a row. Operators read the bounds when they are called; assign to them to suit unusual executors.
+A bound only decides how work is cut up, and changes no exact result and no model. ``TILE_ROWS`` also sizes the
+buckets of the approximate vector search, so it affects which pairs that misses, but not how many. Operators read the
+bounds when they are called; assign to them to suit unusual executors.
 """
 
 # The most rows of a narrow table that is broadcast before Spark has measured it.
