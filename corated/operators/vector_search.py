@@ -18,7 +18,7 @@ from corated.functions.numeric import round_to
 from corated.kernels.dense import DirectionHash, Sketcher
 from corated.operators.copies import CopyGroups, Links, content_hashes
 from corated.operators.matrix import SparseMatrix
-from corated.operators.pairs import filter_similar, name_ends
+from corated.operators.pairs import canonical_pairs, filter_similar, name_ends
 from corated.operators.ratings import HAS_IDS
 from corated.plans import limits
 from corated.plans.skew import lookup, spread, tile_sides, tile_within
@@ -84,7 +84,8 @@ def _search(vectors: DataFrame, threshold: float, recall: float, seed: int) -> t
     tile = [*BUCKET, "tile"]
     tiles = (tile_sides if has_sides else tile_within)(buckets, BUCKET).select(*tile, "id", "is_left")
     sketched = spread(lookup(tiles, hashed.select("id", "hashes.sketch"), "id"), *tile)
-    pairs = sketched.groupBy(*tile).applyInArrow(shortlist, "a long, b long").distinct()
+    pairs = sketched.groupBy(*tile).applyInArrow(shortlist, "a long, b long")
+    pairs = (pairs if has_sides else canonical_pairs(pairs, "a", "b")).distinct()
     for end in "ab":
         pairs = lookup(pairs, leaders.selectExpr(f"id AS {end}", f"features AS x_{end}", f"mass AS mass_{end}"), end)
     similarity = round_to(cosine(array_dot("x_a", "x_b"), "mass_a", "mass_b"))
