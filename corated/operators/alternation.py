@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from corated.operators.matrix import RatingMatrix
 from corated.operators.ratings import OTHER_SIDE, Side
 from corated.plans import limits
-from corated.plans.concurrency import run_together
 from corated.plans.skew import lookup, spread
 
 
@@ -38,5 +37,4 @@ def alternating_joins(matrix: RatingMatrix) -> Iterator[Callable[[DataFrame, Sid
     with ExitStack() as cached:
         for layout in layouts.values():
             cached.callback(layout.persist().unpersist)
-        run_together(matrix.ratings.sparkSession, *(layout.count for layout in layouts.values()))
         yield join

@@ -90,6 +90,13 @@ def test_a_very_heavy_user_gets_the_same_neighbours_from_far_fewer_pairs(spark,
     assert corated.item_neighbours(train, queries, k=3).count() < corated.item_neighbours(train, queries).count() / 5
 
 
+def test_a_table_of_edges_narrows_the_neighbours_of_the_items_it_starts_from(spark):
+    train = spark.createDataFrame([(1, item, 3.0) for item in (10, 11, 12)], RATINGS)
+    edges = spark.createDataFrame([(20, 10), (20, 99), (21, 99)], "item_id long, neighbour_id long")
+    found = corated.item_neighbours(train, spark.createDataFrame([(1, 20), (1, 21), (1, 12)], KEYS), edges)
+    assert [row[1:3] for row in rows_of(found)] == [(12, 10), (12, 11), (20, 10)]
+
+
 def test_top_neighbours_rank_by_signed_weight_and_then_by_id(spark):
     rows = [(1, 1, neighbour, 0.5) for neighbour in (10, 9, 8, 100)] + [(2, 1, n, n - 3.0) for n in range(5)]
     best = corated.top_k_neighbours(spark.createDataFrame(rows, f"{KEYS}, neighbour_id long, weight double"))
