@@ -84,7 +84,7 @@ def _later_matches(documents: DataFrame, threshold: Fraction, rarity_slots: int)
 
     in_crowds, n_in_crowds = settle(_pairs_with_elders(distinct, threshold))
     others = lookup(distinct, in_crowds, "line_id", "left_anti", at_most=n_in_crowds)
-    joined, n_joined = settle(_candidates(_postings(others, "a"), _postings(others, "b"), "a < b", threshold))
+    joined, n_joined = settle(_pairs_among(others, threshold))
     found = [copies, in_crowds, joined]
     if n_in_crowds:
         crowds = lookup(distinct, in_crowds, "line_id", "left_semi", at_most=n_in_crowds)
@@ -161,9 +161,11 @@ def _postings(lines: DataFrame, side: str) -> DataFrame:
     return entries.selectExpr("hash(token) AS token", f"line_id AS {side}", *own)
 
 
-def _candidates(left: DataFrame, right: DataFrame, condition: str, threshold: Fraction) -> DataFrame:
-    enable_skew_joins(left.sparkSession)
-    return left.join(right, "token").where(f"{condition} AND {_filters(threshold)}").select("a", "b").distinct()
+def _pairs_among(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The self-join. Its two sides are alike, so Spark shuffles them once."""
+    enable_skew_joins(lines.sparkSession)
+    met = _postings(lines, "a").join(_postings(lines, "b").hint("merge"), "token")
+    return met.where(f"a < b AND {_filters(threshold)}").select("a", "b").distinct()
 
 
 def _pairs_with_elders(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -177,8 +179,8 @@ def _pairs_with_elders(lines: DataFrame, threshold: Fraction) -> DataFrame:
 def _pairs_with_crowds(lines: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates of ``lines`` among those lines of ``crowds`` that are not in a later document."""
     targets, n_targets = materialize_counting(_postings(crowds, "b"), "crowds")
-    probes = lookup(_postings(lines, "a"), targets.select("token").distinct(), "token", "left_semi", at_most=n_targets)
-    return _candidates(probes, targets, "doc_no_b <= doc_no_a", threshold)
+    met = lookup(_postings(lines, "a"), targets, "token", at_most=n_targets)
+    return met.where(f"doc_no_b <= doc_no_a AND {_filters(threshold)}").select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, threshold: Fraction) -> DataFrame:
