@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from corated.functions.columns import aggregate, assign
-from corated.llm.corpus import KEY, Findings, first_of_each, keyed, workspace
-from corated.plans.skew import lookup, task_count
+from corated.llm.corpus import KEY, first_of_each, keyed, workspace
+from corated.plans.skew import lookup, spread
 from corated.plans.storage import materialize, materialize_observing
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
@@ -46,8 +46,8 @@ class Mixture:
     def texts(self, documents: DataFrame) -> DataFrame:
         """The ``pieces`` with their ``text``, cut from the ``documents`` that were mixed, white space included."""
         fields = "slot, slot_offset, doc_id, source, epoch, first_word, n_words"
-        wanted = Findings.store(aggregate(self.pieces, KEY, pieces=f"collect_list(struct({fields}))"), "4 * size(pieces)")
-        texts = wanted.onto(first_of_each(keyed(documents, "text")), "inner")
+        wanted = aggregate(self.pieces, [*KEY, "row_id"], pieces=f"collect_list(struct({fields}))")
+        texts = first_of_each(keyed(documents, "text")).join(wanted.hint("merge"), KEY)
         cut = F.arrow_udf(_cut_pieces, "array<string>")("text", "pieces.first_word", "pieces.n_words")
         pairs = texts.select(F.inline(F.arrays_zip("pieces", cut.alias("text"))))
         return pairs.select("pieces.*", "text")
@@ -98,12 +98,13 @@ def mix_sources(
             blocks="sum(n_blocks)",
         )
         members = lookup(sizes, sources, "source_key", at_most=observed["n"])
-        blocks = _blocks(members, block_words, seed)
-        pieces = lookup(blocks, source_schedule(sources, observed["blocks"]), ["source_key", "block"])
+        # Both sides grow out of smaller tables, so Spark's estimate of their size must not decide on a broadcast.
+        schedule = source_schedule(sources, observed["blocks"]).hint("merge")
+        pieces = _blocks(members, block_words, seed).join(schedule, ["source_key", "block"])
         pieces = outside(materialize, pieces.drop("source_key", "block"), "pieces")
         used = lookup(members, aggregate(pieces, ["row_id"], taken="sum(n_words)"), "row_id", "left")
         summary = used.selectExpr("doc_id", "source", "size", "source_size", "target", "coalesce(taken, 0) AS taken")
-        return Mixture(outside(materialize, summary, "mixed"), pieces.drop("row_id"))
+        return Mixture(outside(materialize, summary, "mixed"), pieces)
 
 
 def source_schedule(sources: DataFrame, n_slots: int) -> DataFrame:
@@ -122,8 +123,8 @@ def source_schedule(sources: DataFrame, n_slots: int) -> DataFrame:
         return f"aggregate(sequence(0, {bits - 1}), 0L, (n, b) -> n + getbit(point, b) * {evenly_spaced})"
 
     owners = sources.where("n_blocks > 0").selectExpr("source_key", "first_block", "first_block + n_blocks AS beyond")
-    stretches = assign(owners, start=f"explode(sequence(first_block, beyond - 1, {stride}))").repartition("start")
-    points = assign(stretches, point=f"explode(sequence(start, least(start + {stride}, beyond) - 1))")
+    stretches = assign(owners, start=f"explode(sequence(first_block, beyond - 1, {stride}))")
+    points = assign(spread(stretches, "start"), point=f"explode(sequence(start, least(start + {stride}, beyond) - 1))")
     return points.selectExpr(
         "source_key",
         f"{earlier_below('beyond')} - {earlier_below('first_block')} AS block",
@@ -187,11 +188,11 @@ def _running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str
             carried += amounts.sum()
 
     ranges = assign(rows.repartitionByRange(*order).sortWithinPartitions(*order), run="spark_partition_id()")
-    local = materialize(ranges.mapInArrow(accumulate, StructType([*ranges.schema, StructField(name, LongType())])), name)
-    totals = aggregate(local, ["run"], total=f"sum({amount})")
-    shifts = totals.selectExpr("run", "sum(total) OVER (PARTITION BY run < 0 ORDER BY run) - total AS shift")
-    shifted = lookup(local, shifts, "run", at_most=task_count(rows.sparkSession))
-    return assign(shifted, **{name: f"{name} + shift"}).drop("run", "shift")
+    schema = StructType([*ranges.schema, StructField(name, LongType())])
+    local = materialize(ranges.mapInArrow(accumulate, schema), "ranges")
+    totals = dict(aggregate(local, ["run"], total=f"sum({amount})").collect())
+    shifts = np.cumsum([0, *(totals.get(run, 0) for run in range(max(totals, default=0)))])
+    return assign(local, **{name: f"{name} + array({', '.join(f'{shift}L' for shift in shifts)})[run]"}).drop("run")
 
 
 def _cut_pieces(texts: pa.Array, first_words: pa.Array, n_words: pa.Array) -> pa.Array:
