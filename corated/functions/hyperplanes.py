@@ -34,7 +34,7 @@ class Hyperplanes:
 
     def signature(self, sign_bits: str, value: str) -> str:
         """Aggregate a sparse vector's entries to its signature: bit d says that it lies above hyperplane d."""
-        projections = (f"sum({value} * (2 * getbit({sign_bits}, {bit}) - 1))" for bit in range(self.bits))
+        projections = (f"sum(if({sign_bits} & {1 << bit}L = 0, -{value}, {value}))" for bit in range(self.bits))
         return _bitwise_or([f"if({total} > 0, {1 << bit}L, 0L)" for bit, total in enumerate(projections)])
 
     def normals(self, dimensions: int) -> np.ndarray:
@@ -43,13 +43,20 @@ class Hyperplanes:
         return 2.0 * (signs[:, None] >> np.arange(self.bits) & 1) - 1
 
     def bit_orders(self, orderings: int) -> str:
-        """An array with one permutation of the bit numbers for each ordering."""
-        orders = (sorted(range(self.bits), key=partial(_md5, self.seed, ordering)) for ordering in range(orderings))
-        return _array(_array(order) for order in orders)
+        """An array with one permutation for each ordering: what each value of each hex digit becomes under it."""
+
+        def table(ordering: int) -> str:
+            highest_first = sorted(range(self.bits), key=partial(_md5, self.seed, ordering))
+            moved = {bit: 1 << place for place, bit in enumerate(reversed(highest_first))}
+            digits = (value << shift for shift in range(0, self.bits, 4) for value in range(16))
+            return _array(f"{sum(new for bit, new in moved.items() if digit >> bit & 1)}L" for digit in digits)
+
+        return _array(map(table, range(orderings)))
 
     def permuted(self, signature: str, bit_order: str) -> str:
-        """The number that a signature's bits spell when read in ``bit_order``, first bit highest."""
-        return f"aggregate({bit_order}, 0L, (so_far, bit) -> 2 * so_far + getbit({signature}, bit))"
+        """The number that a signature's bits spell when read in one of the ``bit_orders``."""
+        entries = (f"{4 * shift} + int(shiftright({signature}, {shift}) & 15)" for shift in range(0, self.bits, 4))
+        return _bitwise_or([f"{bit_order}[{entry}]" for entry in entries])
 
 
 def _md5(*parts: int) -> str:
