@@ -105,6 +105,12 @@ def workspace(spark: SparkSession) -> Iterator[Callable]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def draw(rows: DataFrame, luck: str, n: int) -> DataFrame:
+    """At most ``n`` rows, those lowest in the 64-bit hash ``luck``. Only about twice that many leave their tasks."""
+    ceiling = min((2 * n + 100) * 2**64 // max(rows.count(), 1), 2**64 - 1) - 2**63
+    return rows.where(f"{luck} <= {ceiling}L").orderBy(luck).limit(n)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """At most ``max_examples`` distinct texts, drawn by their hash, as ``doc_id``, ``text`` and ``label`` 0 or 1.
 
@@ -114,6 +120,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_exa
     texts = keyed(documents.where("text IS NOT NULL"), "doc_id")
     labelled = lookup(texts, known.distinct(), "doc_id")
     votes = aggregate(labelled, ["text_hash"], doc_no="min(doc_no)", label="avg(label)")
-    drawn = materialize(votes.where("label IN (0, 1)").orderBy("text_hash").limit(max_examples), "sample")
+    agreed = materialize(votes.where("label IN (0, 1)"), "labelled")
+    drawn = materialize(draw(agreed, "text_hash", max_examples), "sample")
     examples = lookup(keyed(documents, "text"), drawn, KEY, at_most=max_examples)
     return first_of_each(examples).selectExpr("doc_no AS doc_id", "text", "int(label) AS label")

@@ -49,20 +49,20 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, present: np.ndarray, penalty: float = 0.1, rounds: int = 200
+        cls, features: np.ndarray, labels: np.ndarray, present: np.ndarray, penalty: float = 0.1, iterations: int = 200
     ) -> ChainModel:
         """Maximise the penalised likelihood by Adam. Arrays are indexed by position, then chain, and are padded."""
         moves = (2 * labels[:-1] + labels[1:])[present[1:]]
         observed = np.bincount(moves, minlength=4).reshape(2, 2)
         parameters, speed, scale = np.zeros((3, features.shape[-1] + 4))
         model = cls(parameters[:-4], parameters[-4:].reshape(2, 2))
-        for done in range(rounds):
+        for done in range(iterations):
             chance, expected = model.marginals(features, present)
             slope = np.append(np.tensordot(labels * present - chance, features), observed - expected)
             slope -= penalty * parameters
             speed += (1 - _MOMENTUM) * (slope - speed)
             scale += (1 - _SCALE_MEMORY) * (slope**2 - scale)
-            parameters += _RATE * (1 - done / rounds) * speed / (np.sqrt(scale) + 1e-9)
+            parameters += _RATE * (1 - done / iterations) * speed / (np.sqrt(scale) + 1e-9)
         return model
 
 

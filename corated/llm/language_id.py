@@ -69,7 +69,7 @@ def read_vocabulary(path: str | Path | None = None) -> Vocabulary:
     return Vocabulary.of(base64.b64decode(line.split()[0]) for line in lines if line)
 
 
-def fit_language_model(examples: DataFrame, vocabulary: Vocabulary, rounds: int = 3) -> LanguageModel:
+def fit_language_model(examples: DataFrame, vocabulary: Vocabulary, iterations: int = 3) -> LanguageModel:
     """Learn the piece probabilities from every ``text`` with a ``lang``, by expectation maximisation.
 
     The corpus is read once, to count words. Rows with a null text or language are ignored, and a repeated row counts
@@ -82,7 +82,7 @@ def fit_language_model(examples: DataFrame, vocabulary: Vocabulary, rounds: int
     log_probabilities = np.full((len(sizes), vocabulary.size), -np.log(vocabulary.size), np.float32)
     with workspace(examples.sparkSession):
         words = materialize(_count_words(examples, list(sizes)), "words")
-        for _ in range(rounds):
+        for _ in range(iterations):
             counts = _expected_counts(words, vocabulary, log_probabilities) + _PSEUDO_COUNT
             log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
     priors = np.array(list(sizes.values()), float)

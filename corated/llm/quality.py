@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate
-from corated.llm.corpus import assign_results, keyed, labelled_sample, map_texts, workspace
+from corated.llm.corpus import assign_results, draw, keyed, labelled_sample, map_texts, workspace
 from corated.llm.kernels.crf import ChainModel
 from corated.llm.kernels.text import in_chunks
 from corated.plans.skew import lookup
@@ -103,7 +103,9 @@ def fit_line_model(examples: DataFrame, max_chains: int = 4_000) -> ChainModel:
             yield pa.record_batch({"chain": pa.array(chains, pa.list_(pa.float64()))})
 
     chains = examples.select("text", "boilerplate_lines").dropna().mapInArrow(cut_chains, "chain array<double>")
-    drawn = chains.selectExpr("xxhash64(chain) AS luck", "chain").orderBy("luck").limit(max_chains).toArrow()
+    with workspace(examples.sparkSession):
+        chains = materialize(chains.selectExpr("xxhash64(chain) AS luck", "chain"), "chains")
+        drawn = draw(chains, "luck", max_chains).toArrow()
     padded = np.zeros((CHAIN_LINES, len(drawn), len(FEATURES) + 2))
     for number, chain in enumerate(drawn["chain"]):
         rows = chain.values.to_numpy().reshape(-1, len(FEATURES) + 2)

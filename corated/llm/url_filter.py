@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from corated.functions.columns import aggregate, assign
-from corated.llm.corpus import unpacked
+from corated.llm.corpus import draw, unpacked
 from corated.plans.skew import task_count
 
 ALLOW, BLOCK = "allow", "block"
@@ -81,7 +81,7 @@ def _host_key(host: str) -> str:
 
 def _range_bounds(keys: DataFrame, n_ranges: int) -> list[tuple[str, int]]:
     """Cut (key, salt) into even ranges. The salt lets a host with very many pages span several of them."""
-    drawn = sorted(map(tuple, keys.orderBy(F.xxhash64("salt")).limit(n_ranges * _KEYS_PER_RANGE).collect()))
+    drawn = sorted(map(tuple, draw(keys, "salt", n_ranges * _KEYS_PER_RANGE).collect()))
     return [drawn[len(drawn) * cut // n_ranges] for cut in range(1, n_ranges)] if drawn else []
 
 

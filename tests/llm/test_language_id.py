@@ -35,12 +35,12 @@ def test_unseen_texts_and_odd_rows(spark, vocabulary):
 
 def test_a_tie_goes_to_the_first_language(spark, vocabulary):
     twins = documents(spark, [(1, "same text", "b"), (2, "same text", "a")])
-    predicted = identify_languages(twins, fit_language_model(twins, vocabulary, rounds=1)).first()
+    predicted = identify_languages(twins, fit_language_model(twins, vocabulary, iterations=1)).first()
     assert (predicted.lang_pred, predicted.score) == ("a", 0.5)
 
 
 def test_empty_tables(spark, vocabulary):
-    model = fit_language_model(documents(spark, []), vocabulary, rounds=1)
+    model = fit_language_model(documents(spark, []), vocabulary, iterations=1)
     assert identify_languages(documents(spark, [(1, "text")]), model).first().lang_pred == "und"
     assert identify_languages(documents(spark, []), model).count() == 0
 
