@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from corated.functions.columns import aggregate, assign
 from corated.kernels.arrays import ranges
-from corated.llm.corpus import KEY, Findings, first_of_each, keyed, packed, unpacked, workspace
+from corated.llm.corpus import KEY, first_of_each, keyed, packed, unpacked, workspace
 from corated.llm.kernels.suffixes import Run, anchor_stretches, common_prefixes, string_hashes, suffix_array
 from corated.llm.kernels.text import in_chunks, merged_spans, raw_bytes, run_starts
 from corated.plans.skew import bucket_of, lookup, spread
@@ -57,8 +57,8 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 100, shard
         scanned = materialize(_scan_shards(pieces, min_bytes, shard_bytes), "scanned")
         within = scanned.where("string IS NULL").select(*_SPANS.names)
         spans = within.union(_merge_shards(scanned.where("string IS NOT NULL"), min_bytes))
-        found = outside(Findings.store, aggregate(spans, KEY, spans="collect_list(struct(start, end))"), "size(spans)")
-    rows = assign(found.onto(packed(documents)), bytes="binary(coalesce(row.text, ''))")
+        found = outside(materialize, aggregate(spans, KEY, spans="collect_list(struct(start, end))"), "repeats")
+    rows = assign(lookup(packed(documents), found, KEY, "left"), bytes="binary(coalesce(row.text, ''))")
     cut = F.arrow_udf(_cut_out, from_arrow_type(_CUT))(F.expr("if(spans IS NULL, null, bytes)"), "spans")
     return unpacked(
         rows.withColumn("cut", cut),
@@ -80,11 +80,12 @@ def _suspect_pieces(documents: DataFrame, length: int, piece_strings: int) -> Da
         return (_with_keys(batch, _pieces(batch, length, piece_strings)) for batch in in_chunks(batches))
 
     texts, key = keyed(documents, "text"), "doc_no long, text_hash long"
-    anchors = materialize(texts.mapInArrow(find_anchors, f"{key}, anchor long, first int, beyond int, n int"), "anchors")
+    anchors = texts.mapInArrow(find_anchors, f"{key}, anchor long, first int, beyond int, n int")
+    anchors = materialize(anchors, "anchors")
     homes = aggregate(anchors, ["anchor"], home="min(doc_no)", n="sum(n)").where("n > 1").drop("n")
     suspects = lookup(anchors, materialize(homes, "homes").hint("shuffle_hash"), "anchor")
     stretches = aggregate(suspects, KEY, stretches="collect_set(struct(first, beyond, home))")
-    suspected = first_of_each(Findings.store(stretches, "size(stretches)").onto(texts, "inner"))
+    suspected = first_of_each(lookup(texts, materialize(stretches, "stretches"), KEY))
     return suspected.mapInArrow(cut_pieces, f"{key}, start long, home long, bytes binary")
 
 
@@ -125,9 +126,10 @@ def _scan(shard: pa.Table, length: int) -> pa.Table:
     if n_shards := shard["shards"][0].as_py():
         firsts = order[is_first]
         strings = pa.py_buffer(sliding_window_view(data, length)[firsts])
+        hashes = (string_hashes(data, length)[firsts] >> np.uint64(8)).view(np.int64)
         run = {
             "home": np.full(len(firsts), shard["home"][0].as_py()),
-            "part": (string_hashes(data, length)[firsts] >> np.uint64(8)).view(np.int64) % (n_shards * _MERGES_PER_SHARD),
+            "part": hashes % (n_shards * _MERGES_PER_SHARD),
             "string": pa.Array.from_buffers(pa.binary(length), len(firsts), [None, strings]).cast(pa.binary()),
         }
         results.append(pa.table(spans(firsts, length) | run))
