@@ -32,10 +32,14 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunk_slices(values: pa.Array, size: int) -> Iterator[slice]:
-    """Cut a string or binary array into consecutive slices of about ``size`` bytes."""
+    """Cut a string or binary array into consecutive slices of about ``size`` bytes.
+
+    After the last one Arrow gives back the memory that was freed, which an idle Python worker would otherwise keep.
+    """
     _, bounds = raw_bytes(values)
     starts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    yield from map(slice, starts, [*starts[1:], len(values)])
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
