@@ -29,21 +29,21 @@ _SUMMARY = ("size", "bitmap", "half")
 _PLACE = "struct(doc_no, text_hash, line_no)"
 
 
-def dedup_lines(documents: DataFrame, threshold: float = 0.8, rarity_slots: int = 2**20) -> DataFrame:
-    """Remove from ``text`` every line whose set of words has Jaccard similarity ``threshold`` with an earlier line's.
+def dedup_lines(documents: DataFrame, threshold: float = 0.8, rarity_bits: int = 20) -> DataFrame:
+    """Remove from ``text`` every line whose words reach a Jaccard similarity of ``threshold`` with an earlier line.
 
     Earlier means in an earlier document or higher up in the same one, whether that line stays or not. Lines end at
     line feeds, and words are parted by ASCII white space and compared as written. Adds ``n_lines``, ``n_removed`` and
     ``removed_lines``, the numbers of the removed lines counted from 0.
 
     Lines without a word stay. A null text stays null and has no lines. A null id ranks last; rows that agree in id
-    and text are one document and get the same result. An empty table gives no rows. ``rarity_slots`` is the number
-    of counters for word frequencies: more make the filters sharper, and none change the result.
+    and text are one document and get the same result. An empty table gives no rows. Words are counted in
+    2^``rarity_bits`` slots: more make the filters sharper, but do not change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     with workspace(documents.sparkSession) as outside:
-        later = _later_matches(documents, Fraction(str(threshold)).limit_denominator(10_000), rarity_slots)
+        later = _later_matches(documents, Fraction(str(threshold)).limit_denominator(10_000), rarity_bits)
         removed = outside(Findings.store, aggregate(later, KEY, gone="sort_array(collect_set(line_no))"), "size(gone)")
     rows = assign(removed.onto(packed(documents)), gone="coalesce(gone, array())", lines=r"split(row.text, '\n')")
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), gone), number -> lines[number]), '\n')"
@@ -67,14 +67,14 @@ def drop_repeated_lines(documents: DataFrame, length_column: str | None = None,
     return left.selectExpr(*(f"{changes.get(name, f'given.`{name}`')} AS `{name}`" for name in documents.columns))
 
 
-def _later_matches(documents: DataFrame, threshold: Fraction, rarity_slots: int) -> DataFrame:
+def _later_matches(documents: DataFrame, threshold: Fraction, rarity_bits: int) -> DataFrame:
     """``KEY`` and ``line_no`` of all lines that match an earlier one.
 
     One match settles a line, and two settled lines need not be compared. So copies are settled first, then crowds of
     near copies against their earliest line, and the self-join takes only the rest. Lines that are open even after
     it look for a match in the crowds. That keeps the work linear in a group of near copies, however large.
     """
-    lines = materialize(_line_signatures(documents, threshold, rarity_slots), "lines")
+    lines = materialize(_line_signatures(documents, threshold, rarity_bits), "lines")
     lines = _with_first(lines, "set_hash", 1, "line_id")
     copies = lines.where("first.place < place")
     distinct = materialize(lines.where("nvl(first.line_id = line_id, true)").drop("set_hash", "first"), "distinct")
@@ -93,32 +93,36 @@ def _later_matches(documents: DataFrame, threshold: Fraction, rarity_slots: int)
     return reduce(DataFrame.union, (rows.select("place.*") for rows in found))
 
 
-def _rarity_levels(documents: DataFrame, slots: int) -> Column:
+def _slot_of_word(bits: int) -> str:
+    return f"hash(word) & {2**bits - 1}"
+
+
+def _rarity_levels(documents: DataFrame, bits: int) -> Column:
     """A scalar subquery: for each slot of the word hashes, the logarithm of its count in the corpus as one byte.
 
     Words that share a slot look more frequent than they are. The join is exact under any fixed order of words.
     """
     words = documents.selectExpr(rf"explode(split({_SPACED}, '\n')) line").selectExpr("explode(split(line, ' ')) word")
-    every_slot = documents.sparkSession.range(slots).toDF("slot")
-    counts = words.selectExpr(f"pmod(xxhash64(word), {slots}) AS slot").union(every_slot).groupBy("slot").count()
-    levels = counts.selectExpr("slot div 1024 AS page", "slot * 128 + int(2 * log2(count)) AS entry")
+    every_slot = documents.sparkSession.range(2**bits).selectExpr("int(id)")
+    counts = words.selectExpr(f"{_slot_of_word(bits)} AS slot").union(every_slot).groupBy("slot").count()
+    levels = counts.selectExpr("slot div 1024 AS page", "slot * 128L + int(2 * log2(count)) AS entry")
     by_slot = "transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 128))"
     pages = aggregate(levels.repartition("page"), ["page"], levels=by_slot)
     in_order = "flatten(sort_array(collect_list(struct(page, levels))).levels)"
     return aggregate(materialize(pages, "rarity"), levels=in_order).scalar()
 
 
-def _line_signatures(documents: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
+def _line_signatures(documents: DataFrame, threshold: Fraction, rarity_bits: int) -> DataFrame:
     """All that the filters need of each line with a word; the words themselves are fetched again for the few pairs.
 
     A token is a word's rarity level followed by 56 bits of its hash, so that sorted tokens are rarest first. Near
     copies tend to agree in ``family``: their rough size and their first two tokens after any much rarer ones.
     """
     lines = keyed(documents, "text").selectExpr(*KEY, rf"posexplode(split({_SPACED}, '\n')) AS (line_no, line)")
-    lines = lines.where("trim(line) != ''").withColumn("levels", _rarity_levels(documents, slots))
-    hashes = "array_except(transform(split(line, ' '), word -> xxhash64(word)), array(xxhash64('')))"
-    token = f"coalesce(bigint(levels[int(pmod(hash, {slots}))]) << 56 | shiftrightunsigned(hash, 8), 0)"
-    sets = lines.selectExpr(f"{_PLACE} AS place", f"sort_array(transform({hashes}, hash -> {token})) AS tokens")
+    lines = lines.where("trim(line) != ''").withColumn("levels", _rarity_levels(documents, rarity_bits))
+    token = f"nvl(bigint(levels[{_slot_of_word(rarity_bits)}]) << 56 | shiftrightunsigned(xxhash64(word), 8), 0)"
+    tokens = f"sort_array(array_distinct(transform(array_remove(split(line, ' '), ''), word -> {token})))"
+    sets = lines.selectExpr(f"{_PLACE} AS place", f"{tokens} AS tokens")
     needed = f"(bigint(size(tokens)) * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
     sets = assign(sets, length=f"int(size(tokens) - {needed} + 1)", usual="((tokens[length - 1] >> 56) - 1) << 56")
     first_usual = "slice(filter(slice(tokens, 1, length + 1), token -> token >= usual), 1, 2)"
@@ -151,7 +155,7 @@ def _filters(threshold: Fraction) -> str:
     differing = f"coalesce(bit_count({halves}) + bit_count({halves} ^ {bitmaps}), bit_count({bitmaps}))"
     length = f"bigint(least(size_a, size_b)) * {whole} >= bigint(greatest(size_a, size_b)) * {share}"
     position = f"bigint(least(size_a - rank_a, size_b - rank_b)) * {whole + share} >= {sizes} * {share}"
-    return f"{length} AND {position} AND {differing} * {whole + share} <= {sizes} * {whole - share}"
+    return f"{differing} * {whole + share} <= {sizes} * {whole - share} AND {length} AND {position}"
 
 
 def _postings(lines: DataFrame, side: str) -> DataFrame:
@@ -165,7 +169,7 @@ def _pairs_among(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The self-join. Its two sides are alike, so Spark shuffles them once."""
     enable_skew_joins(lines.sparkSession)
     met = _postings(lines, "a").join(_postings(lines, "b").hint("merge"), "token")
-    return met.where(f"a < b AND {_filters(threshold)}").select("a", "b").distinct()
+    return met.where(f"{_filters(threshold)} AND a < b").select("a", "b").distinct()
 
 
 def _pairs_with_elders(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -180,7 +184,7 @@ def _pairs_with_crowds(lines: DataFrame, crowds: DataFrame, threshold: Fraction)
     """The candidates of ``lines`` among those lines of ``crowds`` that are not in a later document."""
     targets, n_targets = materialize_counting(_postings(crowds, "b"), "crowds")
     met = lookup(_postings(lines, "a"), targets, "token", at_most=n_targets)
-    return met.where(f"doc_no_b <= doc_no_a AND {_filters(threshold)}").select("a", "b").distinct()
+    return met.where(f"{_filters(threshold)} AND doc_no_b <= doc_no_a").select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, threshold: Fraction) -> DataFrame:

@@ -50,7 +50,7 @@ def made_rows():
 def test_exactly_the_later_matches_are_removed(spark, threshold):
     rows = made_rows()
     with cluster_routes(spark):
-        result = dedup_lines(with_clashing_columns(documents(spark, rows)), float(threshold), 2_048).toArrow()
+        result = dedup_lines(with_clashing_columns(documents(spark, rows)), float(threshold), 11).toArrow()
     found = rows_of(result.select(["doc_id", "text", "n_lines", "removed_lines"]))
     assert sorted(found, key=repr) == sorted(brute_force(rows, Fraction(threshold)), key=repr)
     assert_passes_columns_through(result)
@@ -63,12 +63,12 @@ def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
     verified = []
     verify = line_dedup._verified
     monkeypatch.setattr(line_dedup, "_verified", lambda *given: verified.append(given[0].count()) or verify(*given))
-    assert dedup_lines(corpus, rarity_slots=2**14).where("n_removed = 0").count() == 1
+    assert dedup_lines(corpus, rarity_bits=14).where("n_removed = 0").count() == 1
     assert sum(verified) < 2_000 * 30
 
 
 def test_an_empty_table(spark):
-    assert dedup_lines(documents(spark, []), rarity_slots=16).count() == 0
+    assert dedup_lines(documents(spark, []), rarity_bits=4).count() == 0
 
 
 def test_the_query_equals_its_sql_and_runs_no_python(spark, small_dir):
