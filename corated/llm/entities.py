@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -33,10 +34,18 @@ TITLES = {
     **dict.fromkeys(["Dr", "Prof"], GIVEN),
 }
 
+# Small words that may stand before a surname.
+PARTICLES = ["da", "de", "del", "den", "der", "di", "du", "la", "van", "von", "zu"]
+
+# A person has at most this many names after the known ones, such as a middle name and a surname.
+_MAX_SURNAMES = 2
+
 _GENDER_OF = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
-_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞĀ-žΆ-ΫЀ-Я]", "[a-zß-öø-ÿĀ-žά-ώа-џ]"
+_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-ÞĀ-žΆΈ-ΊΌΎ-ΡΣ-ΫЀ-Я]", "[a-zß-öø-ÿĀ-žά-ώа-џ]"
 _NAME = rf"{_CAPITAL}(?<!\w.)(?:'{_CAPITAL})?{_SMALL}{{1,30}}(?:-?{_CAPITAL}{_SMALL}{{1,30}})?\b"
-_CAPITALISED_RUN = re.compile(rf"{_NAME}(?:(?:(?<=Mr|Ms|Dr)\.|(?<=Mrs)\.|(?<=Prof)\.)? {_NAME})+")
+_TITLE_DOT = r"(?:(?<=Mr|Ms|Dr)\.|(?<=Mrs)\.|(?<=Prof)\.)?"
+_INITIALS_AND_PARTICLES = rf"(?:{_CAPITAL}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_CAPITALISED_RUN = re.compile(rf"{_NAME}(?:{_TITLE_DOT} {_INITIALS_AND_PARTICLES}{_NAME})+")
 
 
 class Mention(NamedTuple):
@@ -60,6 +69,18 @@ def _bare(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
 
+def _short_ipv6(text: str) -> str:
+    """The address in its shortest spelling; empty if it is none."""
+    try:
+        return ipaddress.IPv6Address(text).compressed
+    except ValueError:
+        return ""
+
+
+def _is_iban(account: str) -> bool:
+    return iban_remainder(account) == 1
+
+
 class _Detector(NamedTuple):
     """The pattern's group that matched is the entity; what surrounds it, such as a country code, is left alone."""
 
@@ -70,6 +91,7 @@ class _Detector(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_IBAN = r"(?a)\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b"
 _DETECTORS = (
     _Detector("email", r"(?<![\w.+-])([\w.+-]{1,128}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})", str.lower),
     _Detector("secret", r"(?a)\b(?:A[KS]IA([A-Z\d]{16})|gh[pousr]_(\w{20,255})|sk-([\w-]{20,255}))\b", str),
@@ -79,11 +101,9 @@ _DETECTORS = (
         r"""([^\s"']{6,4096})""",
         str,
     ),
-    _Detector(
-        "iban",
-        r"(?a)\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b",
-        is_valid=lambda account: iban_remainder(account) == 1,
-    ),
+    _Detector("iban", _IBAN, is_valid=_is_iban),
+    # A currency after the number looks like its last group, so it is also read up to its last digit.
+    _Detector("iban", rf"{_IBAN}(?<=\d)", is_valid=_is_iban),
     _Detector(
         "card",
         r"(?a)(?<!\d)(\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?!\d)",
@@ -92,6 +112,7 @@ _DETECTORS = (
     ),
     _Detector("ssn", r"(?a)(?<![\d-])(\d{3}-\d\d-\d{4})(?![\d-])"),
     _Detector("ip", rf"(?a)(?<!\d)(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)", str),
+    _Detector("ipv6", r"(?ai)(?<![\w:])((?:[\da-f]{1,4}::?){2,7}[\da-f]{1,4})(?!:?\w)", _short_ipv6),
     _Detector(
         "phone",
         r"(?a)(?<!\d)(?:\+1[ .-]?)?((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)"
@@ -126,7 +147,7 @@ def _names(text: str) -> Iterator[Mention]:
     """A title or a known given name introduces a person, whose names then count wherever they stand in the text."""
     kinds = {}
     for run in _CAPITALISED_RUN.findall(text):
-        for word, kind in _name_parts(run.replace(".", "").split()):
+        for word, kind in _name_parts(re.findall(_NAME, run)):
             kinds.setdefault(word.lower(), kind)
     if kinds:
         for match in re.finditer(rf"\b{_CAPITAL}\w*(?:['-]{_CAPITAL}\w+)*", text):
@@ -135,13 +156,13 @@ def _names(text: str) -> Iterator[Mention]:
 
 
 def _name_parts(words: list[str]) -> Iterator[tuple[str, str]]:
-    addressed_as, after_given = None, False
+    addressed_as, surnames_left = None, 0
     for word, following in zip(words, [*words[1:], None], strict=True):
         if word in TITLES:
-            addressed_as, after_given = TITLES[word], False
-        elif following and (kind := _GENDER_OF.get(word.lower(), addressed_as)):
+            addressed_as, surnames_left = TITLES[word], _MAX_SURNAMES
+        elif following and (kind := _GENDER_OF.get(word.lower().partition("-")[0], addressed_as)):
             yield word, kind
-            addressed_as, after_given = None, True
-        elif addressed_as or after_given:
+            addressed_as, surnames_left = None, _MAX_SURNAMES
+        elif surnames_left:
             yield word, SURNAME
-            addressed_as, after_given = None, False
+            surnames_left -= 1

@@ -30,7 +30,7 @@ _REWRITTEN = pa.struct({"text": pa.string(), "entities": pa.list_(pa.struct(_SPA
 def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add the ``entities`` that were put in, as ``start``, ``end`` and ``kind`` in the new text.
 
-    Names, e-mail and IPv4 addresses, phone, card, account and social security numbers and credentials are replaced.
+    Names, e-mail and IP addresses, phone, card, account and social security numbers and credentials are replaced.
     A surrogate keeps the format, script and, for names, gender of the original, and a valid check digit. An entity
     gets the same surrogate in all documents and spellings; no two entities share one, and none is a value that was
     found in the corpus. Surrogates depend on ``key``, which must stay secret, and not on the order of the rows.

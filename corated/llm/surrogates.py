@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
@@ -54,6 +55,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         case "ip":
             octets = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
             return ".".join(str(dice.pick(octets[len(octet)])) for octet in (value + ".0" * extra).split("."))
+        case "ipv6":
+            return re.sub(r"\w", lambda _: dice.pick("123456789abcdef"), value + ":0" * extra)
         case "secret" if set(value) <= set(string.hexdigits.lower()) and not value.isdigit():
             return "".join(dice.pick("0123456789abcdef") for _ in range(len(value) + extra))
         case "phone" | "ssn":
@@ -67,6 +70,8 @@ def spelled_like(original: str, kind: str, replacement: str) -> str:
         return replacement.upper() if original.isupper() else replacement.capitalize()
     if kind in ("secret", "ip"):
         return replacement
+    if kind == "ipv6":
+        return replacement.upper() if original.isupper() else replacement
     if kind == "email":
         pairs = zip(original.ljust(len(replacement)), replacement, strict=False)
         return "".join(new.upper() if old.isupper() else new for old, new in pairs)
