@@ -75,9 +75,11 @@ def _later_matches(documents: DataFrame, threshold: Fraction, rarity_bits: int)
     it look for a match in the crowds. That keeps the work linear in a group of near copies, however large.
     """
     lines = materialize(_line_signatures(documents, threshold, rarity_bits), "lines")
-    lines = _with_first(lines, "set_hash", 1, "line_id")
-    copies = lines.where("first.place < place")
-    distinct = materialize(lines.where("nvl(first.line_id = line_id, true)").drop("set_hash", "first"), "distinct")
+    lines = _with_first(lines, "set_hash", 1, "line_id", "bitmap")
+    # Among billions of lines some share a hash by chance. Their bitmaps differ, and they go on to the join.
+    is_copy = "first.line_id != line_id AND first.bitmap = bitmap"
+    copies = lines.where(f"{is_copy} AND first.place < place")
+    distinct = materialize(lines.where(f"({is_copy}) IS NOT TRUE").drop("set_hash", "first"), "distinct")
 
     def settle(pairs: DataFrame) -> tuple[DataFrame, int]:
         return materialize_counting(_verified(pairs, distinct, documents, threshold), "settled")
@@ -205,6 +207,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, documents: DataFrame, threshol
     for side in "ab":
         pairs = lookup(pairs, words.toDF(side, f"place_{side}", f"words_{side}"), side)
     shared, sizes = "bigint(size(array_intersect(words_a, words_b)))", "(bigint(size(words_a)) + size(words_b))"
-    similar = pairs.where(f"{shared} * {sum(threshold.as_integer_ratio())} >= {sizes} * {threshold.numerator}")
+    reach_threshold = f"{shared} * {sum(threshold.as_integer_ratio())} >= {sizes} * {threshold.numerator}"
+    similar = pairs.where(f"place_a != place_b AND {reach_threshold}")
     later = similar.selectExpr("if(place_a < place_b, b, a) AS line_id", "greatest(place_a, place_b) AS place")
     return later.distinct()

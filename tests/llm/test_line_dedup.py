@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from corated.functions.columns import assign
 from corated.llm import line_dedup, queries, queries_sql
 from corated.llm.line_dedup import dedup_lines
 from tests.llm.corpora import (
@@ -67,6 +68,25 @@ def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
     assert sum(verified) < 2_000 * 30
 
 
+def test_lines_that_share_only_a_hash_stay(spark, monkeypatch):
+    sign = line_dedup._line_signatures
+    monkeypatch.setattr(line_dedup, "_line_signatures", lambda *given: assign(sign(*given), set_hash="0L"))
+    corpus = documents(spark, [(1, "a b c"), (2, "d e f"), (2, "d e f"), (3, "f e d\nc b a")])
+    removed = dedup_lines(corpus, rarity_bits=8).select("doc_id", "n_removed")
+    assert rows_of(removed) == [(1, 0), (2, 0), (2, 0), (3, 2)]
+
+
+def test_pairs_on_the_threshold_meet_although_their_own_words_are_the_rarest(spark):
+    sizes = [(4, 0, 1), (4, 1, 0), (8, 1, 1), (40, 0, 10), (40, 10, 0), (40, 5, 5), (40, 4, 6), (40, 6, 5), (40, 0, 11)]
+    rows = [
+        (pair * 2 + side, " ".join(f"{pair}-{n}-{side if n >= shared else 'both'}" for n in range(shared + own)))
+        for pair, (shared, *owned) in enumerate(sizes)
+        for side, own in enumerate(owned)
+    ]
+    removed = dedup_lines(documents(spark, rows), rarity_bits=16).where("n_removed > 0").select("doc_id")
+    assert rows_of(removed) == [(doc_id,) for doc_id in range(1, 14, 2)]
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, []), rarity_bits=4).count() == 0
 
