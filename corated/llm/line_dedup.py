@@ -168,10 +168,23 @@ def _postings(lines: DataFrame, side: str) -> DataFrame:
 
 
 def _pairs_among(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The self-join. Its two sides are alike, so Spark shuffles them once."""
+    """The self-join, in which only the *head* of each prefix is indexed.
+
+    The shorter line of a pair shares at least 2t / (1 + t) of its words, so the first shared word lies in about the
+    rarer half of its prefix. The tails, whose words are the most frequent, therefore never meet each other. Heads
+    and tails probe separately, so that Spark shuffles the heads once for all three uses.
+    """
     enable_skew_joins(lines.sparkSession)
-    met = _postings(lines, "a").join(_postings(lines, "b").hint("merge"), "token")
-    return met.where(f"{_filters(threshold)} AND a < b").select("a", "b").distinct()
+    share, whole = threshold.as_integer_ratio()
+
+    def in_head(side: str) -> str:
+        return f"bigint(size_{side} - rank_{side}) * {whole + share} >= bigint(size_{side}) * {2 * share}"
+
+    probes, index = _postings(lines, "a"), _postings(lines, "b").where(in_head("b")).hint("merge")
+    by_heads = probes.where(in_head("a")).join(index, "token").where("a < b")
+    by_tails = probes.where(f"NOT {in_head('a')}").join(index, "token").where("a != b AND size_b < size_a")
+    met = by_heads.union(by_tails).where(_filters(threshold))
+    return met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _pairs_with_elders(lines: DataFrame, threshold: Fraction) -> DataFrame:
