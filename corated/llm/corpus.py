@@ -94,15 +94,21 @@ class Findings:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable]:
-    """A ``scratch_scope`` in which each step also frees its shuffle files as soon as its table is stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of Spark's settings for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        with scratch_scope(spark) as outside:
-            yield outside
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable]:
+    """A ``scratch_scope`` in which each step also frees its shuffle files as soon as its table is stored."""
+    with session_setting(spark, _SHUFFLE_CLEANUP, "true"), scratch_scope(spark) as outside:
+        yield outside
 
 
 def draw(rows: DataFrame, luck: str, n: int) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 from corated.functions.columns import aggregate, assign
-from corated.llm.corpus import KEY, Findings, first_of_each, keyed, packed, unpacked, workspace
+from corated.llm.corpus import KEY, Findings, first_of_each, keyed, packed, session_setting, unpacked, workspace
 from corated.plans.skew import enable_skew_joins, lookup
 from corated.plans.storage import materialize, materialize_counting
 
@@ -22,6 +22,9 @@ _LONG_LINE = 75
 # A family of more lines than this is taken for a group of near copies.
 _CROWD = 4
 
+# A task aggregates faster in its first 2^16 groups, or as many as this setting allows.
+_FAST_GROUP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
 # The text with all white space but line feeds as spaces. Looking for it first is several times faster.
 _OTHER_SPACES = " OR ".join(f"contains(text, chr({code}))" for code in (9, 11, 12, 13))
 _SPACED = rf"if({_OTHER_SPACES}, regexp_replace(text, '[\\x09\\x0B-\\x0D]', ' '), text)"
@@ -111,7 +114,9 @@ def _rarity_levels(documents: DataFrame, bits: int) -> Column:
     by_slot = "transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 128))"
     pages = aggregate(levels.repartition("page"), ["page"], levels=by_slot)
     in_order = "flatten(sort_array(collect_list(struct(page, levels))).levels)"
-    return aggregate(materialize(pages, "rarity"), levels=in_order).scalar()
+    with session_setting(documents.sparkSession, _FAST_GROUP_BITS, min(max(bits, 16), 20)):
+        pages = materialize(pages, "rarity")
+    return aggregate(pages, levels=in_order).scalar()
 
 
 def _line_signatures(documents: DataFrame, threshold: Fraction, rarity_bits: int) -> DataFrame:
