@@ -123,3 +123,17 @@ def run_all(names, run):
     """Call ``run(name)`` for several names at once, as small Spark jobs mostly wait. Returns finished futures."""
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
+
+
+def shuffled_rows(result):
+    """The rows that went through the shuffles of a DataFrame that has been collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
