@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -28,11 +29,17 @@ def alternating_joins(matrix: RatingMatrix) -> Iterator[Callable[[DataFrame, Sid
         cells = cells.selectExpr(f"id AS {side}_id", f"member AS {other}_id", "value AS rating", "slice")
         layouts[side] = spread(cells, *keys[side]).sortWithinPartitions(*keys[side])
 
+    @cache
+    def filled(side: Side) -> DataFrame:
+        """Spark learns how a cached table is partitioned only once it is filled."""
+        layouts[side].count()
+        return layouts[side]
+
     def join(table: DataFrame, side: Side) -> DataFrame:
         own = matrix.by(side)
         if own.n_rows <= limits.BROADCAST_ROWS:
-            return lookup(layouts[OTHER_SIDE[side]].drop("slice"), table, f"{side}_id", at_most=own.n_rows)
-        return layouts[side].join(own.for_each_slice(table, f"{side}_id").hint("merge"), keys[side]).drop("slice")
+            return lookup(filled(OTHER_SIDE[side]).drop("slice"), table, f"{side}_id", at_most=own.n_rows)
+        return filled(side).join(own.for_each_slice(table, f"{side}_id").hint("merge"), keys[side]).drop("slice")
 
     with ExitStack() as cached:
         for layout in layouts.values():
