@@ -8,10 +8,12 @@ shows the planner the table's true size, so Spark broadcasts it only while it is
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -21,8 +23,11 @@ from corated.functions.columns import named
 from corated.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_cleaning: Counter[SparkSession] = Counter()
+_cleanup_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,11 +79,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's queries as they end, unless the session's owner has a setting.
+
+    Otherwise they pile up until the JVM happens to collect its garbage. Blocks may overlap across threads.
+    """
+    with _cleanup_lock:
+        is_ours = spark in _cleaning or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            _cleaning[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if is_ours:
+                _cleaning[spark] -= 1
+                if not _cleaning[spark]:
+                    del _cleaning[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result, in ``spark`` if that is given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
