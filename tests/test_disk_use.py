@@ -2,8 +2,10 @@
 
 import time
 
+import corated
+from corated.operators import factor_selection
 from corated.plans import storage
-from tests.support import session_settings
+from tests.support import session_settings, stored_rows
 
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,3 +29,14 @@ def test_the_owners_choice_about_shuffle_files_stands(spark):
     with session_settings(spark, {CLEANUP_SETTING: "false"}):
         storage.materialize(spark.range(10), "probe")
         assert spark.conf.get(CLEANUP_SETTING) == "false"
+
+
+def grid_of_ratings(spark):
+    return spark.range(200).selectExpr("id div 10 AS user_id", "id % 10 AS item_id", "double(id % 6) AS rating")
+
+
+def test_a_fold_keeps_only_its_result(spark):
+    settings = corated.FactorSettings(iterations=1)
+    with stored_rows(spark) as stored:
+        assert factor_selection.cross_validate_factor_model(grid_of_ratings(spark), 2, settings).count() == 2
+    assert stored == {"train": 200, "rows": 30, "trial": 2}
