@@ -3,7 +3,7 @@
 import time
 
 import corated
-from corated.operators import factor_selection
+from corated.operators import ensemble, factor_selection
 from corated.plans import storage
 from tests.support import session_settings, stored_rows
 
@@ -40,3 +40,11 @@ def test_a_fold_keeps_only_its_result(spark):
     with stored_rows(spark) as stored:
         assert factor_selection.cross_validate_factor_model(grid_of_ratings(spark), 2, settings).count() == 2
     assert stored == {"train": 200, "rows": 30, "trial": 2}
+
+
+def test_the_hybrid_keeps_only_its_predictions(spark):
+    ratings = grid_of_ratings(spark)
+    with stored_rows(spark) as stored:
+        predicted, _ = ensemble.predict_hybrid(ratings.where("user_id != item_id"), ratings.where("user_id = item_id"))
+        assert predicted.count() == 10
+    assert stored == {"train": 190, "rows": 30, "predictions": 30}
