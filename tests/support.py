@@ -95,6 +95,7 @@ def cluster_routes(spark):
         "BROADCAST_ROWS": -1,
         "ARRAY_CELLS": 20,
         "BLOCK_CELLS": 900,
+        "SCATTERED_CELLS": 0,
         "SORTED_ROWS": 12,
         "TILE_ROWS": 16,
         "TASK_COPIES": 4,
