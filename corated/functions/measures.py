@@ -26,13 +26,25 @@ def cosine(dot: str, mass_a: str, mass_b: str) -> str:
 class Measure:
     """A similarity, and the share of their mass that two rows must have in common to reach a threshold.
 
-    ``share_of_both`` holds for each of the two rows, and ``share_of_one`` for at least one of them.
+    ``share_of_both`` holds for each of the two rows, and ``share_of_one`` for at least one of them. ``least_dot``
+    is the dot product at which rows of two masses reach the threshold.
     """
 
     score: Callable[[str, str, str], str]
     share_of_both: Callable[[float], float]
     share_of_one: Callable[[float], float]
-
-
-JACCARD = Measure(jaccard, share_of_both=lambda t: t, share_of_one=lambda t: 2 * t / (1 + t))
-COSINE = Measure(cosine, share_of_both=lambda t: t * t, share_of_one=lambda t: t)
+    least_dot: Callable[[float, str, str], str]
+
+
+JACCARD = Measure(
+    jaccard,
+    share_of_both=lambda t: t,
+    share_of_one=lambda t: 2 * t / (1 + t),
+    least_dot=lambda t, size_a, size_b: f"{t / (1 + t)}d * ({size_a} + {size_b})",
+)
+COSINE = Measure(
+    cosine,
+    share_of_both=lambda t: t * t,
+    share_of_one=lambda t: t,
+    least_dot=lambda t, mass_a, mass_b: f"{t}d * sqrt(double({mass_a}) * {mass_b})",
+)

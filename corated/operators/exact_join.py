@@ -4,6 +4,9 @@ All rows list their members in one order, rarest first. Two rows can only reach
 is still to come at the first member they share, so only the front of each row takes part in the join. Members
 that occur in very many rows come last and so pair nothing by themselves. No pair is lost, and every candidate
 is then scored on its whole rows.
+
+Most rows that share one member by chance share little else. So the fronts are made somewhat longer, and a pair is
+a candidate only if it has gathered there what the rest of its rows cannot supply (Wang, Li and Feng 2012).
 """
 
 from __future__ import annotations
@@ -19,15 +22,22 @@ from corated.operators.overlap import pair_overlaps
 from corated.operators.pairs import filter_similar
 from corated.plans import limits
 from corated.plans.ranking import over
-from corated.plans.skew import lookup, salted_join
-from corated.plans.storage import materialize
+from corated.plans.skew import lookup, salted_join, spread
+from corated.plans.storage import materialize, materialize_counting, materialize_observing
 
 # The filters aim this far below the threshold, so that rounding cannot cost a pair that sits on it.
 SLACK = 1e-8
 
 # A member's place in the order is its frequency class, followed by this many bits of its hash.
 HASH_BITS = 56
-PLACE = f"(least(floor(3 * log2(frequency)), 127) << {HASH_BITS}) | (xxhash64(member) >>> {64 - HASH_BITS})"
+FREQUENCY_CLASS = "least(floor(3 * log2({})), 127)"
+PLACE = f"({FREQUENCY_CLASS.format('frequency')} << {HASH_BITS}) | (xxhash64(member) >>> {64 - HASH_BITS})"
+
+# Rows go on meeting until less than this share of the dot product that they need can be still to come.
+TAIL_SHARE = 0.75
+
+# The remaining share counts as this many points. Small whole numbers, rounded up, take little room in a shuffle.
+POINTS = 32
 
 
 def exact_links(groups: CopyGroups, measure: Measure, threshold: float, touching: DataFrame | None = None) -> Links:
@@ -55,67 +65,110 @@ def scored_links(overlaps: DataFrame, measure: Measure, threshold: float) -> Dat
 def prefix_candidates(
     groups: CopyGroups, measure: Measure, threshold: float, touching: DataFrame | None = None
 ) -> DataFrame:
-    """Distinct pairs of leaders ``a`` < ``b``, with sizes and masses, that include all that reach the threshold."""
+    """Distinct pairs of leaders ``a`` < ``b`` that include all that reach the threshold.
+
+    A member that very many rows have is *crowded*, and fronts are not lengthened to take it in. Where crowded members
+    alone could supply the tail's share, the first shared member therefore decides by itself.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
-    aim = threshold - SLACK
-    fields = ["id", "n", "mass", "rest", *([] if groups.matrix.has_values else SKETCH)]
-    cells = lookup(_with_remaining_mass(groups.matrix), groups.leaders, "id", at_most=groups.n_groups)
-    fronts = cells.where(f"rest >= {measure.share_of_both(aim)}d * mass")
-    fronts = materialize(fronts.selectExpr("member", "frequency", *fields), "prefixes")
+    aim = max(threshold - SLACK, 0.0)
+    has_values = groups.matrix.has_values
+    fronts = _fronts(groups, measure, aim, touching)
+    fronts, seen = materialize_observing(fronts, "prefixes", n_crowded="count_if(is_crowded)")
+    matches = _ordinary_matches(fronts.where("NOT is_crowded"))
+    if seen["n_crowded"]:
+        matches = matches.unionByName(_crowded_matches(fronts.where("is_crowded"), touching is not None))
+
+    def greatest_dot(mass: str) -> str:
+        return f"sqrt({mass}_x * {mass}_y)" if has_values else f"least({mass}_x, {mass}_y)"
 
     # Of two rows, x is the one with the greater share still to come, which must meet the stricter bound.
-    x, y = (fronts.toDF("member", "frequency", *(f"{field}_{end}" for field in fields)) for end in "xy")
-    x = x.where(f"rest_x >= {measure.share_of_one(aim)}d * mass_x")
-    keys = ["member"]
-    if touching is not None:
-        wanted = lookup(groups.rows, touching, "id", "left_semi").selectExpr("leader", "true").distinct()
-        x, y = (lookup(side, wanted.toDF(key, "wanted"), key, "left") for side, key in ((x, "id_x"), (y, "id_y")))
-        x = assign(x, wanted="wanted IS NOT NULL")
-        y = assign(y, wanted="explode(if(wanted, array(true, false), array(true)))")
-        keys.append("wanted")
-    matches = (
-        salted_join(y, x, keys, f"ceil(frequency / {limits.TILE_ROWS})", by=["id_y"])
-        .where("rest_x / mass_x > rest_y / mass_y OR rest_x / mass_x = rest_y / mass_y AND id_x < id_y")
-        .where(f"{measure.score(_greatest_dot(groups), 'mass_x', 'mass_y')} >= {aim}d")
-    )
-    return matches.selectExpr(
+    matches = matches.where("rest_x / mass_x > rest_y / mass_y OR rest_x / mass_x = rest_y / mass_y AND id_x < id_y")
+    matches = assign(matches, needed=measure.least_dot(aim, "mass_x", "mass_y"), ahead=greatest_dot("rest"))
+    if not has_values:
+        differing = " + ".join(f"bit_count({word}_x ^ {word}_y)" for word in SKETCH)
+        matches = matches.where(f"least(mass_x, mass_y, (mass_x + mass_y - ({differing})) div 2) >= needed")
+    gathered = f"try_divide({'abs(value_x * value_y)' if has_values else '1'}, {1 - TAIL_SHARE}d * needed)"
+    decides = f"ahead >= needed AND {greatest_dot('crowded')} >= {TAIL_SHARE}d * needed"
+    scored = matches.where(f"ahead >= {TAIL_SHARE}d * needed").selectExpr(
         "least(id_x, id_y) AS a",
         "greatest(id_x, id_y) AS b",
-        *(f"if(id_x = {end}, {field}_x, {field}_y) AS {field}_{end}" for end in "ab" for field in ("n", "mass")),
-    ).distinct()
+        f"if({decides}, {POINTS}, ceil({POINTS} * least({gathered}, 1d))) AS points",
+        "ahead >= needed AS in_reach",
+    )
+    pairs = aggregate(scored, ["a", "b"], points="sum(points)", in_reach="any(in_reach)")
+    return pairs.where(f"in_reach AND points >= {POINTS}").select("a", "b")
+
+
+def _fronts(groups: CopyGroups, measure: Measure, aim: float, touching: DataFrame | None) -> DataFrame:
+    """Each ``cell`` in which a leader can meet another. It ``leads`` if it also meets the stricter bound."""
+    has_values = groups.matrix.has_values
+    fields = ["id", "mass", "rest", "crowded", *(["value"] if has_values else SKETCH)]
+    leaders = assign(groups.leaders, wanted="true")
+    if touching is not None:
+        wanted = lookup(groups.rows, touching, "id", "left_semi").selectExpr("leader AS id", "true AS wanted")
+        leaders = lookup(groups.leaders, wanted.distinct(), "id", "left").fillna(False, "wanted")
+    cells = _with_remaining_mass(groups.matrix, leaders, groups.n_groups)
+    both = f"{measure.share_of_both(aim)}d * if(is_crowded, 1d, {TAIL_SHARE ** (2 if has_values else 1)}d)"
+    one = f"{measure.share_of_one(aim)}d * if(is_crowded, 1d, {TAIL_SHARE}d)"
+    fronts = assign(cells, is_crowded=_is_crowded()).where(f"frequency > 1 AND rest >= {both} * mass")
+    cell = f"struct({', '.join(fields)}, wanted, rest >= {one} * mass AS leads) AS cell"
+    return fronts.selectExpr("member", "frequency", "is_crowded", cell)
+
+
+def _ordinary_matches(fronts: DataFrame) -> DataFrame:
+    """Pair the few cells of each member inside one array, so that they are shuffled only once."""
+    members = aggregate(spread(fronts, "member"), ["member"], cells="array_agg(cell)")
+    leading = members.selectExpr("explode(cells) AS x", "cells").where("x.leads")
+    return _side_by_side(leading.selectExpr("x", "explode(cells) AS y").where("x.wanted OR y.wanted"))
+
+
+def _crowded_matches(fronts: DataFrame, has_unwanted: bool) -> DataFrame:
+    """Pair the cells of each member in many tasks. The join key keeps two rows apart if neither is wanted."""
+    x = fronts.where("cell.leads").selectExpr("member", "frequency", "cell AS x", "cell.wanted AS key")
+    keys = "explode(if(cell.wanted, array(true, false), array(true)))" if has_unwanted else "cell.wanted"
+    y = fronts.selectExpr("member", "frequency", "cell AS y", f"{keys} AS key")
+    return _side_by_side(salted_join(y, x, ["member", "key"], f"ceil(frequency / {limits.TILE_ROWS})", by=["y.id"]))
+
+
+def _side_by_side(matches: DataFrame) -> DataFrame:
+    fields = matches.schema["x"].dataType.names
+    return matches.selectExpr(*(f"{end}.{field} AS {field}_{end}" for end in "xy" for field in fields))
 
 
-def _greatest_dot(groups: CopyGroups) -> str:
-    """A bound on the dot product of rows x and y, if this is the first member they share."""
-    if groups.matrix.has_values:
-        return "sqrt(rest_x * rest_y)"
-    differing = " + ".join(f"bit_count({word}_x ^ {word}_y)" for word in SKETCH)
-    return f"least(rest_x, rest_y, (n_x + n_y - ({differing})) div 2)"
+def _is_crowded() -> str:
+    """Whole frequency classes are crowded, so that these members come last in every row."""
+    return f"{FREQUENCY_CLASS.format('frequency')} > {FREQUENCY_CLASS.format(limits.TASK_COPIES)}"
 
 
-def _with_remaining_mass(matrix: SparseMatrix) -> DataFrame:
-    """The cells with ``rest``, the mass of this member and of all that follow it in its row.
+def _with_remaining_mass(matrix: SparseMatrix, rows: DataFrame, n_rows: int) -> DataFrame:
+    """The cells of ``rows`` with ``rest``, the mass of this member and all that follow it, and its ``crowded`` part.
 
     A row too long for one task is cut into stretches of the order. Each stretch is summed by itself and then
     shifted by the mass of the stretches behind it.
     """
     own_mass = "value * value" if matrix.has_values else "1"
+    masses = {"rest": f"sum({own_mass})", "crowded": f"sum(if({_is_crowded()}, {own_mass}, 0))"}
 
     def summed_backwards(cells: DataFrame, *group: str) -> DataFrame:
         placed = assign(cells.repartition(*group), place=PLACE)
-        return assign(placed, rest=f"sum({own_mass}) {over(group, ['place DESC', 'member DESC'])}")
+        window = over(group, ["place DESC", "member DESC"])
+        return assign(placed, **{name: f"{total} {window}" for name, total in masses.items()})
 
     frequencies = aggregate(matrix.cells, ["member"], frequency="count(*)")
     if matrix.longest <= limits.SORTED_ROWS:
-        return summed_backwards(lookup(matrix.cells, frequencies, "member", at_most=matrix.n_cells), "id")
+        summed = summed_backwards(lookup(matrix.cells, frequencies, "member", at_most=matrix.n_cells), "id")
+        return lookup(summed, rows, "id", at_most=n_rows)
 
     stretch_bits = f"{HASH_BITS} - int(ceil(log2(n / {limits.SORTED_ROWS})))"
     too_long = matrix.rows.where(f"n > {limits.SORTED_ROWS}").selectExpr("id", f"{stretch_bits} AS bits")
     cells = lookup(matrix.cells, too_long, "id", "left", at_most=matrix.n_cells / limits.SORTED_ROWS)
-    cells = assign(lookup(cells, materialize(frequencies, "frequencies"), "member"), stretch=f"({PLACE}) >> bits")
-    stretches = aggregate(cells.where("bits IS NOT NULL"), ["id", "stretch"], own=f"sum({own_mass})")
-    behind = stretches.selectExpr("id", "stretch", f"sum(own) {over(['id'], ['stretch DESC'])} - own AS behind")
-    summed = summed_backwards(cells, "id", "stretch")
-    shifted = lookup(summed, materialize(behind, "stretches"), ["id", "stretch"], "left")
-    return assign(shifted, rest="rest + zeroifnull(behind)")
+    cells = lookup(cells, materialize(frequencies, "frequencies"), "member")
+    cells = assign(cells, stretch=f"zeroifnull(({PLACE}) >> bits)")
+    stretches = aggregate(cells.where("bits IS NOT NULL"), ["id", "stretch"], **masses)
+    later = (f"sum({name}) {over(['id'], ['stretch DESC'])} - {name} AS {name}_behind" for name in masses)
+    behind, n_stretches = materialize_counting(stretches.selectExpr("id", "stretch", *later), "stretches")
+    shifts = assign(lookup(rows, behind, "id", "left", at_most=n_stretches), stretch="zeroifnull(stretch)")
+    shifted = lookup(summed_backwards(cells, "id", "stretch"), shifts, ["id", "stretch"], at_most=n_rows + n_stretches)
+    return assign(shifted, **{name: f"{name} + zeroifnull({name}_behind)" for name in masses})
