@@ -3,6 +3,7 @@
 import pytest
 
 import corated
+from corated.operators import user_based
 from corated.operators.overlap import pair_overlaps
 from corated.plans import limits
 from corated.plans.skew import sieve
@@ -33,3 +34,14 @@ def test_overlaps_shuffle_only_the_rows_of_their_pairs(spark, matrix):
     found = pair_overlaps(matrix.by_user, pairs).select("a", "b", "n_shared")
     assert by_key(found) == {(a, a + 1): LENGTH - 1 for a in range(ASKED)}
     assert shuffled_rows(found) < USERS * LENGTH / 4
+
+
+def test_negative_weights_are_ranked_only_where_there_is_room_for_them(spark, monkeypatch):
+    """Each query lists 20 neighbours, of whom only the first has a positive weight. Query 0 has no others."""
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", ASKED)
+    keys = spark.range(ASKED).selectExpr("id AS user_id", "id AS item_id", "if(id = 0, 20, 99) AS n_neighbours")
+    listed = keys.selectExpr("user_id", "item_id", "explode(sequence(0, 19)) AS neighbour_id")
+    best = user_based._best_neighbours(listed.selectExpr("*", "0.5d - neighbour_id AS weight"), keys, 20)
+    found = best.select("user_id", "neighbour_id")
+    assert rows_of(found) == [(0, other) for other in range(20)] + [(user, 0) for user in range(1, ASKED)]
+    assert shuffled_rows(found) < 5 * ASKED
