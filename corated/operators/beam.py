@@ -106,9 +106,9 @@ def dense_beam_pairs(vectors: DataFrame, threshold: float, search: BeamSearch =
 
 
 def leader_signatures(groups: CopyGroups, planes: Hyperplanes) -> DataFrame:
-    """The signature of each group of equal sparse rows."""
+    """The signature of each group of equal sparse rows. Cells are gathered first, as their sums would outweigh them."""
     value = "value" if groups.matrix.has_values else "1"
-    vectors = groups.matrix.cells.selectExpr("id", "member AS dim", f"{value} AS value")
+    vectors = groups.matrix.cells.hint("rebalance", "id").selectExpr("id", "member AS dim", f"{value} AS value")
     return lookup(hyperplane_signatures(vectors, planes), groups.leaders, "id", "left_semi")
 
 
