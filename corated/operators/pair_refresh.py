@@ -13,7 +13,7 @@ from corated.operators.jaccard import banded_links
 from corated.operators.pairs import PAIR, canonical_pairs, name_ends
 from corated.operators.ratings import KEY
 from corated.plans.skew import lookup
-from corated.plans.storage import materialize, materialize_counting
+from corated.plans.storage import materialize, materialize_observing
 
 # Sizes are classed by their binary logarithm, and that of a double is below this.
 SIZE_CLASSES = 1024
@@ -53,13 +53,17 @@ def possible_partners(cells: DataFrame, items: DataFrame, threshold: float = DEF
 
     A partner has between ``threshold`` and ``1 / threshold`` times the item's size, and draws at least that share of
     its audience from it. So users count only towards items of a fitting size, and the audience of an item that
-    nearly everybody rated selects none of the small ones.
+    nearly everybody rated selects none of the small ones. Where the items hold most cells anyway, all are returned.
     """
     aim = threshold - SLACK
-    sizes, n_items = materialize_counting(aggregate(cells, ["item_id"], n="count(*)"), "sizes")
-    sized = lookup(cells.select(*KEY), sizes, "item_id", at_most=n_items)
+    given = items.selectExpr("item_id", "true AS is_given").distinct()
+    sizes = lookup(aggregate(cells, ["item_id"], n="count(*)"), given, "item_id", "left")
+    sizes, seen = materialize_observing(sizes, "sizes", n_items="count(*)", lead="sum(if(is_given, n, -n))")
+    if seen["lead"] > 0:
+        return sizes.select("item_id")
+    sized = lookup(cells.select(*KEY), sizes, "item_id", at_most=seen["n_items"])
     fitting = f"explode(sequence(floor(log2(ceil(n * {aim}d))), floor(log2(n / {aim}d)))) AS size_class"
-    reach = lookup(sized, items, "item_id", "left_semi").selectExpr("user_id", fitting).distinct()
+    reach = sized.where("is_given").selectExpr("user_id", fitting).distinct()
     classes = reach.select("size_class").distinct()
     comparable = lookup(assign(sized, size_class="floor(log2(n))"), classes, "size_class", at_most=SIZE_CLASSES)
     reached = lookup(comparable, reach, ["user_id", "size_class"], "left_semi")

@@ -84,3 +84,12 @@ def test_a_job_frees_everything_but_its_result(spark, odd_dir, tmp_path):
     with stored_rows(spark) as stored:
         n_predictions = prediction_job(spark, item_based, *paths, str(tmp_path)).predictions.count()
     assert stored == {"predictions": n_predictions}
+
+
+def test_partners_are_not_sought_where_most_ratings_belong_to_changed_items(spark):
+    cells = spark.createDataFrame([(user, item) for item in range(10) for user in range(item, item + 4)], KEYS)
+    nothing = spark.createDataFrame([], f"{PAIRS}, similarity double")
+    with stored_rows(spark) as stored:
+        differences = pair_differences(nothing, cells, cells.where("item_id < 7"))
+        assert by_key(differences) == {(item, item + 1): "added" for item in range(7)}
+    assert "partners" not in stored
