@@ -45,3 +45,9 @@ def test_negative_weights_are_ranked_only_where_there_is_room_for_them(spark, mo
     found = best.select("user_id", "neighbour_id")
     assert rows_of(found) == [(0, other) for other in range(20)] + [(user, 0) for user in range(1, ASKED)]
     assert shuffled_rows(found) < 5 * ASKED
+
+
+def test_item_neighbours_shuffle_only_the_ratings_of_the_asking_users(spark, matrix):
+    found = corated.item_neighbours(matrix, spark.range(ASKED).selectExpr("id AS user_id", "id AS item_id"))
+    assert rows_of(found) == [(user, user, user + step, 3.0) for user in range(ASKED) for step in range(1, LENGTH)]
+    assert shuffled_rows(found) < USERS * LENGTH / 4
