@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from corated.functions.columns import aggregate
 from corated.operators.ratings import HAS_IDS, KEY, SIDES, current_ratings, distinct_keys, valid_ratings
-from corated.plans.skew import lookup
+from corated.plans.skew import lookup, sieved_lookup
 from corated.plans.storage import materialize
 
 ROW = (*KEY, "rating")
@@ -22,7 +22,7 @@ def exclude_holdout_rows(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
 
     A held-out key that was also rated differently leaks into training; ``audit_holdout`` shows which do.
     """
-    return lookup(valid_ratings(ratings), _distinct_rows(holdout), ROW, "left_anti")
+    return sieved_lookup(valid_ratings(ratings), _distinct_rows(holdout), ROW, "left_anti")
 
 
 def training_ratings(ratings: DataFrame, holdout: DataFrame) -> DataFrame:

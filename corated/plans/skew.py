@@ -11,8 +11,9 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corated.functions.columns import aggregate, assign
@@ -84,13 +85,32 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], at_most:
     """
     if at_most <= limits.BROADCAST_ROWS:
         return rows
-    keys = [on] if isinstance(on, str) else on
+    return rows.join(*_bloom_filter(wanted, [on] if isinstance(on, str) else on), "left_semi")
+
+
+def sieved_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]
+) -> DataFrame:
+    """An exact ``lookup`` for ``rows`` of which most have no partner. Only those that pass a sieve are shuffled.
+
+    The sieve looks at the keys that are whole numbers. Both tables should be cheap to read twice.
+    """
+    ids = [key for key in on if all(dict(side.dtypes).get(key) in ("int", "bigint") for side in (rows, table))]
+    if not ids:
+        return lookup(rows, table, on, how)
+    bloom = _bloom_filter(table, ids)
+    checked = lookup(rows.join(*bloom, "left_semi"), table, on, how)
+    return checked if how == "left_semi" else checked.unionByName(rows.join(*bloom, "left_anti"))
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition under which a row passes."""
     digest = f"xxhash64({', '.join(f'try_cast({key} AS bigint)' for key in keys)})"
     word = f"pmod({digest} >> 18, {max(limits.BROADCAST_ROWS, _FEWEST_SIEVE_WORDS)})"
     bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12))
     words = aggregate(assign(wanted, sieve_word=word), ["sieve_word"], sieve_bits=f"bit_or({bits})")
     passes = F.expr(f"{word} = sieve_word AND ({bits}) & ~sieve_bits = 0")
-    return rows.join(words.hint("broadcast"), passes, "left_semi")
+    return words.hint("broadcast"), passes
 
 
 def fan_out(
