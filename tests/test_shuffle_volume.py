@@ -1,9 +1,15 @@
 """Where nothing is small enough to broadcast, a step shuffles and stores only the rows that it needs."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corated
+from corated.operators import factors
 from corated.plans import limits
+from corated.sources.model_store import ModelStore
 from tests.support import RATINGS, rows_of, session_settings, shuffled_rows
 
 USERS, LENGTH, ASKED = 2_000, 20, 100
@@ -19,8 +25,40 @@ def ratings(spark, monkeypatch):
         yield keys.selectExpr("*", "double(item_id % 5) AS rating")
 
 
+@pytest.fixture
+def model(spark):
+    """User i scores every item with i."""
+    ids = spark.range(USERS).selectExpr("explode(array('user', 'item')) AS side", "id", "1L AS n")
+    vectors = ids.selectExpr("*", "array(if(side = 'user', double(id), 1d), 0d, 0d) AS factors")
+    return factors.FactorModel(vectors, corated.FactorSettings())
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """By the name of each table that gets written, the rows that are shuffled for it."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        writer._df.toArrow()
+        counts[Path(path).name.split("-")[0]] += shuffled_rows(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return counts
+
+
 def test_holding_rows_out_shuffles_only_the_suspects(spark, ratings):
     held = [(user, user, 0.0) for user in range(ASKED)] + [(0, 0, 0.0), (None, 1, 1.0), (1, 1, None)]
     kept = corated.exclude_holdout_rows(ratings.union(ratings), spark.createDataFrame(held, RATINGS))
     assert rows_of(kept) == sorted(2 * list(set(rows_of(ratings)) - set(held)))
     assert shuffled_rows(kept) < CELLS / 10
+
+
+def test_a_model_is_saved_without_a_shuffle_and_takes_new_users(spark, model, written, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    store.save(model)
+    assert dict(written) == {"snapshot": 0}
+    arrivals = spark.createDataFrame([(-1, 0, 5.0), (0, 0, 5.0)], RATINGS)
+    store.table.apply(factors.fold_in_users(store.load(), arrivals).factors)
+    found = store.table.rows_for(arrivals.selectExpr("'user' AS side", "user_id AS id"))
+    assert rows_of(found) == [("user", -1, 1, pytest.approx([4, 0, 0])), ("user", 0, 1, [0, 0, 0])]
