@@ -30,7 +30,7 @@ def maintain_factor_model(
     ratings = open_ratings(history, folder)
     saved = ModelStore(history.sparkSession, f"{folder}/model")
     if saved.table.version() < 0:
-        saved.save(train_als(ratings.ratings(0), settings))
+        train_als(ratings.ratings(0), settings, saved.save)
 
     def update(batch: DataFrame, version: int) -> None:
         effective = ratings.merge(batch, version).where("rating IS DISTINCT FROM previous_rating")

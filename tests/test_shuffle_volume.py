@@ -62,3 +62,12 @@ def test_a_model_is_saved_without_a_shuffle_and_takes_new_users(spark, model, wr
     store.table.apply(factors.fold_in_users(store.load(), arrivals).factors)
     found = store.table.rows_for(arrivals.selectExpr("'user' AS side", "user_id AS id"))
     assert rows_of(found) == [("user", -1, 1, pytest.approx([4, 0, 0])), ("user", 0, 1, [0, 0, 0])]
+
+
+def test_a_model_that_is_fitted_to_be_saved_is_written_once(spark, ratings, written, tmp_path):
+    store, settings = ModelStore(spark, str(tmp_path)), corated.FactorSettings(iterations=1)
+    saved = corated.train_als(ratings, settings, store.save)
+    assert "snapshot" in written and "factors" not in written
+    assert store.load().settings == settings and rows_of(store.load().factors) == rows_of(saved.factors)
+    expected = rows_of(corated.train_als(ratings, settings).factors)
+    assert rows_of(saved.factors) == [(*key, pytest.approx(vector, abs=1e-10)) for *key, vector in expected]
