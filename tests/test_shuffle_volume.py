@@ -10,7 +10,7 @@ import corated
 from corated.operators import factors
 from corated.plans import limits
 from corated.sources.model_store import ModelStore
-from tests.support import RATINGS, rows_of, session_settings, shuffled_rows
+from tests.support import KEYS, RATINGS, rows_of, session_settings, shuffled_rows
 
 USERS, LENGTH, ASKED = 2_000, 20, 100
 CELLS = USERS * LENGTH
@@ -71,3 +71,11 @@ def test_a_model_that_is_fitted_to_be_saved_is_written_once(spark, ratings, writ
     assert store.load().settings == settings and rows_of(store.load().factors) == rows_of(saved.factors)
     expected = rows_of(corated.train_als(ratings, settings).factors)
     assert rows_of(saved.factors) == [(*key, pytest.approx(vector, abs=1e-10)) for *key, vector in expected]
+
+
+def test_fallback_shuffles_only_the_vectors_and_means_that_it_uses(spark, ratings, model, written):
+    queries = spark.createDataFrame([(7, 8), (7, 8), (7, -1), (-1, 9), (-1, -1), (None, 1)], KEYS)
+    found = factors.predict_with_fallback(model, ratings, queries)
+    means = [(-1, -1, 2.0, "overall_mean"), (-1, 9, 4.0, "item_mean"), (7, -1, 2.0, "user_mean")]
+    assert rows_of(found) == [*means, (7, 8, 7.0, "model")]
+    assert written.total() + shuffled_rows(found) < USERS / 10
