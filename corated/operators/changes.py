@@ -19,9 +19,10 @@ VERSION = ("rating", "rated_at", "change_id")
 PRECEDENCE = "struct(rated_at, change_id, rating)"
 
 
-def history_versions(ratings: DataFrame) -> DataFrame:
-    """The version that stands for each key of a rating history."""
-    return current_ratings(ratings).selectExpr(*KEY, "rating", "rated_at", "bigint(null) AS change_id")
+def history_versions(ratings: DataFrame, *within: str) -> DataFrame:
+    """The version that stands for each key of a rating history. ``within`` is as in ``current_ratings``."""
+    current = current_ratings(ratings, *within)
+    return current.selectExpr(*KEY, "rating", "rated_at", "bigint(null) AS change_id", *within)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ class RatingStore:
     def initialize(self, history: DataFrame) -> None:
         """Fill a new store from a rating history, as version 0. A store that exists stays as it is."""
         if self.table.version() < 0:
-            self.table.replace(history_versions(history))
+            self.table.replace(history.drop("part"), per_key=history_versions)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Apply a batch of changes as ``version``, by default a new one, unless that version exists.

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from corated.functions.columns import assign
 from corated.operators.factors import FactorModel, FactorSettings, train_als
-from corated.operators.ratings import SIDES, by_side
-from corated.plans.skew import lookup
+from corated.operators.matrix import StoredRatings
+from corated.operators.ratings import KEY, SIDES, by_side
+from corated.plans.skew import lookup, sieve, sieved_lookup
 from corated.plans.storage import materialize
 from corated.sources.model_store import ModelStore
 from corated.streaming.feeds import RunningJob, start_batches
@@ -30,7 +31,8 @@ def maintain_factor_model(
     ratings = open_ratings(history, folder)
     saved = ModelStore(history.sparkSession, f"{folder}/model")
     if saved.table.version() < 0:
-        train_als(ratings.ratings(0), settings, saved.save)
+        train = ratings.ratings(0).select(*KEY, "rating")
+        train_als(StoredRatings(train, train.count()), settings, saved.save)
 
     def update(batch: DataFrame, version: int) -> None:
         effective = ratings.merge(batch, version).where("rating IS DISTINCT FROM previous_rating")
@@ -53,6 +55,7 @@ def refit_touched(model: FactorModel, ratings: DataFrame, touched: DataFrame) ->
     unseen = lookup(items, model.of("item"), "item_id", "left_anti")
     stand_ins = unseen.selectExpr("'item' AS side", "item_id AS id", "0L AS n").withColumn("factors", average)
     known = model.union(replace(model, factors=stand_ins))
-    new_users = known.refit("user", lookup(ratings, users, "user_id", "left_semi")).stored()
+    new_users = known.refit("user", sieved_lookup(ratings, users, ["user_id"], "left_semi")).stored()
     others = replace(model, factors=lookup(model.factors, touched, ["side", "id"], "left_anti"))
-    return new_users.union(others.union(new_users).refit("item", lookup(ratings, items, "item_id", "left_semi")))
+    new_items = others.union(new_users).refit("item", sieve(ratings, items, "item_id"))
+    return new_users.union(replace(model, factors=lookup(new_items.factors, touched, ["side", "id"], "left_semi")))

@@ -10,6 +10,8 @@ import corated
 from corated.operators import factors
 from corated.plans import limits
 from corated.sources.model_store import ModelStore
+from corated.sources.rating_store import RatingStore
+from corated.streaming.factors import refit_touched
 from tests.support import KEYS, RATINGS, rows_of, session_settings, shuffled_rows
 
 USERS, LENGTH, ASKED = 2_000, 20, 100
@@ -79,3 +81,19 @@ def test_fallback_shuffles_only_the_vectors_and_means_that_it_uses(spark, rating
     means = [(-1, -1, 2.0, "overall_mean"), (-1, 9, 4.0, "item_mean"), (7, -1, 2.0, "user_mean")]
     assert rows_of(found) == [*means, (7, 8, 7.0, "model")]
     assert written.total() + shuffled_rows(found) < USERS / 10
+
+
+def test_a_refresh_shuffles_the_history_once_and_then_only_what_a_batch_touches(
+    spark, ratings, model, written, tmp_path
+):
+    store = RatingStore(spark, str(tmp_path))
+    store.initialize(ratings)
+    assert written.pop("snapshot") == CELLS
+    change = "id AS change_id", "id AS user_id", "id AS item_id", "5d AS rating", "false AS is_removal"
+    store.merge(spark.range(ASKED).selectExpr(*change, "timestamp_seconds(0) AS changed_at"))
+    assert rows_of(store.ratings().selectExpr("count(*)", "count_if(rating = 5)")) == [(CELLS, ASKED)]
+    touched = model.factors.where(f"id < {ASKED}").select("side", "id")
+    found = refit_touched(model, store.ratings(), touched).factors.select("side", "id", "n")
+    items = [("item", item, min(item + 1, LENGTH)) for item in range(ASKED)]
+    assert rows_of(found) == items + [("user", user, LENGTH) for user in range(ASKED)]
+    assert written.total() + shuffled_rows(found) < CELLS
