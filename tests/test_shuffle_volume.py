@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 import corated
 from corated.operators import factors
 from corated.plans import limits
+from corated.queries import models
 from corated.sources.model_store import ModelStore
 from corated.sources.rating_store import RatingStore
 from corated.streaming.factors import refit_touched
-from tests.support import KEYS, RATINGS, rows_of, session_settings, shuffled_rows
+from tests.support import KEYS, RATINGS, rows_of, session_settings, shuffled_rows, stored_rows
 
 USERS, LENGTH, ASKED = 2_000, 20, 100
 CELLS = USERS * LENGTH
@@ -97,3 +98,11 @@ def test_a_refresh_shuffles_the_history_once_and_then_only_what_a_batch_touches(
     items = [("item", item, min(item + 1, LENGTH)) for item in range(ASKED)]
     assert rows_of(found) == items + [("user", user, LENGTH) for user in range(ASKED)]
     assert written.total() + shuffled_rows(found) < CELLS
+
+
+def test_recommending_from_factors_summarises_no_ratings(spark, tmp_path):
+    history = spark.range(60).selectExpr("id % 12 AS user_id", "id % 25 AS item_id", "double(id % 5) AS rating")
+    history.write.parquet(f"{tmp_path}/ratings.parquet")
+    with stored_rows(spark) as stored:
+        assert models.recommend_from_factors(spark, str(tmp_path)).count() == 12 * 10
+    assert stored["train"] == 60 and "rows" not in stored
