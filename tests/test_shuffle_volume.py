@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 import corated
-from corated.operators import factors
+from corated.operators import factors, user_based
 from corated.plans import limits
 from corated.queries import models
 from corated.sources.model_store import ModelStore
@@ -106,3 +106,12 @@ def test_recommending_from_factors_summarises_no_ratings(spark, tmp_path):
     with stored_rows(spark) as stored:
         assert models.recommend_from_factors(spark, str(tmp_path)).count() == 12 * 10
     assert stored["train"] == 60 and "rows" not in stored
+
+
+def test_raters_join_their_groups_without_a_shuffle(spark, ratings, written):
+    """Every tenth user asks about the item after its last one, so nearly all users are neighbours."""
+    askers = range(0, USERS - 2 * LENGTH, 10)
+    queries = spark.createDataFrame([(user, user + LENGTH) for user in askers], KEYS)
+    found = user_based.needed_user_weights(ratings, queries).select("user_id", "neighbour_id", "n_shared")
+    assert rows_of(found) == [(user, user + step, LENGTH - step) for user in askers for step in range(1, LENGTH - 1)]
+    assert written["sides"] < CELLS / 10
