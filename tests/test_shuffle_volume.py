@@ -115,3 +115,11 @@ def test_raters_join_their_groups_without_a_shuffle(spark, ratings, written):
     found = user_based.needed_user_weights(ratings, queries).select("user_id", "neighbour_id", "n_shared")
     assert rows_of(found) == [(user, user + step, LENGTH - step) for user in askers for step in range(1, LENGTH - 1)]
     assert written["sides"] < CELLS / 10
+
+
+def test_planning_a_neighbour_search_shuffles_the_askers_ratings_once(spark, ratings, written):
+    queries = spark.range(ASKED).selectExpr("id AS user_id", "id - id % 2 AS item_id")
+    keys = user_based._NeighbourSearch.plan(ratings, queries).keys.select("user_id", "n", "is_rated")
+    assert rows_of(keys) == [(user, LENGTH, user % 2 == 0) for user in range(ASKED)]
+    item_counts = 2 * (USERS + LENGTH)
+    assert written["histories"] + written["queries"] - item_counts < 2 * ASKED * LENGTH
