@@ -136,3 +136,11 @@ def test_rows_travel_in_less_room_and_arrive_unchanged():
     (parcel,) = sparse.row_parcels(*(as_parcels([(0, 0, "rows", table)]) for table in (requests, rows)))["rows"]
     assert len(parcel.as_py()) < 0.95 * len(pack(rows))
     assert sparse.rows_in(parcel).to_pydict() == rows.to_pydict()
+
+
+def test_neighbours_without_a_weight_send_no_sums(spark, ratings):
+    queries = spark.range(ASKED).selectExpr("id AS user_id", f"id + {LENGTH} AS item_id")
+    varied = corated.predict_user_based(ratings, queries)
+    flat = corated.predict_user_based(ratings.selectExpr("user_id", "item_id", "3d AS rating"), queries)
+    assert len(rows_of(varied)) == ASKED and rows_of(flat) == [(user, user + LENGTH, 3.0) for user in range(ASKED)]
+    assert shuffled_rows(flat) <= shuffled_rows(varied) - ASKED
