@@ -1,6 +1,7 @@
 """Where nothing is small enough to broadcast, a step shuffles and stores only the rows that it needs."""
 
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 import corated
-from corated.kernels import sparse
+from corated.kernels import arrays, sparse
 from corated.kernels.parcels import as_parcels, pack
 from corated.operators import factors, user_based
 from corated.plans import limits
@@ -144,3 +145,23 @@ def test_neighbours_without_a_weight_send_no_sums(spark, ratings):
     flat = corated.predict_user_based(ratings.selectExpr("user_id", "item_id", "3d AS rating"), queries)
     assert len(rows_of(varied)) == ASKED and rows_of(flat) == [(user, user + LENGTH, 3.0) for user in range(ASKED)]
     assert shuffled_rows(flat) <= shuffled_rows(varied) - ASKED
+
+
+def test_user_pairs_are_listed_once_without_being_shuffled(spark, ratings):
+    """Everybody rated, and asks about, the same three items."""
+    users = 600
+    keys = spark.range(3 * users).selectExpr("id div 3 AS user_id", "id % 3 AS item_id")
+    found = user_based.needed_user_weights(keys.selectExpr("*", "item_id AS rating"), keys)
+    pairs = found.toArrow()
+    assert len(pairs) == len(pairs.group_by(["user_id", "neighbour_id"]).aggregate([])) == users * (users - 1)
+    assert shuffled_rows(found) < len(pairs) / 10
+
+
+def test_a_pair_meets_once_although_its_groups_fall_into_different_steps(monkeypatch):
+    monkeypatch.setattr(arrays, "STEP", 7)
+    rows = pa.table({"id": range(5), "members": [[1, 2]] * 5})
+    sides = product(range(5), range(4), (True, False))
+    requests = pa.Table.from_pylist([{"id": i, "key": key, "is_visit": v, "destination": 0} for i, key, v in sides])
+    parcels = sparse.row_parcels(*(as_parcels([(0, 0, "rows", table)]) for table in (requests, rows)))
+    found = pa.Table.from_batches(sparse.visit_groups(parcels.to_batches(), ["key"], 2, once=True))
+    assert rows_of(found.select(["a", "id"])) == list(product(range(5), repeat=2))
