@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 import corated
 from corated.kernels import arrays, sparse
 from corated.kernels.parcels import as_parcels, pack
-from corated.operators import factors, user_based
+from corated.operators import factors, overlap, user_based
 from corated.plans import limits
 from corated.queries import models
 from corated.sources.model_store import ModelStore
@@ -165,3 +165,16 @@ def test_a_pair_meets_once_although_its_groups_fall_into_different_steps(monkeyp
     parcels = sparse.row_parcels(*(as_parcels([(0, 0, "rows", table)]) for table in (requests, rows)))
     found = pa.Table.from_batches(sparse.visit_groups(parcels.to_batches(), ["key"], 2, once=True))
     assert rows_of(found.select(["a", "id"])) == list(product(range(5), repeat=2))
+
+
+def test_the_partners_of_an_unrated_item_are_not_shuffled(spark, ratings):
+    pairs = spark.range(USERS).selectExpr("if(id = 0, 1L, -1L) AS a", "id AS b")
+    found = overlap.pair_overlaps(corated.RatingMatrix.of(ratings).by_item, pairs).select("b", "n_shared")
+    assert rows_of(found) == [(item, int(item == 0)) for item in range(USERS)]
+    assert shuffled_rows(found) < CELLS / 4
+
+
+def test_a_rating_matrix_does_not_count_its_users_items_again(ratings):
+    found = corated.RatingMatrix.of(ratings).by_item.as_sets().frequencies()
+    assert rows_of(found) == [(user, LENGTH) for user in range(USERS)]
+    assert shuffled_rows(found) == 0
